@@ -156,3 +156,14 @@ SELECT location, day,
        CAST(sum(in_qty - out_qty) OVER (PARTITION BY location ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS closing
 FROM days
 """
+
+
+def workbook_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily stock rebuilt from raw workbook cells (layout detection, date parsing, sheet choice)."""
+    from cargoflow.plans.workbook_job import run_workbook_stock_job
+
+    res = run_workbook_stock_job(
+        table(spark, data_dir, "sheet_cells"), table(spark, data_dir, "sheet_headers"),
+        table(spark, data_dir, "expected_stock"), out_dir(spark, "workbook_stock"),
+    )
+    return res.daily

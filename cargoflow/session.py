@@ -37,10 +37,19 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        # The warehouse folder is the other location a cluster names for shared tables.
+        path = spark.conf.get("spark.sql.warehouse.dir") + "/_cargoflow"
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder; returns that folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
