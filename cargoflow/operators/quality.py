@@ -98,12 +98,15 @@ def transform_audit(before: DataFrame, after: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, nulls, null %, distinct values and, for numbers, min, max, mean, std, sum, non-zero count.
 
-    One aggregation over the table computes every statistic.
+    Counts and numeric statistics come from one aggregation.  Distinct counts
+    stack every cell as (column, value) and count the distinct pairs in two
+    aggregation steps, so many exact distinct counts cost one shuffle instead
+    of one expanded copy of the table per column.
     """
     aggs = [F.count("*").alias("_rows")]
     for f in df.schema.fields:
         c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__n"), F.countDistinct(c).alias(f"{f.name}__d")]
+        aggs.append(F.count(c).alias(f"{f.name}__n"))
         if isinstance(f.dataType, NumericType):
             aggs += [
                 F.min(c).cast("double").alias(f"{f.name}__min"), F.max(c).cast("double").alias(f"{f.name}__max"),
@@ -121,11 +124,20 @@ def column_profile(df: DataFrame) -> DataFrame:
         nulls = F.col("_rows") - F.col(f"{f.name}__n")
         rows.append(F.struct(
             F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), nulls.alias("nulls"),
-            F.round(F.try_divide(nulls * 100.0, F.col("_rows")), 2).alias("null_pct"), F.col(f"{f.name}__d").alias("distinct"),
+            F.round(F.try_divide(nulls * 100.0, F.col("_rows")), 2).alias("null_pct"),
             stat("min").alias("min"), stat("max").alias("max"), stat("mean").alias("mean"), stat("std").alias("std"),
             stat("sum").alias("sum"), stat("nz", "long").alias("nonzero"),
         ))
-    return g.select(F.inline(F.array(*rows)))
+    stats = g.select(F.inline(F.array(*rows)))
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("value")) for f in df.schema.fields
+    ]))).where(F.col("value").isNotNull())
+    distinct = cells.distinct().groupBy("column").agg(F.count("*").alias("distinct"))
+    out = stats.join(distinct, "column", "left")
+    return out.select(
+        "column", "type", "nulls", "null_pct", F.coalesce("distinct", F.lit(0)).alias("distinct"),
+        "min", "max", "mean", "std", "sum", "nonzero",
+    )
 
 
 def quality_score(df: DataFrame, exclude=ROW_KEYS) -> DataFrame:

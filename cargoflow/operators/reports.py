@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from cargoflow.functions import rules
 from cargoflow.operators.months import dense, month_of, month_spine, values_frame
 
+# Sums that are reported rounded are taken as exact decimals, so the rounding
+# does not depend on the order in which partial sums were added.
+EXACT = "decimal(38,6)"
+
+
+def exact_sum(c) -> "F.Column":
+    return F.sum((F.col(c) if isinstance(c, str) else c).cast(EXACT))
+
+
+def round2(c) -> "F.Column":
+    return F.round(c, 2).cast("double")
+
+
 AGING_BUCKETS = ("0-30", "31-90", "91-180", "180+")
 ERROR_BUCKETS = ("0-5", "5-15", "15+")
 OUTBOUND_TYPES = ("TRANSFER", "FINAL")
@@ -39,14 +52,14 @@ def monthly_dashboard(ship: DataFrame) -> DataFrame:
     """Per spine month: rows, amount and volume sums and means, distinct sites and invoices."""
     g = ship.groupBy("month").agg(
         F.count("*").alias("rows"),
-        F.sum("amount").alias("amount_sum"), F.avg("amount").alias("amount_mean"),
-        F.sum("volume").alias("volume_sum"), F.avg("volume").alias("volume_mean"),
+        exact_sum("amount").alias("amount_sum"), (exact_sum("amount") / F.count("*")).alias("amount_mean"),
+        exact_sum("volume").alias("volume_sum"), (exact_sum("volume") / F.count("*")).alias("volume_mean"),
         F.countDistinct("site").alias("sites"), F.countDistinct("shipment_invoice_no").alias("invoices"),
     )
     d = dense(g, shipment_spine(ship), [], {})
 
     def z(c):
-        return F.round(F.coalesce(F.col(c), F.lit(0.0)), 2).alias(c)
+        return F.coalesce(round2(F.col(c)), F.lit(0.0)).alias(c)
 
     return d.select(
         "month", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), z("amount_sum"), z("amount_mean"),
@@ -59,13 +72,16 @@ def site_amount_monthly(ship: DataFrame) -> DataFrame:
     """Amount per site and spine month with the site total and its mean over all spine months."""
     spine = shipment_spine(ship)
     s = ship.where(F.col("site").isNotNull())
-    g = s.groupBy("site", "month").agg(F.sum("amount").alias("amount"))
-    d = dense(g, spine, ["site"], {"amount": 0.0})
+    g = s.groupBy("site", "month").agg(exact_sum("amount").alias("_amt"))
+    d = dense(g, spine, ["site"], {})
     w = Window.partitionBy("site")
     n_months = spine.agg(F.count("*").alias("_n"))
     d = d.crossJoin(F.broadcast(n_months))
-    total = F.sum("amount").over(w)
-    return d.select("site", "month", "amount", total.alias("site_total"), F.round(total / F.col("_n"), 2).alias("monthly_mean"))
+    total = F.sum(F.coalesce("_amt", F.lit(0).cast(EXACT))).over(w)
+    return d.select(
+        "site", "month", F.coalesce(F.col("_amt").cast("double"), F.lit(0.0)).alias("amount"), total.cast("double").alias("site_total"),
+        round2(total / F.col("_n")).alias("monthly_mean"),
+    )
 
 
 def site_volume_monthly(ship: DataFrame) -> DataFrame:
@@ -86,10 +102,10 @@ def site_volume_monthly(ship: DataFrame) -> DataFrame:
 def inbound_monthly(ship: DataFrame) -> DataFrame:
     """Rows, amount and volume of shipments with positive amount per month, dense over all shipments' months."""
     g = ship.where(F.col("amount") > 0).groupBy("month").agg(
-        F.count("*").alias("rows"), F.sum("amount").alias("amount"), F.sum("volume").alias("volume")
+        F.count("*").alias("rows"), round2(exact_sum("amount")).alias("amount"), round2(exact_sum("volume")).alias("volume")
     )
     d = dense(g, shipment_spine(ship), [], {"rows": 0, "amount": 0.0, "volume": 0.0})
-    return d.select("month", F.col("rows").cast("long"), F.round("amount", 2).alias("amount"), F.round("volume", 2).alias("volume"))
+    return d.select("month", F.col("rows").cast("long"), "amount", "volume")
 
 
 def inbound_weekday(ship: DataFrame) -> DataFrame:
@@ -156,9 +172,11 @@ def site_deliveries_monthly(case_sheet: DataFrame, site_columns=rules.SITE_COLUM
         F.coalesce("cbm", F.lit(0.0)).alias("_v"), F.coalesce("price", F.lit(0.0)).alias("_a"),
         F.inline(F.array(*[F.struct(F.lit(code).alias("site"), F.col(c).alias("ts")) for c, code in site_columns])),
     ).where(F.col("ts").isNotNull()).withColumn("month", month_of("ts"))
-    g = stacked.groupBy("site", "month").agg(F.sum("_v").alias("volume"), F.count("*").alias("deliveries"), F.sum("_a").alias("amount"))
+    g = stacked.groupBy("site", "month").agg(
+        round2(exact_sum("_v")).alias("volume"), F.count("*").alias("deliveries"), round2(exact_sum("_a")).alias("amount")
+    )
     d = dense(g, month_spine(stacked, "month"), ["site"], {"volume": 0.0, "deliveries": 0, "amount": 0.0})
-    return d.select("site", "month", F.round("volume", 2).alias("volume"), F.col("deliveries").cast("long"), F.round("amount", 2).alias("amount"))
+    return d.select("site", "month", "volume", F.col("deliveries").cast("long"), "amount")
 
 
 def site_summary(monthly: DataFrame) -> DataFrame:
@@ -178,15 +196,15 @@ def warehouse_inflow_monthly(events_with_measures: DataFrame, taxonomy: DataFram
     wh = taxonomy.where(F.col("loc_kind") == "WAREHOUSE").select("location")
     ev = events_with_measures.join(wh, "location", "left_semi").withColumn("month", month_of("ts"))
     g = ev.groupBy("location", "month").agg(
-        F.sum(F.coalesce("cbm", F.lit(0.0))).alias("inbound"), F.sum(F.coalesce("price", F.lit(0.0))).alias("amount")
+        exact_sum(F.coalesce("cbm", F.lit(0.0))).alias("_in"), exact_sum(F.coalesce("price", F.lit(0.0))).alias("_amt")
     )
     w = Window.partitionBy("location").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    g = g.withColumn("stock", F.sum("inbound").over(w))
-    d = dense(g, month_spine(ev, "month"), ["location"], {"inbound": 0.0, "amount": 0.0, "stock": 0.0})
-    return d.select(
-        "location", "month", F.round("inbound", 2).alias("inbound"), F.lit(0.0).alias("outbound"),
-        F.round("amount", 2).alias("amount"), F.round("stock", 2).alias("stock"),
+    g = g.select(
+        "location", "month", round2(F.col("_in")).alias("inbound"), round2(F.col("_amt")).alias("amount"),
+        round2(F.sum("_in").over(w)).alias("stock"),
     )
+    d = dense(g, month_spine(ev, "month"), ["location"], {"inbound": 0.0, "amount": 0.0, "stock": 0.0})
+    return d.select("location", "month", "inbound", F.lit(0.0).alias("outbound"), "amount", "stock")
 
 
 def warehouse_summary(monthly: DataFrame) -> DataFrame:
@@ -200,9 +218,9 @@ def warehouse_summary(monthly: DataFrame) -> DataFrame:
 def site_cargo_summary(case_sheet: DataFrame) -> DataFrame:
     """Per site value as written (null is its own group): price count, sum, mean, volume and weight totals."""
     return case_sheet.groupBy("site").agg(
-        F.count("price").alias("price_count"), F.round(F.sum("price"), 2).alias("price_sum"),
-        F.round(F.avg("price"), 2).alias("price_mean"), F.round(F.sum("cbm"), 2).alias("cbm_total"),
-        F.round(F.sum("gw_kg"), 2).alias("gw_total"),
+        F.count("price").alias("price_count"), round2(exact_sum("price")).alias("price_sum"),
+        round2(exact_sum("price") / F.count("price")).alias("price_mean"), round2(exact_sum("cbm")).alias("cbm_total"),
+        round2(exact_sum("gw_kg")).alias("gw_total"),
     )
 
 

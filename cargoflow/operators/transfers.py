@@ -195,17 +195,14 @@ def route_closure(log: DataFrame, max_hops: int | None = None) -> DataFrame:
     edges = log.select(F.col("loc_from").alias("src"), F.col("loc_to").alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     ).distinct().checkpoint()
-    reached = edges.select(F.col("src").alias("origin"), F.col("dst").alias("reachable"), F.lit(1).alias("hops"))
+    reached = edges.select(F.col("src").alias("origin"), F.col("dst").alias("reachable"), F.lit(1).alias("hops")).checkpoint()
     frontier = reached
     hops = 1
     while frontier.limit(1).count() > 0 and (max_hops is None or hops < max_hops):
         hops += 1
-        step = (
-            frontier.join(edges, frontier["reachable"] == edges["src"])
-            .select(frontier["origin"], edges["dst"].alias("reachable"))
-            .distinct()
-        )
-        new = step.join(reached, ["origin", "reachable"], "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
+        f = frontier.select("origin", F.col("reachable").alias("src"))
+        step = f.join(edges, "src").select("origin", F.col("dst").alias("reachable")).distinct()
+        new = step.join(reached.select("origin", "reachable"), ["origin", "reachable"], "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
         reached = reached.unionByName(new).checkpoint()
         frontier = new
     return reached.select("origin", "reachable", F.col("hops").cast("int"))

@@ -64,10 +64,10 @@ WITH f AS (
   FROM case_sheet
 )
 SELECT source_file, row_no,
-  CASE WHEN ps > 0 THEN least(greatest(abs(price), p1 - 1.5 * (p3 - p1)), p3 + 1.5 * (p3 - p1)) ELSE abs(price) END AS price,
-  CASE WHEN cs > 0 THEN least(greatest(abs(cbm), c1 - 1.5 * (c3 - c1)), c3 + 1.5 * (c3 - c1)) ELSE abs(cbm) END AS cbm,
-  CASE WHEN ns > 0 THEN least(greatest(abs(nw_kg), n1 - 1.5 * (n3 - n1)), n3 + 1.5 * (n3 - n1)) ELSE abs(nw_kg) END AS nw_kg,
-  CASE WHEN gs > 0 THEN least(greatest(abs(gw_kg), g1 - 1.5 * (g3 - g1)), g3 + 1.5 * (g3 - g1)) ELSE abs(gw_kg) END AS gw_kg
+  CASE WHEN price IS NULL THEN NULL WHEN ps > 0 THEN least(greatest(abs(price), p1 - 1.5 * (p3 - p1)), p3 + 1.5 * (p3 - p1)) ELSE abs(price) END AS price,
+  CASE WHEN cbm IS NULL THEN NULL WHEN cs > 0 THEN least(greatest(abs(cbm), c1 - 1.5 * (c3 - c1)), c3 + 1.5 * (c3 - c1)) ELSE abs(cbm) END AS cbm,
+  CASE WHEN nw_kg IS NULL THEN NULL WHEN ns > 0 THEN least(greatest(abs(nw_kg), n1 - 1.5 * (n3 - n1)), n3 + 1.5 * (n3 - n1)) ELSE abs(nw_kg) END AS nw_kg,
+  CASE WHEN gw_kg IS NULL THEN NULL WHEN gs > 0 THEN least(greatest(abs(gw_kg), g1 - 1.5 * (g3 - g1)), g3 + 1.5 * (g3 - g1)) ELSE abs(gw_kg) END AS gw_kg
 FROM case_sheet, f
 """
 

@@ -99,24 +99,27 @@ MONTH_SPINE_SQL = _SHIP + "SELECT month FROM spine"
 
 MONTHLY_DASHBOARD_SQL = _SHIP + """
 SELECT s.month, CAST(count(ship.month) AS BIGINT) AS rows,
-       round(coalesce(sum(amount), 0), 2) AS amount_sum, round(coalesce(avg(amount), 0), 2) AS amount_mean,
-       round(coalesce(sum(volume), 0), 2) AS volume_sum, round(coalesce(avg(volume), 0), 2) AS volume_mean,
+       CAST(round(coalesce(sum(CAST(amount AS DECIMAL(38,6))), 0), 2) AS DOUBLE) AS amount_sum,
+       coalesce(round(sum(CAST(amount AS DECIMAL(38,6))) / count(ship.month), 2), 0) AS amount_mean,
+       CAST(round(coalesce(sum(CAST(volume AS DECIMAL(38,6))), 0), 2) AS DOUBLE) AS volume_sum,
+       coalesce(round(sum(CAST(volume AS DECIMAL(38,6))) / count(ship.month), 2), 0) AS volume_mean,
        CAST(count(DISTINCT site) AS BIGINT) AS sites, CAST(count(DISTINCT shipment_invoice_no) AS BIGINT) AS invoices
 FROM spine s LEFT JOIN ship USING (month) GROUP BY s.month
 """
 
 SITE_AMOUNT_MONTHLY_SQL = _SHIP + """
-, g AS (SELECT site, month, sum(amount) AS amount FROM ship WHERE site IS NOT NULL GROUP BY 1, 2)
+, g AS (SELECT site, month, sum(CAST(amount AS DECIMAL(38,6))) AS amount FROM ship WHERE site IS NOT NULL GROUP BY 1, 2)
 , grid AS (SELECT k.site, s.month FROM (SELECT DISTINCT site FROM g) k, spine s)
-SELECT grid.site, grid.month, coalesce(g.amount, 0) AS amount,
-       sum(coalesce(g.amount, 0)) OVER (PARTITION BY grid.site) AS site_total,
+SELECT grid.site, grid.month, CAST(coalesce(g.amount, 0) AS DOUBLE) AS amount,
+       CAST(sum(coalesce(g.amount, 0)) OVER (PARTITION BY grid.site) AS DOUBLE) AS site_total,
        round(sum(coalesce(g.amount, 0)) OVER (PARTITION BY grid.site) / (SELECT count(*) FROM spine), 2) AS monthly_mean
 FROM grid LEFT JOIN g USING (site, month)
 """
 
 INBOUND_MONTHLY_SQL = _SHIP + """
-SELECT s.month, CAST(count(p.month) AS BIGINT) AS rows, round(coalesce(sum(p.amount), 0), 2) AS amount,
-       round(coalesce(sum(p.volume), 0), 2) AS volume
+SELECT s.month, CAST(count(p.month) AS BIGINT) AS rows,
+       CAST(round(coalesce(sum(CAST(p.amount AS DECIMAL(38,6))), 0), 2) AS DOUBLE) AS amount,
+       CAST(round(coalesce(sum(CAST(p.volume AS DECIMAL(38,6))), 0), 2) AS DOUBLE) AS volume
 FROM spine s LEFT JOIN (SELECT * FROM ship WHERE amount > 0) p USING (month) GROUP BY s.month
 """
 
@@ -166,15 +169,17 @@ WITH d AS (
   UNION ALL SELECT 'MIR', mir, cbm, price FROM case_sheet UNION ALL SELECT 'SHU', shu, cbm, price FROM case_sheet
 ), m AS (SELECT site, CAST(date_trunc('month', ts) AS DATE) AS month, coalesce(cbm, 0) AS v, coalesce(price, 0) AS a FROM d WHERE ts IS NOT NULL)
 , spine AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m)
-, g AS (SELECT site, month, sum(v) AS volume, count(*) AS deliveries, sum(a) AS amount FROM m GROUP BY 1, 2)
-SELECT k.site, s.month, round(coalesce(g.volume, 0), 2) AS volume, CAST(coalesce(g.deliveries, 0) AS BIGINT) AS deliveries,
-       round(coalesce(g.amount, 0), 2) AS amount
+, g AS (SELECT site, month, sum(CAST(v AS DECIMAL(38,6))) AS volume, count(*) AS deliveries,
+              sum(CAST(a AS DECIMAL(38,6))) AS amount FROM m GROUP BY 1, 2)
+SELECT k.site, s.month, CAST(round(coalesce(g.volume, 0), 2) AS DOUBLE) AS volume, CAST(coalesce(g.deliveries, 0) AS BIGINT) AS deliveries,
+       CAST(round(coalesce(g.amount, 0), 2) AS DOUBLE) AS amount
 FROM (SELECT DISTINCT site FROM m) k CROSS JOIN spine s LEFT JOIN g ON g.site = k.site AND g.month = s.month
 """
 
 SITE_CARGO_SUMMARY_SQL = """
-SELECT site, CAST(count(price) AS BIGINT) AS price_count, round(sum(price), 2) AS price_sum, round(avg(price), 2) AS price_mean,
-       round(sum(cbm), 2) AS cbm_total, round(sum(gw_kg), 2) AS gw_total
+SELECT site, CAST(count(price) AS BIGINT) AS price_count, CAST(round(sum(CAST(price AS DECIMAL(38,6))), 2) AS DOUBLE) AS price_sum,
+       round(sum(CAST(price AS DECIMAL(38,6))) / count(price), 2) AS price_mean,
+       CAST(round(sum(CAST(cbm AS DECIMAL(38,6))), 2) AS DOUBLE) AS cbm_total, CAST(round(sum(CAST(gw_kg AS DECIMAL(38,6))), 2) AS DOUBLE) AS gw_total
 FROM case_sheet GROUP BY site
 """
 
