@@ -29,6 +29,11 @@ def round2(c) -> "F.Column":
     return F.round(c, 2).cast("double")
 
 
+def exact_ratio(num, den) -> "F.Column":
+    """num ÷ den kept as a decimal with 16 fractional digits, so a later round-half-up is exact."""
+    return num.cast("decimal(28,6)") / den
+
+
 AGING_BUCKETS = ("0-30", "31-90", "91-180", "180+")
 ERROR_BUCKETS = ("0-5", "5-15", "15+")
 OUTBOUND_TYPES = ("TRANSFER", "FINAL")
@@ -52,8 +57,8 @@ def monthly_dashboard(ship: DataFrame) -> DataFrame:
     """Per spine month: rows, amount and volume sums and means, distinct sites and invoices."""
     g = ship.groupBy("month").agg(
         F.count("*").alias("rows"),
-        exact_sum("amount").alias("amount_sum"), (exact_sum("amount") / F.count("*")).alias("amount_mean"),
-        exact_sum("volume").alias("volume_sum"), (exact_sum("volume") / F.count("*")).alias("volume_mean"),
+        exact_sum("amount").alias("amount_sum"), exact_ratio(exact_sum("amount"), F.count("*")).alias("amount_mean"),
+        exact_sum("volume").alias("volume_sum"), exact_ratio(exact_sum("volume"), F.count("*")).alias("volume_mean"),
         F.countDistinct("site").alias("sites"), F.countDistinct("shipment_invoice_no").alias("invoices"),
     )
     d = dense(g, shipment_spine(ship), [], {})
@@ -80,7 +85,7 @@ def site_amount_monthly(ship: DataFrame) -> DataFrame:
     total = F.sum(F.coalesce("_amt", F.lit(0).cast(EXACT))).over(w)
     return d.select(
         "site", "month", F.coalesce(F.col("_amt").cast("double"), F.lit(0.0)).alias("amount"), total.cast("double").alias("site_total"),
-        round2(total / F.col("_n")).alias("monthly_mean"),
+        round2(exact_ratio(total, F.col("_n"))).alias("monthly_mean"),
     )
 
 
@@ -219,7 +224,7 @@ def site_cargo_summary(case_sheet: DataFrame) -> DataFrame:
     """Per site value as written (null is its own group): price count, sum, mean, volume and weight totals."""
     return case_sheet.groupBy("site").agg(
         F.count("price").alias("price_count"), round2(exact_sum("price")).alias("price_sum"),
-        round2(exact_sum("price") / F.count("price")).alias("price_mean"), round2(exact_sum("cbm")).alias("cbm_total"),
+        round2(exact_ratio(exact_sum("price"), F.count("price"))).alias("price_mean"), round2(exact_sum("cbm")).alias("cbm_total"),
         round2(exact_sum("gw_kg")).alias("gw_total"),
     )
 

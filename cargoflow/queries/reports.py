@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargoflow.operators import reports as R
 from cargoflow.operators.ledger import case_events
 from cargoflow.operators.transfers import monthly_warehouse_flow
-from cargoflow.queries.common import REPORT_AS_OF, table
+from cargoflow.queries.common import REPORT_AS_OF, sql_round_half_up_ratio, table
 
 
 def _ship(spark, data_dir):
@@ -100,9 +100,9 @@ MONTH_SPINE_SQL = _SHIP + "SELECT month FROM spine"
 MONTHLY_DASHBOARD_SQL = _SHIP + """
 SELECT s.month, CAST(count(ship.month) AS BIGINT) AS rows,
        CAST(round(coalesce(sum(CAST(amount AS DECIMAL(38,6))), 0), 2) AS DOUBLE) AS amount_sum,
-       coalesce(round(sum(CAST(amount AS DECIMAL(38,6))) / count(ship.month), 2), 0) AS amount_mean,
+       coalesce(""" + sql_round_half_up_ratio("sum(CAST(amount AS DECIMAL(38,6)))", "count(ship.month)") + """, 0) AS amount_mean,
        CAST(round(coalesce(sum(CAST(volume AS DECIMAL(38,6))), 0), 2) AS DOUBLE) AS volume_sum,
-       coalesce(round(sum(CAST(volume AS DECIMAL(38,6))) / count(ship.month), 2), 0) AS volume_mean,
+       coalesce(""" + sql_round_half_up_ratio("sum(CAST(volume AS DECIMAL(38,6)))", "count(ship.month)") + """, 0) AS volume_mean,
        CAST(count(DISTINCT site) AS BIGINT) AS sites, CAST(count(DISTINCT shipment_invoice_no) AS BIGINT) AS invoices
 FROM spine s LEFT JOIN ship USING (month) GROUP BY s.month
 """
@@ -112,7 +112,7 @@ SITE_AMOUNT_MONTHLY_SQL = _SHIP + """
 , grid AS (SELECT k.site, s.month FROM (SELECT DISTINCT site FROM g) k, spine s)
 SELECT grid.site, grid.month, CAST(coalesce(g.amount, 0) AS DOUBLE) AS amount,
        CAST(sum(coalesce(g.amount, 0)) OVER (PARTITION BY grid.site) AS DOUBLE) AS site_total,
-       round(sum(coalesce(g.amount, 0)) OVER (PARTITION BY grid.site) / (SELECT count(*) FROM spine), 2) AS monthly_mean
+       """ + sql_round_half_up_ratio("sum(coalesce(g.amount, 0)) OVER (PARTITION BY grid.site)", "(SELECT count(*) FROM spine)") + """ AS monthly_mean
 FROM grid LEFT JOIN g USING (site, month)
 """
 
@@ -178,7 +178,7 @@ FROM (SELECT DISTINCT site FROM m) k CROSS JOIN spine s LEFT JOIN g ON g.site =
 
 SITE_CARGO_SUMMARY_SQL = """
 SELECT site, CAST(count(price) AS BIGINT) AS price_count, CAST(round(sum(CAST(price AS DECIMAL(38,6))), 2) AS DOUBLE) AS price_sum,
-       round(sum(CAST(price AS DECIMAL(38,6))) / count(price), 2) AS price_mean,
+       """ + sql_round_half_up_ratio("sum(CAST(price AS DECIMAL(38,6)))", "count(price)") + """ AS price_mean,
        CAST(round(sum(CAST(cbm AS DECIMAL(38,6))), 2) AS DOUBLE) AS cbm_total, CAST(round(sum(CAST(gw_kg AS DECIMAL(38,6))), 2) AS DOUBLE) AS gw_total
 FROM case_sheet GROUP BY site
 """
