@@ -189,26 +189,38 @@ def _rule_table(spark, field_rules):
 def map_fields(headers: DataFrame, field_rules=rules.FIELD_RULES) -> DataFrame:
     """Map each sheet's headers to standard fields: exact alias first, then containment ignoring case.
 
-    Candidates come from a broadcast join of headers with the (small, fixed)
-    rule table.  A header serves at most one field (exact before containment,
-    then the earlier field); each field takes its best header by match kind,
-    alias order and column position.
+    Candidates come from a broadcast join of headers with the small, fixed rule
+    table.  Per sheet the candidates are assigned greedily in the order (exact
+    before containment, field order, alias order, column), skipping fields and
+    headers already assigned; a header therefore serves at most one field.
+    The greedy pass is an ``aggregate`` over the sheet's sorted candidate
+    array, whose size is bounded by the sheet's header count times the rules.
     """
     r = F.broadcast(_rule_table(headers.sparkSession, field_rules))
     h = headers.where(F.col("header").isNotNull() & (F.trim("header") != ""))
     hl, al = F.lower(F.col("header")), F.lower(F.col("alias"))
     exact = F.col("header") == F.col("alias")
-    cand = h.join(r, exact | hl.contains(al) | al.contains(hl)).withColumn("_kind", F.when(exact, 0).otherwise(1))
-    w_h = Window.partitionBy(*SHEET, "col_no").orderBy("_kind", "field_order", "alias_order")
-    best_for_header = cand.withColumn("_r", F.row_number().over(w_h))
-    best_field = best_for_header.where(F.col("_r") == 1)
-    # A header keeps only the field it matches best; the field then keeps its best header.
-    own = best_field.select(*SHEET, "col_no", "field")
-    c2 = cand.join(own, [*SHEET, "col_no", "field"], "left_semi")
-    g = c2.groupBy(*SHEET, "field").agg(
-        F.min_by(F.struct("col_no", "header"), F.struct("_kind", "alias_order", "col_no")).alias("_c")
+    cand = h.join(r, exact | hl.contains(al) | al.contains(hl)).select(
+        *SHEET, F.struct(
+            F.when(exact, 0).otherwise(1).alias("kind"), "field_order", "alias_order", "col_no", "field", "header"
+        ).alias("c")
     )
-    return g.select(*SHEET, "field", F.col("_c.col_no").alias("col_no"), F.col("_c.header").alias("header"))
+    per_sheet = cand.groupBy(*SHEET).agg(F.array_sort(F.collect_list("c")).alias("cs"))
+    init = F.struct(
+        F.array().cast("array<int>").alias("cols"), F.array().cast("array<string>").alias("fields"),
+        F.array().cast("array<struct<field:string,col_no:int,header:string>>").alias("out"),
+    )
+
+    def step(acc, c):
+        free = ~F.array_contains(acc["cols"], c["col_no"]) & ~F.array_contains(acc["fields"], c["field"])
+        picked = F.struct(c["field"].alias("field"), c["col_no"].alias("col_no"), c["header"].alias("header"))
+        return F.when(free, F.struct(
+            F.array_append(acc["cols"], c["col_no"]).alias("cols"), F.array_append(acc["fields"], c["field"]).alias("fields"),
+            F.array_append(acc["out"], picked).alias("out"),
+        )).otherwise(acc)
+
+    assigned = per_sheet.select(*SHEET, F.aggregate("cs", init, step)["out"].alias("m"))
+    return assigned.select(*SHEET, F.inline("m")).select(*SHEET, "field", "col_no", "header")
 
 
 def mapping_coverage(headers: DataFrame, cells: DataFrame, field_rules=rules.FIELD_RULES) -> DataFrame:
