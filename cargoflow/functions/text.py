@@ -57,8 +57,10 @@ def is_na_token(c: Column | str, tokens=rules.NA_TOKENS) -> Column:
 def parse_number(c: Column | str, tokens=rules.NA_TOKENS) -> Column:
     """Number from text with thousands commas removed; NA tokens and bad text give null."""
     raw = col_(c).cast("string")
-    v = F.regexp_replace(F.trim(raw), ",", "").try_cast("double")
-    return F.when(is_na_token(raw, tokens), None).otherwise(F.when(~F.isnan(v), v))
+    t = F.regexp_replace(F.trim(raw), ",", "")
+    # Only number-shaped text reaches the cast, so bad values never take the slow failure path.
+    v = F.when(t.rlike(NUMBER_SHAPE), t.try_cast("double"))
+    return F.when(is_na_token(raw, tokens), None).otherwise(v)
 
 
 def parse_number_or_zero(c: Column | str, tokens=rules.NA_TOKENS) -> Column:
@@ -67,22 +69,46 @@ def parse_number_or_zero(c: Column | str, tokens=rules.NA_TOKENS) -> Column:
 
 
 def parse_timestamp(c: Column | str, formats=rules.DATE_FORMATS, strip_prefix: str = "ATA ") -> Column:
-    """Timestamp from text in any accepted shape (month first); else null."""
+    """Timestamp from text in any accepted shape (month first); else null.
+
+    The text's shape picks the one format to try, so values that are not
+    dates are rejected by a pattern test instead of a failed parse.
+    """
     t = F.trim(col_(c).cast("string"))
     if strip_prefix:
         t = F.regexp_replace(t, "^" + _regex_quote(strip_prefix.strip()) + r"\s+", "")
-    parsed = [F.try_to_timestamp(t, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    out = None
+    for fmt in formats:
+        shape = format_shape(fmt)
+        parsed = F.try_to_timestamp(t, F.lit(fmt))
+        out = F.when(t.rlike(shape), parsed) if out is None else out.when(t.rlike(shape), parsed)
+    return out.cast("timestamp_ntz")
+
+
+NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def format_shape(fmt: str) -> str:
+    """Anchored regular expression of the text a date format can parse."""
+    tokens = {"yyyy": r"[0-9]{4}", "MM": r"[0-9]{2}", "dd": r"[0-9]{2}", "HH": r"[0-9]{2}", "mm": r"[0-9]{2}",
+              "ss": r"[0-9]{2}", "M": r"[0-9]{1,2}", "d": r"[0-9]{1,2}"}
+    out, i = "^", 0
+    while i < len(fmt):
+        for tok in ("yyyy", "MM", "dd", "HH", "mm", "ss", "M", "d"):
+            if fmt.startswith(tok, i):
+                out += tokens[tok]
+                i += len(tok)
+                break
+        else:
+            out += _regex_quote(fmt[i]) if fmt[i] != " " else " "
+            i += 1
+    return out + "$"
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """Date from ``yyyy-MM-dd`` text, optionally followed by a time; NA tokens and bad text give null."""
     t = F.trim(col_(c).cast("string"))
-    ts = F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd")),
-    )
-    return F.when(~is_na_token(t), ts.cast("date"))
+    return F.when(~is_na_token(t), parse_timestamp(t, ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"), strip_prefix="").cast("date"))
 
 
 def looks_like_date(c: Column | str, patterns=rules.DATE_PATTERNS) -> Column:

@@ -93,8 +93,10 @@ def typed_literal(c: Column, dtype) -> tuple[Column, Column]:
         return decimal_lexical(c), F.lit(XSD + "decimal")
     if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
         return F.date_format(c, "yyyy-MM-dd"), F.lit(XSD + "date")
-    num = parse_number(c, tokens=())
-    ts = parse_timestamp(c)
+    # Cheap shape tests first, so the parsers only see values that can succeed.
+    numeric = c.rlike(r"^\s*-?[0-9][0-9,]*(\.[0-9]+)?\s*$")
+    num = F.when(numeric, parse_number(c, tokens=()))
+    ts = F.when(~numeric & c.rlike(r"[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]{1,4}"), parse_timestamp(c))
     lex = F.when(num.isNotNull(), decimal_lexical(num)).when(ts.isNotNull(), F.date_format(ts, "yyyy-MM-dd")).otherwise(c.cast("string"))
     dt = F.when(num.isNotNull(), F.lit(XSD + "decimal")).when(ts.isNotNull(), F.lit(XSD + "date"))
     return lex, dt
@@ -130,7 +132,10 @@ def row_subject(prefix: str = "TransportEvent") -> Column:
 
 
 def invoice_triples(lines: DataFrame) -> DataFrame:
-    return rows_to_triples(lines, row_subject("TransportEvent"), "TransportEvent", INVOICE_FIELD_MAP)
+    """Triples of invoice lines, typed as the invoice loader types them (numbers, dates, normalised category)."""
+    from cargoflow.sources.invoices import invoice_load
+
+    return rows_to_triples(invoice_load(lines), row_subject("TransportEvent"), "TransportEvent", INVOICE_FIELD_MAP)
 
 
 def case_sheet_triples(case_sheet: DataFrame) -> DataFrame:
@@ -206,7 +211,8 @@ def ledger_graph(legs: DataFrame, daily: DataFrame, taxonomy: DataFrame) -> Data
     locs = legs.select("location").union(daily.select("location")).where(
         F.col("location").isNotNull() & ~F.col("location").isin("SOURCE", "DESTINATION")
     )
-    return ledger_triples(legs).unionByName(snapshot_triples(daily)).unionByName(location_triples(locs, taxonomy)).distinct()
+    # Leg and snapshot subjects are unique per source row, so the union is already a set.
+    return ledger_triples(legs).unionByName(snapshot_triples(daily)).unionByName(location_triples(locs, taxonomy))
 
 
 def escape_literal(c: Column) -> Column:

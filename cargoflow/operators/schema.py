@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cargoflow.functions import rules
 from cargoflow.functions.locations import header_location
 from cargoflow.functions.text import looks_like_date, normalize_header
+from cargoflow.session import broadcast_if_small
 
 SHEET = ["source_file", "sheet_no"]
 
@@ -31,7 +32,7 @@ def workbook_scan(cells: DataFrame) -> DataFrame:
     """Cells of case-list workbooks: invoice workbooks, lock files and sheets without data rows are skipped."""
     c = readable_files(cells).where(F.col("_reason").isNull()).drop("_reason")
     with_rows = c.where(F.col("row_no").isNotNull()).select(*SHEET).distinct()
-    return c.join(with_rows, SHEET, "left_semi")
+    return c.join(broadcast_if_small(with_rows), SHEET, "left_semi")
 
 
 def workbook_rejects(cells: DataFrame, headers: DataFrame) -> DataFrame:
@@ -87,10 +88,9 @@ def detect_case_column(headers: DataFrame, keywords=rules.CASE_KEYWORDS) -> Data
 def detect_quantity_column(headers: DataFrame, keywords=rules.QUANTITY_KEYWORDS) -> DataFrame:
     """Per sheet: the leftmost header whose normalised form contains, or is contained in, a quantity keyword."""
     n = normalize_header("header")
-    cond = F.lit(False)
-    for k in keywords:
-        cond = cond | n.contains(k) | F.lit(k).contains(n)
-    return _leftmost(headers.where((n != "") & cond))
+    words = F.array(*[F.lit(k) for k in keywords])
+    hit = F.exists(words, lambda k: F.when(n == "", False).otherwise(n.contains(k) | k.contains(n)))
+    return _leftmost(headers.where(hit))
 
 
 def detect_status_columns(headers: DataFrame, roles=rules.STATUS_ROLES) -> DataFrame:
@@ -155,8 +155,8 @@ def detect_date_columns(headers: DataFrame, cells: DataFrame, sample: int = 5) -
     s = first_cells(cells, sample)
     datey = (F.col("cell_type") == "date") | looks_like_date("value")
     votes = s.groupBy(*SHEET, "col_no").agg(F.count("*").alias("_n"), F.count_if(datey).alias("_d"))
-    h = headers.withColumn("location", header_location("header")).where(F.col("location") != "UNKNOWN")
-    j = h.join(votes, [*SHEET, "col_no"], "inner").where(F.col("_d") * 2 >= F.col("_n"))
+    h = headers.select(*SHEET, "col_no", "header", header_location("header").alias("location")).where(F.col("location") != "UNKNOWN")
+    j = votes.join(h, [*SHEET, "col_no"], "inner").where(F.col("_d") * 2 >= F.col("_n"))
     return j.select(*SHEET, "col_no", "header", "location")
 
 

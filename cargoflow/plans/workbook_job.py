@@ -21,43 +21,57 @@ from cargoflow.operators import schema as S
 from cargoflow.operators.ledger import daily_stock, dedup_legs, fill_quantity, movement_legs
 from cargoflow.operators.reconcile import stock_reconcile
 from cargoflow.plans.stock_job import write_table
+from cargoflow.session import broadcast_if_small
 
 SHEET = ["source_file", "sheet_no"]
 
 
-def workbook_rows(cells: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per data row of each chosen sheet: case, quantity and the array of warehouse events."""
+def column_roles(cells: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The chosen sheet of every readable workbook and the role of its columns.
+
+    Roles: ``case`` (case numbers), ``qty`` (package quantity) and ``date``
+    (arrival dates at ``location``).  The role table has a few rows per
+    sheet, so it grows with the number of files, not with their rows.
+    """
     scanned = S.workbook_scan(cells)
-    chosen = S.sheet_select(headers).select(*SHEET)
+    chosen = broadcast_if_small(S.sheet_select(headers).select(*SHEET))
     hdr = headers.join(chosen, SHEET, "left_semi")
     cel = scanned.join(chosen, SHEET, "left_semi")
-    case_col = S.detect_case_column(hdr).select(*SHEET, F.col("col_no").alias("_case_col"))
-    qty_col = S.detect_quantity_column(hdr).select(*SHEET, F.col("col_no").alias("_qty_col"))
-    date_cols = S.detect_date_columns(hdr, cel).select(*SHEET, "col_no", "location")
-
-    case_cells = cel.join(case_col, SHEET).where(
-        F.col("col_no") == F.col("_case_col")
-    ).select(*SHEET, "row_no", F.col("value").alias("case_no"))
-    qty_cells = cel.join(qty_col, SHEET).where(F.col("col_no") == F.col("_qty_col")).select(
-        *SHEET, "row_no", parse_number("value").cast("long").alias("pkg")
-    )
-    rows = case_cells.join(qty_cells, [*SHEET, "row_no"], "left")
-    dates = cel.join(date_cols, [*SHEET, "col_no"]).select(
-        *SHEET, "row_no", "col_no", "location", parse_timestamp("value").alias("ts")
+    none = F.lit(None).cast("string")
+    roles = (
+        S.detect_case_column(hdr).select(*SHEET, "col_no", F.lit("case").alias("role"), none.alias("location"))
+        .unionByName(S.detect_quantity_column(hdr).select(*SHEET, "col_no", F.lit("qty").alias("role"), none.alias("location")))
+        .unionByName(S.detect_date_columns(hdr, cel).select(*SHEET, "col_no", F.lit("date").alias("role"), "location"))
     )
-    bad_dates = dates.where(F.col("ts").isNull()).select(*SHEET, "row_no", "col_no", F.lit("unparseable date").alias("reason"))
-    ev = dates.where(F.col("ts").isNotNull()).groupBy(*SHEET, "row_no").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "col_no", "location"))).alias("_ord")
-    )
-    ev = ev.select(
-        *SHEET, "row_no",
-        F.transform("_ord", lambda e, i: F.struct((i + 1).alias("seq"), e["ts"].alias("ts"), e["location"].alias("location"))).alias("ev"),
+    return cel, roles
+
+
+def workbook_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per data row of each chosen sheet: case number, quantity, warehouse events and unparseable date columns.
+
+    The cells of role columns are gathered per (file, sheet, row) in one
+    aggregation; a row's group is bounded by the sheet's column count.
+    """
+    cel, roles = column_roles(cells, headers)
+    j = cel.join(broadcast_if_small(roles), [*SHEET, "col_no"])
+    role = F.col("role")
+    ts = F.when(role == "date", parse_timestamp("value"))
+    j = j.withColumn("_ts", ts)
+    return j.groupBy(*SHEET, "row_no").agg(
+        F.max(F.when(role == "case", F.col("value"))).alias("case_no"),
+        F.max(F.when(role == "qty", parse_number("value"))).cast("long").alias("pkg"),
+        F.array_sort(F.collect_list(F.when(F.col("_ts").isNotNull(), F.struct(F.col("_ts").alias("ts"), "col_no", "location")))).alias("_ord"),
+        F.collect_list(F.when((role == "date") & F.col("_ts").isNull(), F.col("col_no"))).alias("bad_date_cols"),
     )
-    filled = fill_quantity(rows)
+
+
+def rows_to_legs(rows: DataFrame) -> DataFrame:
+    """Events of rows with a case number become the stock ledger's legs (quantity filled per file and case)."""
+    filled = fill_quantity(rows.where(F.size("_ord") > 0))
     case = F.upper(F.trim("case_no"))
-    with_case = filled.where(case.isNotNull() & (case != "")).withColumn("case", case)
-    out = with_case.join(ev, [*SHEET, "row_no"]).select("source_file", "row_no", "case", "qty", "ev")
-    return out, bad_dates
+    ev = F.transform("_ord", lambda e, i: F.struct((i + 1).alias("seq"), e["ts"].alias("ts"), e["location"].alias("location")))
+    with_case = filled.where(case.isNotNull() & (case != "")).select("source_file", "row_no", case.alias("case"), "qty", ev.alias("ev"))
+    return dedup_legs(movement_legs(with_case, final_out_at_sites=False, drop_locations=()))
 
 
 @dataclass
@@ -69,13 +83,15 @@ class WorkbookJobResult:
 
 
 def run_workbook_stock_job(cells: DataFrame, headers: DataFrame, expected: DataFrame | None, out_dir: str, as_of: dt.date | None = None) -> WorkbookJobResult:
-    rows, bad = workbook_rows(cells, headers)
+    """Write per-row assembly, rejects, ledger, daily stock and the reconciliation under ``out_dir``."""
+    rows = write_table(workbook_rows(cells, headers), f"{out_dir}/rows")
     skipped = S.workbook_rejects(cells, headers).select(
         "source_file", F.lit(None).cast("int").alias("sheet_no"), F.lit(None).cast("long").alias("row_no"),
         F.lit(None).cast("int").alias("col_no"), "reason",
     )
+    bad = rows.select(*SHEET, "row_no", F.explode("bad_date_cols").alias("col_no"), F.lit("unparseable date").alias("reason"))
     rejects = write_table(skipped.unionByName(bad), f"{out_dir}/rejects")
-    ledger = write_table(dedup_legs(movement_legs(rows, final_out_at_sites=False, drop_locations=())), f"{out_dir}/ledger")
+    ledger = write_table(rows_to_legs(rows), f"{out_dir}/ledger")
     daily = write_table(daily_stock(ledger), f"{out_dir}/daily_stock")
     rec = None
     if expected is not None:
