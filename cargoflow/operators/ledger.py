@@ -26,30 +26,46 @@ def case_key(case_no: Column | str = "case_no") -> Column:
     return F.upper(F.trim(c))
 
 
-def fill_quantity(case_sheet: DataFrame, qty_col: str = "pkg", out_col: str = "qty") -> DataFrame:
+# Rows per fill bucket: a case group larger than this is split into row-number ranges.
+FILL_BUCKET_ROWS = 1 << 16
+
+
+def fill_quantity(case_sheet: DataFrame, qty_col: str = "pkg", out_col: str = "qty", bucket_rows: int = FILL_BUCKET_ROWS) -> DataFrame:
     """Add the filled package quantity of each row.
 
     0 and null are missing.  Within (source_file, case) in row order a missing
     value takes the nearest earlier present one, else the nearest later one,
     else 1.  Rows without a case keep a present value, else 1.  Negative values
-    are kept.  Both fills share one exchange on (source_file, case).
+    are kept.
+
+    Skew-safe: groups are split into row-number buckets of ``bucket_rows``.
+    Windows run per (file, case, bucket); each bucket learns the last present
+    value before it and the first one after it from a small per-bucket summary,
+    so one case holding a large share of a file never lands in one task.
     """
-    case = case_key()
     q = F.when(F.col(qty_col) != 0, F.col(qty_col))
-    by_case = Window.partitionBy("source_file", "_case")
-    earlier = by_case.orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = by_case.orderBy(F.col("row_no").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = case_sheet.withColumn("_case", case).withColumn("_q", q)
-    filled = F.coalesce(
-        F.col("_q"),
-        F.last("_q", ignorenulls=True).over(earlier),
-        F.last("_q", ignorenulls=True).over(later),
-        F.lit(1),
+    df = case_sheet.withColumn("_case", case_key()).withColumn("_q", q).withColumn("_b", F.floor(F.col("row_no") / bucket_rows))
+    grp = ["source_file", "_case"]
+    present = F.when(F.col("_q").isNotNull(), F.struct("row_no", "_q"))
+    summary = df.where(F.col("_case").isNotNull()).groupBy(*grp, "_b").agg(
+        F.max(present)["_q"].alias("_last"), F.min(present)["_q"].alias("_first")
     )
-    return (
-        out.withColumn(out_col, F.when(F.col("_case").isNull(), F.coalesce(F.col("_q"), F.lit(1))).otherwise(filled).cast("long"))
-        .drop("_case", "_q")
+    before = Window.partitionBy(*grp).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*grp).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *grp, "_b", F.last("_last", ignorenulls=True).over(before).alias("_before"),
+        F.last("_first", ignorenulls=True).over(after).alias("_after"),
+    )
+    by_bucket = Window.partitionBy(*grp, "_b")
+    earlier = by_bucket.orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = by_bucket.orderBy(F.col("row_no").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = df.join(summary, [*grp, "_b"], "left")
+    filled = F.coalesce(
+        F.col("_q"), F.last("_q", ignorenulls=True).over(earlier), F.col("_before"),
+        F.last("_q", ignorenulls=True).over(later), F.col("_after"), F.lit(1),
     )
+    value = F.when(F.col("_case").isNull(), F.coalesce(F.col("_q"), F.lit(1))).otherwise(filled).cast("long")
+    return j.withColumn(out_col, value).drop("_case", "_q", "_b", "_before", "_after")
 
 
 def event_arrays(

@@ -1,8 +1,8 @@
 """Case timelines: ordered location history per case, movements, routes, anomalies, integrity.
 
-All per-entry columns come from one window specification partitioned by case,
-so the timeline, its anomalies and its summary share a single exchange on
-``case``.
+Per-entry neighbours (previous places, next entry) come from one skew-safe
+pass (``with_neighbors``): each case is cut into day buckets, so a case
+holding a large share of all events is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,34 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargoflow.operators.sequences import day_bucket, with_neighbors
+
+ORDER = ["ts", "source_file", "row_no", "seq"]
+FILE_ORDER = ["source_file", "row_no", "seq"]
+# Data rows per bucket when a case's entries are taken in file order.
+FILE_BUCKET_ROWS = 1 << 16
+
 HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
 
 
-def timeline(events: DataFrame) -> DataFrame:
+def timeline(events: DataFrame, bucket_days: int = 1) -> DataFrame:
     """Per case, entries in time order (then file, row, event order) with movements.
 
     A movement is an entry whose location differs from the previous entry's;
     ``hours`` is the time since that entry.  Non-movements have null
-    movement columns.
+    movement columns.  The previous three places and the next entry are kept
+    for anomaly rules.
     """
-    w = Window.partitionBy("case").orderBy("ts", "source_file", "row_no", "seq")
-    prev_loc = F.lag("location").over(w)
-    prev_ts = F.lag("ts").over(w)
-    t = events.select(
-        "case", "ts", "location", "qty", "source_file", "row_no", "seq",
-        F.row_number().over(w).cast("int").alias("entry"),
-        prev_loc.alias("_prev_loc"), prev_ts.alias("_prev_ts"),
+    nb = with_neighbors(
+        events, ["case"], day_bucket("ts", bucket_days), ORDER,
+        lags={"location": 3, "ts": 1}, leads={"location": 1, "ts": 1}, position="entry",
     )
-    is_move = F.col("_prev_loc").isNotNull() & (F.col("location") != F.col("_prev_loc"))
-    hours = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("ts")) / HOUR_US
-    return t.select(
-        "case", "entry", "ts", "location",
+    is_move = F.col("location_lag1").isNotNull() & (F.col("location") != F.col("location_lag1"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("ts_lag1"), F.col("ts")) / HOUR_US
+    return nb.select(
+        "case", F.col("entry").cast("int").alias("entry"), "ts", "location",
         F.when(F.col("qty") > 0, "INBOUND").otherwise("STATUS_CHECK").alias("action"),
         "qty", "source_file", "row_no", "seq",
-        F.when(is_move, F.col("_prev_loc")).alias("movement_from"),
+        F.when(is_move, F.col("location_lag1")).alias("movement_from"),
         F.when(is_move, F.col("location")).alias("movement_to"),
         F.when(is_move, hours.cast("double")).alias("hours"),
+        F.col("location_lag1").alias("prev_location"), F.col("location_lag2").alias("prev_location_2"),
+        F.col("location_lag3").alias("prev_location_3"), F.col("location_lead1").alias("next_location"),
+        F.col("ts_lead1").alias("next_ts"),
     )
 
 
@@ -78,18 +85,19 @@ def movement_stats(tl: DataFrame) -> DataFrame:
 
 def movement_anomalies(tl: DataFrame, instant_hours: float = 0.1, long_stay_hours: float = 720.0) -> DataFrame:
     """Entries flagged INSTANT_MOVEMENT, LONG_STAY (the next entry is a long movement) or LOCATION_REVISIT."""
-    w = Window.partitionBy("case").orderBy("entry")
     is_move = F.col("movement_from").isNotNull()
-    next_hours = F.lead(F.when(is_move, F.col("hours"))).over(w)
+    next_is_move = F.col("next_location").isNotNull() & (F.col("next_location") != F.col("location"))
+    next_hours = F.when(next_is_move, F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("next_ts")) / HOUR_US)
+    loc = F.col("location")
     revisit = (F.col("entry") >= 3) & (
-        (F.lag("location", 1).over(w) == F.col("location"))
-        | (F.lag("location", 2).over(w) == F.col("location"))
-        | (F.lag("location", 3).over(w) == F.col("location"))
+        F.coalesce(F.col("prev_location") == loc, F.lit(False))
+        | F.coalesce(F.col("prev_location_2") == loc, F.lit(False))
+        | F.coalesce(F.col("prev_location_3") == loc, F.lit(False))
     )
     flags = F.array(
         F.when(is_move & (F.col("hours") < instant_hours), F.lit("INSTANT_MOVEMENT")),
         F.when(next_hours > long_stay_hours, F.lit("LONG_STAY")),
-        F.when(F.coalesce(revisit, F.lit(False)), F.lit("LOCATION_REVISIT")),
+        F.when(revisit, F.lit("LOCATION_REVISIT")),
     )
     f = tl.select("case", "entry", "location", "ts", F.filter(flags, lambda x: x.isNotNull()).alias("_f"))
     return f.select("case", "entry", F.explode("_f").alias("anomaly"), "location", "ts")
@@ -113,22 +121,26 @@ def case_summary(tl: DataFrame) -> DataFrame:
     )
 
 
+def _file_order_prev_ts(events: DataFrame) -> DataFrame:
+    bucket = F.struct(F.col("source_file"), F.floor(F.col("row_no") / FILE_BUCKET_ROWS))
+    return with_neighbors(events, ["case"], bucket, FILE_ORDER, lags={"ts": 1}, position="_pos")
+
+
 def timeline_integrity(events: DataFrame) -> DataFrame:
     """Per case, in file order (file, row, event): backward times, unknown places and negative quantities."""
-    w = Window.partitionBy("case").orderBy("source_file", "row_no", "seq")
-    back = F.coalesce(F.col("ts") < F.lag("ts").over(w), F.lit(False))
-    errors = back.cast("int") + (F.col("location") == "UNKNOWN").cast("int") + F.coalesce(F.col("qty") < 0, F.lit(False)).cast("int")
-    e = events.select("case", F.coalesce(errors, F.lit(0)).alias("_err"))
-    g = e.groupBy("case").agg(F.count("*").alias("entries"), F.sum("_err").cast("long").alias("errors"))
+    nb = _file_order_prev_ts(events)
+    back = F.coalesce(F.col("ts") < F.col("ts_lag1"), F.lit(False))
+    errors = back.cast("int") + F.coalesce(F.col("location") == "UNKNOWN", F.lit(False)).cast("int") + F.coalesce(F.col("qty") < 0, F.lit(False)).cast("int")
+    g = nb.groupBy("case").agg(F.count("*").alias("entries"), F.sum(errors).cast("long").alias("errors"))
     return g.withColumn("valid", F.col("errors") == 0)
 
 
 def timeline_errors(events: DataFrame) -> DataFrame:
     """Each error of each entry (0-based position in file order) with its type."""
-    w = Window.partitionBy("case").orderBy("source_file", "row_no", "seq")
-    back = F.coalesce(F.col("ts") < F.lag("ts").over(w), F.lit(False))
-    e = events.select(
-        "case", (F.row_number().over(w) - 1).alias("position"),
+    nb = _file_order_prev_ts(events)
+    back = F.coalesce(F.col("ts") < F.col("ts_lag1"), F.lit(False))
+    e = nb.select(
+        "case", (F.col("_pos") - 1).alias("position"),
         F.array(
             F.when(back, F.lit("BACKWARD_TIME")),
             F.when(F.col("location") == "UNKNOWN", F.lit("UNKNOWN_LOCATION")),
@@ -138,19 +150,18 @@ def timeline_errors(events: DataFrame) -> DataFrame:
     return e.select("case", "position", F.explode(F.filter("_e", lambda x: x.isNotNull())).alias("error"))
 
 
-def stay_durations(tl: DataFrame) -> DataFrame:
+def stay_durations(tl: DataFrame, bucket_days: int = 1) -> DataFrame:
     """Per location: number of stays, mean, lower-median and longest stay in days.
 
     A stay runs from the first entry of a run at one location to the next
     movement of the case away from it; the last run of a case has no end and
     is left out.
     """
-    w = Window.partitionBy("case").orderBy("entry")
-    is_start = F.col("movement_from").isNotNull() | (F.col("entry") == 1)
-    starts = tl.where(is_start).select("case", "entry", "location", "ts")
-    nxt = starts.withColumn("_end", F.lead("ts").over(w)).where(F.col("_end").isNotNull())
-    days = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("_end")) / DAY_US
-    s = nxt.select("location", days.cast("double").alias("days"))
+    starts = tl.where(F.col("prev_location").isNull() | F.col("movement_from").isNotNull()).select("case", "entry", "location", "ts")
+    nb = with_neighbors(starts, ["case"], day_bucket("ts", bucket_days), ["entry"], leads={"ts": 1})
+    ended = nb.where(F.col("ts_lead1").isNotNull())
+    days = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ts_lead1")) / DAY_US
+    s = ended.select("location", days.cast("double").alias("days"))
     return s.groupBy("location").agg(
         F.count("*").alias("stays"), F.avg("days").alias("mean_days"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").alias("median_days"),

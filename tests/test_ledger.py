@@ -98,3 +98,34 @@ def test_result_independent_of_partitioning(spark, data_root):
     a = sorted(L.daily_stock(L.stock_ledger(cs)).collect())
     b = sorted(L.daily_stock(L.stock_ledger(cs.repartition(7, "case_no"))).collect())
     assert a == b
+
+
+def _fill_brute(rows):
+    groups, out = {}, {}
+    for r in rows:
+        c = r[2].strip().upper() if r[2] is not None else None
+        groups.setdefault((r[0], c), []).append(r)
+    for (_, c), rs in groups.items():
+        rs = sorted(rs, key=lambda r: r[1])
+        vals = [r[3] if r[3] not in (None, 0) else None for r in rs]
+        for i, r in enumerate(rs):
+            v = vals[i]
+            if v is None and c is not None:
+                prev = [x for x in vals[:i] if x is not None]
+                nxt = [x for x in vals[i + 1:] if x is not None]
+                v = prev[-1] if prev else (nxt[0] if nxt else None)
+            out[(r[0], r[1])] = 1 if v is None else v
+    return out
+
+
+def test_fill_quantity_buckets_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    # Made-up rows: one hot case, padded and lower-case spellings, null cases, zeros and negatives.
+    rows = [("f%d" % (i % 2), i, rnd.choice(["HOT", "HOT", "HOT", " hot", "B", None]), rnd.choice([None, 0, 0, 4, -2, 9])) for i in range(600)]
+    df = spark.createDataFrame(rows, "source_file string, row_no long, case_no string, pkg long")
+    want = _fill_brute(rows)
+    for bucket in (1 << 16, 5, 1):
+        got = {(r.source_file, r.row_no): r.qty for r in L.fill_quantity(df, bucket_rows=bucket).collect()}
+        assert got == want
