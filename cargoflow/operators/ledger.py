@@ -206,12 +206,12 @@ def daily_stock(legs: DataFrame, exclude=rules.NON_LOCATIONS) -> DataFrame:
 def running_balance(legs: DataFrame) -> DataFrame:
     """Stock per location after each leg, ordered by time, type, case, file and row.
 
-    A two-level prefix sum: day totals give each day's opening balance over a
-    small (location, day) table, then a running sum inside each (location,
-    day).  No window ever spans all legs of one location.
+    A two-level prefix sum: hourly totals give each hour's opening balance over
+    a small (location, hour) table, then a running sum inside each (location,
+    hour).  No window ever spans all legs of one location.
     """
     delta = F.when(F.col("tx_type") == "IN", F.col("qty")).otherwise(-F.col("qty"))
-    d = legs.withColumn("delta", delta.cast("long")).withColumn("_day", F.to_date("ts"))
+    d = legs.withColumn("delta", delta.cast("long")).withColumn("_day", F.date_trunc("hour", "ts"))
     day_tot = d.groupBy("location", "_day").agg(F.sum("delta").alias("_day_delta"))
     wd = Window.partitionBy("location").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     day_open = day_tot.select("location", "_day", F.coalesce(F.sum("_day_delta").over(wd), F.lit(0)).alias("_day_open"))

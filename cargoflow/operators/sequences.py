@@ -40,7 +40,8 @@ def with_neighbors(
     assumed unique in ``order`` within a group.
     """
     lags, leads = lags or {}, leads or {}
-    n_lag = max(lags.values(), default=0)
+    # Positions need the offset that halo rows carry into every later bucket.
+    n_lag = max(max(lags.values(), default=0), 1 if position else 0)
     n_lead = max(leads.values(), default=0)
     carried = list(dict.fromkeys([*order, *lags, *leads]))
     d = df.withColumn("_b", bucket)

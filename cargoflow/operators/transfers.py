@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargoflow.operators.sequences import day_bucket, with_neighbors
 from cargoflow.session import ensure_checkpoint_dir
 
 LEG_KEY = ["case_no", "loc_from", "loc_to"]
@@ -53,15 +54,14 @@ def dedup_tolerance(log: DataFrame, window_seconds: int = 300, qty_tolerance: fl
     """Drop legs resent within ``window_seconds`` of the previous leg with a quantity within tolerance.
 
     Previous = the preceding leg of the same (case, from, to, type) by ts, log_id,
-    whether or not that one is kept.  Null quantities never match.
+    whether or not that one is kept.  Null quantities never match.  Groups are
+    split into day buckets, so a hot case does not run in one task.
     """
     t = typed_legs(log)
-    w = Window.partitionBy(*LEG_KEY, "type").orderBy("ts", "log_id")
-    prev_ts = F.lag("ts").over(w)
-    prev_qty = F.lag("qty").over(w)
-    gap = F.timestamp_diff("SECOND", prev_ts, F.col("ts"))
-    drop = (gap <= window_seconds) & (F.abs(F.col("qty") - prev_qty) <= qty_tolerance)
-    return t.withColumn("_drop", F.coalesce(drop, F.lit(False))).where(~F.col("_drop")).select("log_id")
+    nb = with_neighbors(t, [*LEG_KEY, "type"], day_bucket("ts"), ["ts", "log_id"], lags={"ts": 1, "qty": 1})
+    gap = F.timestamp_diff("SECOND", F.col("ts_lag1"), F.col("ts"))
+    drop = (gap <= window_seconds) & (F.abs(F.col("qty") - F.col("qty_lag1")) <= qty_tolerance)
+    return nb.withColumn("_drop", F.coalesce(drop, F.lit(False))).where(~F.col("_drop")).select("log_id")
 
 
 def transfer_balance(log: DataFrame) -> DataFrame:
@@ -98,12 +98,12 @@ def transfer_repair(log: DataFrame) -> DataFrame:
 def transfer_pairs(log: DataFrame) -> DataFrame:
     """Pair the k-th leaving leg of a move with its k-th arriving leg (by ts, log_id).
 
-    Unpaired legs keep a null partner.  Both sides are numbered by one window
-    over (case, from, to, type) and matched with a full outer equi-join.
+    Unpaired legs keep a null partner.  Both sides are numbered per (case,
+    from, to, type) with skew-safe positions and matched with a full outer
+    equi-join.
     """
     d = distinct_legs(log).where(F.col("type").isin("TRANSFER_OUT", "TRANSFER_IN"))
-    w = Window.partitionBy(*LEG_KEY, "type").orderBy("ts", "log_id")
-    n = d.withColumn("_k", F.row_number().over(w))
+    n = with_neighbors(d, [*LEG_KEY, "type"], day_bucket("ts"), ["ts", "log_id"], position="_k")
     outs = n.where(F.col("type") == "TRANSFER_OUT").select(
         *LEG_KEY, "_k", F.col("log_id").alias("out_id"), F.col("ts").alias("out_ts"), F.col("qty").alias("out_qty")
     )

@@ -30,3 +30,10 @@ def test_neighbors_match_plain_window(spark, days):
     )
     g = got.select(*want.columns)
     assert g.exceptAll(want).count() == 0 and want.exceptAll(g).count() == 0
+
+
+def test_positions_without_lags(spark):
+    base = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([("g", base + dt.timedelta(days=i // 3), i) for i in range(20)], "g string, ts timestamp_ntz, seq long")
+    got = sorted((r.seq, r.pos) for r in with_neighbors(df, ["g"], day_bucket("ts"), ["ts", "seq"], position="pos").collect())
+    assert got == [(i, i + 1) for i in range(20)]
