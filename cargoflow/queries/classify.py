@@ -116,3 +116,47 @@ SELECT c.source_file, c.row_no, coalesce(l.in_wh, false) AS in_warehouse, coales
 FROM case_sheet c LEFT JOIN latest l USING (source_file, row_no)
 LEFT JOIN location_taxonomy t ON trim(l.location) = t.location
 """
+
+SITE_CODE_SQL = """
+WITH raw AS (SELECT site AS raw FROM case_sheet UNION SELECT status_location FROM case_sheet)
+SELECT raw, CASE WHEN upper(raw) LIKE '%AGI%' THEN 'AGI' WHEN upper(raw) LIKE '%DAS%' THEN 'DAS'
+  WHEN upper(raw) LIKE '%MIR%' THEN 'MIR' WHEN upper(raw) LIKE '%SHU%' THEN 'SHU' ELSE 'UNK' END AS site_code FROM raw
+"""
+
+LOCATION_TYPE_SQL = """
+WITH raw AS (
+  SELECT site AS raw FROM case_sheet UNION SELECT status_location FROM case_sheet
+  UNION SELECT loc_from FROM transfer_log UNION SELECT loc_to FROM transfer_log
+), u AS (SELECT raw, upper(trim(raw)) AS v FROM raw)
+SELECT raw, CASE
+  WHEN v IS NULL THEN 'UNKNOWN'
+  WHEN regexp_matches(v, 'DSV|DAS|MOSB|WAREHOUSE|WH|INDOOR|OUTDOOR|MARKAZ') THEN 'WAREHOUSE'
+  WHEN regexp_matches(v, 'AGI|MIR|SHU|SITE|PROJECT|FIELD|CONSTRUCTION|PLANT|STATION') THEN 'SITE'
+  ELSE 'UNKNOWN' END AS loc_type FROM u
+"""
+
+STATUS_LOCATION_SQL = """
+WITH c AS (SELECT source_file, row_no, coalesce(nullif(trim(status_location), ''), nullif(trim(status_current), '')) AS cur FROM case_sheet)
+SELECT source_file, row_no, CASE WHEN cur IS NULL THEN NULL
+  WHEN lower(cur) LIKE '%markaz%' OR lower(cur) LIKE '%m1%' THEN 'DSV Al Markaz'
+  WHEN lower(cur) LIKE '%indoor%' OR lower(cur) LIKE '%m44%' THEN 'DSV Indoor'
+  WHEN lower(cur) LIKE '%out%' THEN 'DSV Outdoor'
+  WHEN lower(cur) LIKE '%mosb%' THEN 'MOSB'
+  WHEN lower(cur) LIKE '%mzp%' THEN 'DSV MZP'
+  WHEN lower(cur) LIKE '%dhl%' THEN 'DHL WH'
+  WHEN lower(cur) LIKE '%aaa%' THEN 'AAA Storage'
+  WHEN lower(cur) LIKE '%storage%' THEN 'Storage'
+  WHEN lower(cur) LIKE '%site%' THEN 'Site'
+  ELSE cur END AS current_location FROM c
+"""
+
+NORMALIZE_SITE_SQL = """
+SELECT source_file, row_no, site, CASE WHEN site IS NULL OR trim(site) = '' THEN 'UNKNOWN'
+  WHEN upper(trim(site)) IN ('D.A.S', 'D A S') THEN 'DAS' ELSE upper(trim(site)) END AS site_norm FROM case_sheet
+"""
+
+TRANSACTION_TYPE_SQL = """
+SELECT log_id, CASE WHEN upper(tx_type) LIKE '%IN%' THEN 'IN' WHEN upper(tx_type) LIKE '%OUT%' THEN 'OUT'
+  WHEN upper(tx_type) LIKE '%TRANSFER%' THEN 'TRANSFER' WHEN qty > 0 THEN 'IN' WHEN qty < 0 THEN 'OUT' ELSE 'UNKNOWN' END AS direction
+FROM transfer_log
+"""

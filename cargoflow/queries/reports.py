@@ -219,3 +219,29 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         taxonomy=table(spark, data_dir, "location_taxonomy"), stock_counts=table(spark, data_dir, "stock_counts"),
         as_of=REPORT_AS_OF,
     )
+
+SITE_VOLUME_MONTHLY_SQL = _SHIP + """
+, g AS (SELECT site, month, sum(volume) AS volume, count(*) AS rows, sum(amount) AS amount FROM ship WHERE site IS NOT NULL GROUP BY 1, 2)
+, grid AS (SELECT k.site, s.month FROM (SELECT DISTINCT site FROM g) k, spine s)
+SELECT grid.site, grid.month, coalesce(g.volume, 0) AS volume, CAST(coalesce(g.rows, 0) AS BIGINT) AS rows,
+  sum(coalesce(g.amount, 0)) OVER (PARTITION BY grid.site) AS site_amount,
+  sum(coalesce(g.volume, 0)) OVER (PARTITION BY grid.site) AS site_volume,
+  CAST(sum(coalesce(g.rows, 0)) OVER (PARTITION BY grid.site) AS BIGINT) AS site_rows
+FROM grid LEFT JOIN g USING (site, month)
+"""
+
+LOCATION_OCCUPANCY_SQL = """
+WITH c AS (
+  SELECT 'dsv_indoor' AS location_column, count(dsv_indoor) AS rows FROM case_sheet
+  UNION ALL SELECT 'dsv_al_markaz', count(dsv_al_markaz) FROM case_sheet UNION ALL SELECT 'dsv_outdoor', count(dsv_outdoor) FROM case_sheet
+  UNION ALL SELECT 'dsv_mzp', count(dsv_mzp) FROM case_sheet UNION ALL SELECT 'hauler_indoor', count(hauler_indoor) FROM case_sheet
+  UNION ALL SELECT 'mosb', count(mosb) FROM case_sheet UNION ALL SELECT 'aaa_storage', count(aaa_storage) FROM case_sheet
+  UNION ALL SELECT 'agi', count(agi) FROM case_sheet UNION ALL SELECT 'das', count(das) FROM case_sheet
+  UNION ALL SELECT 'mir', count(mir) FROM case_sheet UNION ALL SELECT 'shu', count(shu) FROM case_sheet
+)
+SELECT location_column, CAST(rows AS BIGINT) AS rows, round(rows * 100.0 / (SELECT count(*) FROM case_sheet), 1) AS share FROM c WHERE rows > 0
+"""
+
+SITE_SUMMARY_SQL = "WITH d AS (" + SITE_DELIVERY_SQL + """)
+SELECT site, sum(volume) AS volume, CAST(sum(deliveries) AS BIGINT) AS deliveries, sum(amount) AS amount FROM d GROUP BY 1
+"""

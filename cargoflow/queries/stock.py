@@ -117,9 +117,9 @@ def ledger_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("kind", "name", "legs", (F.col("legs") * 100.0 / F.col("_all")).alias("pct"))
 
 
-# Daily stock stated in SQL over the case_sheet view: fill quantities, unpivot
-# the warehouse columns, pair consecutive events, de-duplicate, accumulate.
-DAILY_STOCK_SQL = """
+# The stock ledger stated in SQL over the case_sheet view: fill quantities,
+# unpivot the warehouse columns, pair consecutive events, de-duplicate.
+STOCK_LEGS_SQL = """
 WITH base AS (
   SELECT *, upper(trim(case_no)) AS c, CASE WHEN pkg <> 0 THEN pkg END AS q FROM case_sheet
 ), filled AS (
@@ -140,15 +140,18 @@ WITH base AS (
   SELECT *, lag(location) OVER (PARTITION BY source_file, row_no ORDER BY ts, col_no) AS prev_loc
   FROM ev0 WHERE ts IS NOT NULL AND c IS NOT NULL AND c <> ''
 ), legs AS (
-  SELECT c, location, 'IN' AS tx_type, qty, ts, source_file FROM ev
-  UNION ALL SELECT c, prev_loc, 'TRANSFER_OUT', qty, ts, source_file FROM ev WHERE prev_loc IS NOT NULL
-), dedup AS (
-  SELECT DISTINCT * FROM legs
-), days AS (
+  SELECT c, location, 'IN' AS tx_type, qty, ts, source_file, row_no FROM ev
+  UNION ALL SELECT c, prev_loc, 'TRANSFER_OUT', qty, ts, source_file, row_no FROM ev WHERE prev_loc IS NOT NULL
+)
+SELECT c AS "case", location, tx_type, qty, ts, source_file, min(row_no) AS row_no FROM legs GROUP BY ALL
+"""
+
+DAILY_STOCK_SQL = """
+WITH legs AS (""" + STOCK_LEGS_SQL + """), days AS (
   SELECT location, CAST(ts AS DATE) AS day,
          CAST(sum(CASE WHEN tx_type = 'IN' THEN qty ELSE 0 END) AS BIGINT) AS in_qty,
          CAST(sum(CASE WHEN tx_type <> 'IN' THEN qty ELSE 0 END) AS BIGINT) AS out_qty
-  FROM dedup GROUP BY 1, 2
+  FROM legs GROUP BY 1, 2
 )
 SELECT location, day,
        CAST(coalesce(sum(in_qty - out_qty) OVER (PARTITION BY location ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS opening,
@@ -157,6 +160,75 @@ SELECT location, day,
 FROM days
 """
 
+_DAILY = "WITH daily AS (" + DAILY_STOCK_SQL + ")"
+
+FILLED_QUANTITY_SQL = """
+WITH base AS (SELECT *, upper(trim(case_no)) AS c, CASE WHEN pkg <> 0 THEN pkg END AS q FROM case_sheet)
+SELECT source_file, row_no, CAST(CASE WHEN c IS NULL THEN coalesce(q, 1) ELSE coalesce(q,
+    last_value(q IGNORE NULLS) OVER (PARTITION BY source_file, c ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+    first_value(q IGNORE NULLS) OVER (PARTITION BY source_file, c ORDER BY row_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+    1) END AS BIGINT) AS qty
+FROM base
+"""
+
+LEDGER_SUMMARY_SQL = "WITH legs AS (" + STOCK_LEGS_SQL + """)
+SELECT CAST(count(*) AS BIGINT) AS legs, CAST(sum(CASE WHEN tx_type = 'IN' THEN qty END) AS BIGINT) AS total_in,
+       CAST(sum(CASE WHEN tx_type IN ('TRANSFER_OUT', 'FINAL_OUT') THEN qty END) AS BIGINT) AS total_out,
+       min(ts) AS first_ts, max(ts) AS last_ts, CAST(count(DISTINCT "case") AS BIGINT) AS cases FROM legs
+"""
+
+LEGS_PER_LOCATION_SQL = "WITH legs AS (" + STOCK_LEGS_SQL + """)
+SELECT location, CAST(count(*) AS BIGINT) AS legs, CAST(sum(qty) AS BIGINT) AS qty FROM legs GROUP BY 1
+"""
+
+LEDGER_DISTRIBUTION_SQL = "WITH legs AS (" + STOCK_LEGS_SQL + """), n AS (SELECT count(*) AS n FROM legs),
+t AS (SELECT 'type' AS kind, tx_type AS name, count(*) AS legs FROM legs GROUP BY 2),
+l AS (SELECT 'location' AS kind, location AS name, count(*) AS legs FROM legs GROUP BY 2 ORDER BY legs DESC, name LIMIT 5)
+SELECT kind, name, CAST(legs AS BIGINT) AS legs, legs * 100.0 / (SELECT n FROM n) AS pct FROM (SELECT * FROM t UNION ALL SELECT * FROM l)
+"""
+
+LATEST_STOCK_SQL = _DAILY + """, last AS (SELECT location, max(day) AS day, arg_max(closing, day) AS closing FROM daily GROUP BY 1)
+SELECT location, day, closing FROM last
+UNION ALL SELECT 'TOTAL', NULL, CAST(sum(closing) AS BIGINT) FROM last
+"""
+
+LATEST_SNAPSHOTS_SQL = _DAILY + """
+SELECT location, max(day) AS day, arg_max(closing, day) AS closing FROM daily GROUP BY 1
+"""
+
+DANGEROUS_CARGO_STOCK_SQL = _DAILY + """
+SELECT location, day, closing FROM daily
+WHERE location IN (SELECT location FROM location_taxonomy WHERE loc_group = 'DangerousCargoWarehouse')
+"""
+
+STOCK_AS_OF_SQL = _DAILY + """, c AS (SELECT DISTINCT as_of AS cutoff FROM expected_stock)
+SELECT c.cutoff, d.location, arg_max(d.closing, d.day) AS closing, max(d.day) AS day
+FROM c JOIN daily d ON d.day <= c.cutoff GROUP BY 1, 2
+"""
+
+STOCK_RECONCILE_SQL = _DAILY + """, e AS (SELECT * FROM expected_stock WHERE as_of = (SELECT max(as_of) FROM expected_stock)),
+a AS (SELECT location, arg_max(closing, day) AS actual FROM daily WHERE day <= (SELECT max(as_of) FROM expected_stock) GROUP BY 1)
+SELECT e.location, e.expected, CAST(coalesce(a.actual, 0) AS BIGINT) AS actual,
+       CAST(coalesce(a.actual, 0) - e.expected AS BIGINT) AS difference, abs(coalesce(a.actual, 0) - e.expected) <= 2 AS matched
+FROM e LEFT JOIN a USING (location)
+"""
+
+STOCK_GATE_SQL = _DAILY + """, e AS (SELECT *, lower(trim(location)) AS k FROM expected_stock),
+per_loc AS (
+  SELECT c.as_of, lower(trim(x.location)) AS k, arg_max(x.closing, x.day) AS closing
+  FROM (SELECT DISTINCT as_of FROM expected_stock) c JOIN daily x ON x.day <= c.as_of GROUP BY c.as_of, x.location
+), a AS (SELECT as_of, k, sum(closing) AS actual FROM per_loc GROUP BY 1, 2),
+m AS (SELECT e.as_of, abs(coalesce(a.actual, 0) - e.expected) <= coalesce(e.tolerance, 2) AS ok FROM e LEFT JOIN a ON a.as_of = e.as_of AND a.k = e.k)
+SELECT as_of, CAST(count(*) AS BIGINT) AS locations, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS matched,
+  count(*) FILTER (WHERE ok) * 100.0 / count(*) AS pass_rate, count(*) FILTER (WHERE ok) * 100.0 / count(*) >= 95 AS passed
+FROM m GROUP BY 1
+"""
+
+EXPECTED_STOCK_LOOKUP_SQL = """
+SELECT location, expected, CAST(coalesce(tolerance, 2) AS BIGINT) AS tolerance FROM expected_stock
+WHERE as_of = (SELECT max(as_of) FROM expected_stock)
+"""
+
 
 def workbook_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily stock rebuilt from raw workbook cells (layout detection, date parsing, sheet choice)."""

@@ -136,3 +136,39 @@ WITH ev AS (""" + CASE_EVENTS_SQL + """), e AS (
 )
 SELECT "case", CAST(count(*) AS BIGINT) AS entries, CAST(sum(err) AS BIGINT) AS errors, sum(err) = 0 AS valid FROM e GROUP BY 1
 """
+
+TRANSACTION_LEDGER_SQL = """
+WITH ev AS (""" + CASE_EVENTS_SQL + """), p AS (
+  SELECT *, lag(location) OVER (PARTITION BY source_file, row_no ORDER BY seq) AS prev FROM ev
+)
+SELECT source_file, row_no, seq, 'IN' AS tx_type, "case", location, 'SOURCE' AS from_loc, location AS to_loc, qty, ts
+FROM p WHERE location <> 'UNKNOWN'
+UNION ALL
+SELECT source_file, row_no, seq,
+  CASE WHEN upper(prev) LIKE '%AGI%' OR upper(prev) LIKE '%DAS%' OR upper(prev) LIKE '%MIR%' OR upper(prev) LIKE '%SHU%'
+       THEN 'FINAL_OUT' ELSE 'TRANSFER_OUT' END, "case", prev, prev, 'DESTINATION', qty, ts
+FROM p WHERE prev IS NOT NULL AND prev <> 'UNKNOWN'
+"""
+
+CASE_SUMMARY_SQL = """
+WITH tl AS (""" + CASE_TIMELINE_SQL + """)
+SELECT "case", CAST(count(*) AS BIGINT) AS entries, CAST(count(movement_from) AS BIGINT) AS movements,
+  CAST(count(DISTINCT location) AS BIGINT) AS locations, arg_min(location, entry) AS first_location, min(ts) AS first_ts,
+  arg_max(location, entry) AS last_location, arg_max(ts, entry) AS last_ts,
+  CAST(floor((epoch_us(arg_max(ts, entry)) - epoch_us(min(ts))) / 86400000000.0) AS BIGINT) AS days,
+  list(location ORDER BY entry) AS path
+FROM tl GROUP BY 1
+"""
+
+MOVEMENT_ANOMALIES_SQL = """
+WITH tl AS (""" + CASE_TIMELINE_SQL + """), n AS (
+  SELECT *, lag(location, 1) OVER w AS p1, lag(location, 2) OVER w AS p2, lag(location, 3) OVER w AS p3,
+    lead(location) OVER w AS nl, lead(ts) OVER w AS nt
+  FROM tl WINDOW w AS (PARTITION BY "case" ORDER BY entry)
+)
+SELECT "case", entry, 'INSTANT_MOVEMENT' AS anomaly, location, ts FROM n WHERE movement_from IS NOT NULL AND hours < 0.1
+UNION ALL SELECT "case", entry, 'LONG_STAY', location, ts FROM n
+  WHERE nl IS NOT NULL AND nl <> location AND (epoch_us(nt) - epoch_us(ts)) / 3600000000.0 > 720
+UNION ALL SELECT "case", entry, 'LOCATION_REVISIT', location, ts FROM n
+  WHERE entry >= 3 AND (p1 = location OR p2 = location OR p3 = location)
+"""

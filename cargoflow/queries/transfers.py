@@ -107,3 +107,18 @@ r(origin, reachable, hops) AS (
 )
 SELECT origin, reachable, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY 1, 2
 """
+
+TRANSFER_REPAIR_SQL = f"""
+WITH d AS ({_DISTINCT}), g AS (
+  SELECT case_no, loc_from, loc_to,
+    sum(CASE WHEN type = 'TRANSFER_OUT' THEN coalesce(qty, 0) ELSE 0 END) AS o,
+    sum(CASE WHEN type = 'TRANSFER_IN' THEN coalesce(qty, 0) ELSE 0 END) AS i, max(ts) AS ts
+  FROM d GROUP BY 1, 2, 3
+)
+SELECT case_no, loc_from, loc_to, CASE WHEN i < o THEN 'TRANSFER_IN' ELSE 'TRANSFER_OUT' END AS tx_type,
+  CAST(abs(i - o) AS BIGINT) AS qty, ts, true AS repaired FROM g WHERE i <> o
+"""
+
+TRANSFER_CHAIN_SQL = f"""
+SELECT case_no, loc_from, loc_to, ts FROM ({_DISTINCT}) WHERE type = 'TRANSFER_OUT'
+"""
