@@ -192,7 +192,8 @@ def location_triples(locations: DataFrame, taxonomy: DataFrame) -> DataFrame:
     kinds = taxonomy.select("location", "loc_group").union(
         taxonomy.select("location", F.when(F.col("loc_kind") == "SITE", "Site").otherwise("Warehouse").alias("loc_group"))
     )
-    locs = locations.select("location").distinct().join(kinds, "location", "left")
+    names = locations.select("location").distinct()
+    locs = names.join(kinds, "location", "left")
     typed = locs.join(F.broadcast(anc), "loc_group", "left").select(
         "location", F.coalesce("cls", F.lit("Location")).alias("cls")
     ).distinct()
@@ -200,7 +201,7 @@ def location_triples(locations: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return typed.select(
         s.alias("subject"), F.lit(RDF_TYPE).alias("predicate"), iri(F.col("cls")).alias("object"),
         F.lit("iri").alias("object_kind"), F.lit(None).cast("string").alias("datatype"),
-    ).unionByName(locs.select(
+    ).unionByName(names.select(
         s.alias("subject"), F.lit("http://www.w3.org/2000/01/rdf-schema#label").alias("predicate"),
         F.col("location").alias("object"), F.lit("literal").alias("object_kind"), F.lit(None).cast("string").alias("datatype"),
     ))

@@ -17,11 +17,18 @@ from cargoflow.sources.invoices import invoice_load
 BUNDLES = ("amount", "finance", "flow", "ontology", "cargo", "quantity")
 
 
-def bundle_reports(name: str, case_sheet: DataFrame, invoice_lines: DataFrame, taxonomy: DataFrame, stock_counts: DataFrame, as_of) -> dict[str, Callable[[], DataFrame]]:
-    """The reports of one bundle, as lazily built DataFrames over a shared (persisted) input."""
+def bundle_reports(*args, **kwargs) -> tuple[dict[str, Callable[[], DataFrame]], list[DataFrame]]:
+    """The reports of one bundle as lazily built DataFrames, and the shared inputs persisted for them."""
+    shared, reports = _bundle(*args, **kwargs)
+    return reports, [shared] if shared is not None else []
+
+
+def _bundle(
+    name: str, case_sheet: DataFrame, invoice_lines: DataFrame, taxonomy: DataFrame, stock_counts: DataFrame, as_of
+) -> tuple[DataFrame | None, dict[str, Callable[[], DataFrame]]]:
     if name == "amount":
         ship = R.shipments(case_sheet).persist(StorageLevel.MEMORY_AND_DISK)
-        return {
+        return ship, {
             "monthly_dashboard": lambda: R.monthly_dashboard(ship),
             "site_amount_monthly": lambda: R.site_amount_monthly(ship),
             "site_volume_monthly": lambda: R.site_volume_monthly(ship),
@@ -33,7 +40,7 @@ def bundle_reports(name: str, case_sheet: DataFrame, invoice_lines: DataFrame, t
         }
     if name == "finance":
         typed = invoice_load(invoice_lines).persist(StorageLevel.MEMORY_AND_DISK)
-        return {
+        return typed, {
             "financial_pivot": lambda: I.financial_pivot(typed),
             "monthly_kpis": lambda: I.monthly_kpis(typed),
         }
@@ -47,16 +54,16 @@ def bundle_reports(name: str, case_sheet: DataFrame, invoice_lines: DataFrame, t
         }
         if name == "ontology":
             reports["location_audit"] = lambda: location_audit(stock_counts, taxonomy)
-        return reports
+        return ev, reports
     if name == "cargo":
-        return {
+        return None, {
             "site_cargo_summary": lambda: R.site_cargo_summary(case_sheet),
             "location_occupancy": lambda: R.location_occupancy(case_sheet),
             "dataset_totals": lambda: R.dataset_totals(case_sheet),
         }
     if name == "quantity":
         legs = transaction_ledger(case_sheet).persist(StorageLevel.MEMORY_AND_DISK)
-        return {
+        return legs, {
             "qty_monthly_by_type": lambda: Q.qty_monthly_by_type(legs),
             "qty_by_dimension": lambda: Q.qty_by_dimension(legs),
             "qty_inbound_weekday": lambda: Q.qty_inbound_weekday(legs),
@@ -68,11 +75,18 @@ def bundle_reports(name: str, case_sheet: DataFrame, invoice_lines: DataFrame, t
 
 
 def run_bundles(spark: SparkSession, names, out_dir: str, **inputs) -> DataFrame:
-    """Write every report of the named bundles as Parquet and return a manifest (bundle, report, rows, path)."""
+    """Write every report of the named bundles as Parquet and return a manifest (bundle, report, rows, path).
+
+    Each bundle's shared input is persisted while its reports are written and
+    released afterwards; a lost cached block is recomputed from its lineage.
+    """
     manifest = []
     for name in names:
-        for report, build in bundle_reports(name, **inputs).items():
+        reports, cached = bundle_reports(name, **inputs)
+        for report, build in reports.items():
             path = f"{out_dir}/{name}/{report}"
             build().write.mode("overwrite").parquet(path)
             manifest.append((name, report, spark.read.parquet(path).count(), path))
+        for df in cached:
+            df.unpersist()
     return spark.createDataFrame(manifest, "bundle string, report string, rows long, path string")

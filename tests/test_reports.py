@@ -68,3 +68,26 @@ def test_warehouse_inflow_idle_month_shows_zero_stock(spark, data_root):
     )
     got = {r.month.month: (r.inbound, r.stock) for r in R.warehouse_inflow_monthly(ev, tax).collect()}
     assert got == {1: (2.0, 2.0), 2: (0.0, 0.0), 3: (1.0, 3.0)}
+
+
+def test_invoice_match_small(spark, data_root):
+    from cargoflow.operators.invoices import invoice_match
+    from cargoflow.sources.invoices import invoice_load
+
+    from .helpers import like_table
+
+    base = os.path.join(data_root, "sf0.001")
+    # Made-up invoices and case rows sharing two of three shipment keys.
+    lines = like_table(spark, base, "invoice_lines", [
+        dict(source_file="i", row_no=0, shipment_no=" s1 ", operation_month="2024-01-05", pkgs="10"),
+        dict(source_file="i", row_no=1, shipment_no="S1", operation_month="2024-01-20", pkgs="1,000"),
+        dict(source_file="i", row_no=2, shipment_no="S2", operation_month="2024-01-07", pkgs="n/a"),
+        dict(source_file="i", row_no=3, shipment_no="S3", operation_month="2024-02-01", pkgs="4"),
+    ])
+    cs = like_table(spark, base, "case_sheet", [
+        dict(source_file="c", row_no=0, shipment_invoice_no="S1", pkg=3),
+        dict(source_file="c", row_no=1, shipment_invoice_no="s1", pkg=None),
+        dict(source_file="c", row_no=2, shipment_invoice_no="S3", pkg=5),
+    ])
+    got = {r.month.month: (r.invoices, r.matched, r.match_rate, r.qty_diff) for r in invoice_match(invoice_load(lines), cs).collect()}
+    assert got == {1: (2, 1, 0.5, 1007.0), 2: (1, 1, 1.0, -1.0)}
