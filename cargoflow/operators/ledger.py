@@ -246,14 +246,22 @@ def latest_stock(daily: DataFrame, with_total: bool = True) -> DataFrame:
 def stock_at(daily: DataFrame, cutoffs: DataFrame, cutoff_col: str = "cutoff") -> DataFrame:
     """For each cut-off date and location: closing of the last day on or before it.
 
-    Cut-offs are few (one per expectation date), so the inequality join pairs
-    (location, day) rows with them; the result is reduced with ``max_by``.
+    An as-of lookup by equality, never by pairing days with cut-offs: each
+    daily row holds from its day until the day before the location's next
+    active day (the last one until the latest cut-off).  These spans are
+    exploded to calendar days, so the lookup table grows with locations ×
+    calendar days, not with the data, and one equi-join on the date picks
+    the row that holds at each cut-off.
     """
-    c = cutoffs.select(F.col(cutoff_col).alias("cutoff")).distinct()
-    j = daily.select("location", "day", "closing").join(c, F.col("day") <= F.col("cutoff"))
-    return j.groupBy("cutoff", "location").agg(
-        F.max_by("closing", "day").alias("closing"), F.max("day").alias("day")
+    c = cutoffs.select(F.col(cutoff_col).alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct()
+    hi = c.agg(F.max("cutoff").alias("_hi"))
+    nxt = F.lead("day").over(Window.partitionBy("location").orderBy("day"))
+    spans = daily.select("location", "day", "closing", nxt.alias("_next")).crossJoin(F.broadcast(hi))
+    end = F.least(F.coalesce(F.date_sub("_next", 1), F.col("_hi")), F.col("_hi"))
+    held = spans.where(F.col("day") <= F.col("_hi")).select(
+        "location", "day", "closing", F.explode(F.sequence("day", end)).alias("cutoff")
     )
+    return held.join(c, "cutoff").select("cutoff", "location", "closing", "day")
 
 
 def transfer_pairing_check(legs: DataFrame) -> DataFrame:

@@ -79,15 +79,16 @@ def stock_gate(daily: DataFrame, expected: DataFrame, threshold: float = 95.0, d
     """One pass/fail verdict per expectation date.
 
     Actual stock on a date is the closing of the location's last day on or
-    before it (0 if none); names compare trimmed and lower-cased; a location
-    matches within its tolerance (null means the default).
+    before it (0 if none); names compare trimmed and lower-cased, and locations
+    sharing a compared name add up; a location matches within its tolerance
+    (null means the default).
     """
     exp = expected.withColumn("_k", F.lower(F.trim("location")))
     dates = exp.select(F.col("as_of").alias("cutoff")).distinct()
     actual = (
-        stock_at(daily.withColumn("location", F.lower(F.trim("location"))), dates)
-        .groupBy("cutoff", "location").agg(F.sum("closing").alias("actual"))
-        .select(F.col("cutoff").alias("as_of"), F.col("location").alias("_k"), "actual")
+        stock_at(daily, dates)
+        .groupBy("cutoff", F.lower(F.trim("location")).alias("_k")).agg(F.sum("closing").alias("actual"))
+        .select(F.col("cutoff").alias("as_of"), "_k", "actual")
     )
     j = exp.join(actual, ["as_of", "_k"], "left")
     ok = F.abs(F.coalesce("actual", F.lit(0)) - F.col("expected")) <= F.coalesce("tolerance", F.lit(default_tolerance))

@@ -88,6 +88,45 @@ def test_stock_at_cutoffs(spark, sheet):
     assert got == [(4, "DSV Indoor", 5)]
 
 
+def test_stock_at_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up daily rows: sparse active days with long idle gaps, several locations.
+    daily = []
+    for loc in ["W1", "W2", "Site X"]:
+        days = sorted(rnd.sample(range(0, 120), 9))
+        daily += [(loc, dt.date(2024, 1, 1) + dt.timedelta(days=x), rnd.randint(-5, 50)) for x in days]
+    cuts = sorted({dt.date(2023, 12, 20) + dt.timedelta(days=rnd.randint(0, 160)) for _ in range(15)})
+    want = set()
+    for c in cuts:
+        for loc in {r[0] for r in daily}:
+            before = [r for r in daily if r[0] == loc and r[1] <= c]
+            if before:
+                last = max(before, key=lambda r: r[1])
+                want.add((c, loc, last[2], last[1]))
+    ddf = spark.createDataFrame(daily, "location string, day date, closing long")
+    cdf = spark.createDataFrame([(c,) for c in cuts + cuts[:3]], "cutoff date")
+    got = {tuple(r) for r in L.stock_at(ddf, cdf).collect()}
+    assert got == want
+
+
+def test_stock_gate_adds_locations_sharing_a_name(spark):
+    from cargoflow.operators.reconcile import stock_gate
+
+    # Made-up rows: two spellings of one warehouse, each with its own history.
+    daily = spark.createDataFrame(
+        [("DSV Indoor", dt.date(2024, 1, 1), 4), (" dsv indoor", dt.date(2024, 1, 3), 6), ("DSV Indoor", dt.date(2024, 1, 5), 1)],
+        "location string, day date, closing long",
+    )
+    exp = spark.createDataFrame(
+        [(dt.date(2024, 1, 4), "dsv indoor", 10, 0), (dt.date(2024, 1, 6), "DSV INDOOR", 7, 0)],
+        "as_of date, location string, expected long, tolerance long",
+    )
+    got = {r.as_of.day: (r.matched, r.passed) for r in stock_gate(daily, exp).collect()}
+    assert got == {4: (1, True), 6: (1, True)}
+
+
 def test_closing_equals_opening_plus_moves(spark, data_root):
     daily = L.daily_stock(L.stock_ledger(spark.read.parquet(os.path.join(data_root, "sf0.001", "case_sheet.parquet"))))
     assert daily.where("closing <> opening + in_qty - out_qty").count() == 0
