@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType, StringType, TimestampNTZType, Timesta
 
 from cargoflow.functions.locations import normalize_site
 from cargoflow.functions.text import looks_like_date, parse_number, parse_timestamp
+from cargoflow.operators.quantiles import exact_quantiles
 
 MEASURES = ("price", "cbm", "nw_kg", "gw_kg")
 FILL_NUMBERS = ("pkg", "price", "cbm", "nw_kg", "gw_kg")
@@ -38,15 +39,24 @@ def fill_missing(df: DataFrame, as_of: dt.datetime, numbers=FILL_NUMBERS, texts=
 def iqr_fences(df: DataFrame, columns=MEASURES, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One row of clipping fences per column: Q1 − 1.5·IQR and Q3 + 1.5·IQR of absolute values, if std > 0.
 
-    Exact quartiles (linear interpolation at (n − 1)·p) buffer the distinct
-    values of each column; ``exact=False`` uses ``percentile_approx``.
+    Exact quartiles (linear interpolation at (n − 1)·p) come from
+    ``exact_quantiles`` over all columns stacked into one long table, so no
+    column's values are ever gathered in one task; ``exact=False`` uses
+    ``percentile_approx``.
     """
-    aggs = []
-    for c in columns:
-        a = F.abs(F.col(c))
-        q = F.percentile(a, [0.25, 0.75]) if exact else F.percentile_approx(a, [0.25, 0.75], accuracy)
-        aggs += [q.alias(f"_{c}_q"), F.stddev_samp(a).alias(f"_{c}_sd")]
-    g = df.agg(*aggs)
+    sds = df.agg(*[F.stddev_samp(F.abs(F.col(c))).alias(f"_{c}_sd") for c in columns])
+    if exact:
+        long = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("_col"), F.abs(F.col(c)).cast("double").alias("_a")) for c in columns
+        ])))
+        q = exact_quantiles(long, "_a", [0.25, 0.75], ["_col"])
+        qs = q.agg(*[
+            F.array(F.max(F.when(F.col("_col") == c, F.col("q0"))), F.max(F.when(F.col("_col") == c, F.col("q1")))).alias(f"_{c}_q")
+            for c in columns
+        ])
+    else:
+        qs = df.agg(*[F.percentile_approx(F.abs(F.col(c)), [0.25, 0.75], accuracy).alias(f"_{c}_q") for c in columns])
+    g = sds.crossJoin(qs)
     sel = []
     for c in columns:
         q1, q3 = F.col(f"_{c}_q")[0], F.col(f"_{c}_q")[1]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cargoflow.functions import rules
 from cargoflow.operators.months import dense, month_of, month_spine, values_frame
+from cargoflow.operators.quantiles import exact_quantiles
 
 # Sums that are reported rounded are taken as exact decimals, so the rounding
 # does not depend on the order in which partial sums were added.
@@ -121,10 +122,11 @@ def inbound_weekday(ship: DataFrame) -> DataFrame:
 def outbound_by_type(ship: DataFrame) -> DataFrame:
     """Amount per month for shipments typed TRANSFER (volume above the median) or FINAL.
 
-    The exact median is one global aggregate whose buffer holds the distinct
-    volumes with counts; it reaches the rows as a single broadcast value.
+    The exact median comes from ``exact_quantiles`` (no task gathers all
+    volumes); it reaches the rows as a single broadcast value, null when no
+    volume is known.
     """
-    med = ship.agg(F.median("volume").alias("_median"))
+    med = exact_quantiles(ship, "volume", [0.5]).agg(F.max("q0").alias("_median"))
     typed = ship.crossJoin(F.broadcast(med)).withColumn(
         "type", F.when(F.col("volume") > F.col("_median"), "TRANSFER").otherwise("FINAL")
     )

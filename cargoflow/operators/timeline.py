@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargoflow.operators.quantiles import exact_quantiles
 from cargoflow.operators.sequences import day_bucket, with_neighbors
+from cargoflow.session import ensure_checkpoint_dir
 
 ORDER = ["ts", "source_file", "row_no", "seq"]
 FILE_ORDER = ["source_file", "row_no", "seq"]
@@ -161,12 +163,13 @@ def stay_durations(tl: DataFrame, bucket_days: int = 1) -> DataFrame:
     nb = with_neighbors(starts, ["case"], day_bucket("ts", bucket_days), ["entry"], leads={"ts": 1})
     ended = nb.where(F.col("ts_lead1").isNotNull())
     days = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ts_lead1")) / DAY_US
-    s = ended.select("location", days.cast("double").alias("days"))
-    return s.groupBy("location").agg(
-        F.count("*").alias("stays"), F.avg("days").alias("mean_days"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").alias("median_days"),
-        F.max("days").alias("max_days"),
-    )
+    # The stays feed three aggregations; one checkpoint keeps the timeline from being rebuilt for each.
+    ensure_checkpoint_dir(tl.sparkSession)
+    s = ended.select("location", days.cast("double").alias("days")).checkpoint()
+    g = s.groupBy("location").agg(F.count("*").alias("stays"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days"))
+    med = exact_quantiles(s, "days", [0.5], ["location"], method="lower").select(F.col("location").alias("_loc"), F.col("q0").alias("median_days"))
+    j = g.join(med, g["location"].eqNullSafe(med["_loc"]), "left")
+    return j.select("location", "stays", "mean_days", "median_days", "max_days")
 
 
 def movement_report(tl: DataFrame, anomalies: DataFrame, top: int = 10) -> DataFrame:
