@@ -4,8 +4,12 @@ The file source records every file it has read in the stream checkpoint, so a
 restart continues where it stopped and a file is never read twice.  Each
 micro-batch is written to its own ``batch_id`` folder with overwrite, so a
 batch replayed after a failure replaces its own output instead of adding a
-second copy.  Rows of a ``source_file`` already present in the table are
-skipped, so the same file landed again under another path is not loaded twice.
+second copy.  Rows of a ``source_file`` already in the table are skipped, so
+the same file landed again under another path is not loaded twice; the check
+reads a small manifest of ingested file names (one row per file and batch, in
+the table's hidden ``_ingested_files`` folder), never the table itself, and
+ignores the manifest entry of the batch being written, so a replayed batch
+still loads its own files.
 """
 
 from __future__ import annotations
@@ -25,11 +29,17 @@ INVOICE_COLUMNS = (
 )
 
 
-def _existing_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table_dir).select("source_file").distinct()
-    except Exception:
+MANIFEST = "_ingested_files"
+
+
+def _files_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """Source files ingested by other batches, from the manifest (None before the first batch)."""
+    path = f"{table_dir}/{MANIFEST}"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
         return None
+    return spark.read.parquet(path).where(F.col("batch_id") != batch_id).select("source_file")
 
 
 def run_ingest(
@@ -48,11 +58,17 @@ def run_ingest(
     stream = reader.parquet(landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch)
-        seen = _existing_files(batch.sparkSession, table_dir)
+        spark = batch.sparkSession
+        fresh = batch
+        seen = _files_before(spark, table_dir, batch_id)
         if seen is not None:
-            out = out.join(seen, "source_file", "left_anti")
-        out.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+            fresh = batch.join(seen.distinct(), "source_file", "left_anti")
+        out_dir = f"{table_dir}/batch_id={batch_id}"
+        transform(fresh).write.mode("overwrite").parquet(out_dir)
+        # The manifest follows the data (one column read back): a batch that fails in between is replayed and
+        # rewrites both.  A file that gave no rows has no entry; landing it again gives no rows either.
+        written = spark.read.parquet(out_dir).select("source_file").distinct()
+        written.write.mode("overwrite").parquet(f"{table_dir}/{MANIFEST}/batch_id={batch_id}")
 
     q = (
         stream.writeStream.foreachBatch(write_batch)

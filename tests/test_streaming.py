@@ -47,6 +47,17 @@ def test_invoice_ingest_equals_batch(spark, data_root):
     assert rows_of(got.select(*INVOICE_COLUMNS)) == rows_of(want)
 
 
+def test_replayed_batch_keeps_its_files(spark, data_root):
+    # A lost checkpoint replays batch 0 over files that batch 0 already wrote: they must load again, once.
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(lines, f"{base}/landing/w1")
+    ingest_invoices(spark, f"{base}/landing/*", lines.schema, f"{base}/table", f"{base}/ckpt_a")
+    got = ingest_invoices(spark, f"{base}/landing/*", lines.schema, f"{base}/table", f"{base}/ckpt_b")
+    want = invoice_load(lines).select(*INVOICE_COLUMNS)
+    assert rows_of(got.select(*INVOICE_COLUMNS)) == rows_of(want)
+
+
 def stream_waves(spark, log, job):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, out, ckpt = f"{base}/landing", f"{base}/result", f"{base}/ckpt"
