@@ -16,7 +16,10 @@ def counts_to_expected(counts: DataFrame) -> DataFrame:
 
 def create_expected_table(expected: DataFrame, path: str) -> None:
     """Store an expected-stock table partitioned by day, so a day can be replaced on its own."""
-    expected.select("location", "expected", "tolerance", "as_of").write.mode("overwrite").partitionBy("as_of").parquet(path)
+    # One file per day: a day holds one row per location, so its group is small.
+    expected.select("location", "expected", "tolerance", "as_of").repartition("as_of").write.mode("overwrite").partitionBy(
+        "as_of"
+    ).parquet(path)
 
 
 def upsert_expected(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
@@ -29,7 +32,9 @@ def upsert_expected(spark: SparkSession, counts: DataFrame, path: str) -> DataFr
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        new.select("location", "expected", "tolerance", "as_of").write.mode("overwrite").partitionBy("as_of").parquet(path)
+        new.select("location", "expected", "tolerance", "as_of").repartition("as_of").write.mode("overwrite").partitionBy(
+            "as_of"
+        ).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return read_expected(spark, path)
