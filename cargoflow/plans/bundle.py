@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,19 +75,26 @@ def _bundle(
     raise ValueError(f"unknown bundle {name!r}")
 
 
-def run_bundles(spark: SparkSession, names, out_dir: str, **inputs) -> DataFrame:
+def run_bundles(spark: SparkSession, names, out_dir: str, parallel_jobs: int = 4, **inputs) -> DataFrame:
     """Write every report of the named bundles as Parquet and return a manifest (bundle, report, rows, path).
 
     Each bundle's shared input is persisted while its reports are written and
     released afterwards; a lost cached block is recomputed from its lineage.
+    A bundle's reports are independent, so up to ``parallel_jobs`` of them run
+    as concurrent Spark jobs; the manifest keeps the bundle's report order.
     """
+
+    def write(name: str, report: str, build: Callable[[], DataFrame]) -> tuple[str, str, int, str]:
+        path = f"{out_dir}/{name}/{report}"
+        build().write.mode("overwrite").parquet(path)
+        return name, report, spark.read.parquet(path).count(), path
+
     manifest = []
-    for name in names:
-        reports, cached = bundle_reports(name, **inputs)
-        for report, build in reports.items():
-            path = f"{out_dir}/{name}/{report}"
-            build().write.mode("overwrite").parquet(path)
-            manifest.append((name, report, spark.read.parquet(path).count(), path))
-        for df in cached:
-            df.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for name in names:
+            reports, cached = bundle_reports(name, **inputs)
+            futures = [pool.submit(write, name, report, build) for report, build in reports.items()]
+            manifest += [f.result() for f in futures]
+            for df in cached:
+                df.unpersist()
     return spark.createDataFrame(manifest, "bundle string, report string, rows long, path string")
