@@ -32,10 +32,11 @@ def _named(rows: DataFrame, buckets: int, salts: int) -> DataFrame:
     again to agree on a name.  So a block that fills a third of the table is
     spread over all salts and reaches the second step once for each.
     """
-    keyed = rows.withColumns(
-        {"bucket": F.pmod(F.xxhash64("block"), F.lit(buckets)), "salt": F.pmod(F.xxhash64("doc", "part"), F.lit(salts))}
-    )
-    order = Window.partitionBy("bucket", "salt").orderBy("block", "doc", "part")
+    place = F.struct(*(c for c in rows.columns if c != "block"))
+    dealt = lambda n, *by: F.coalesce(F.pmod(F.xxhash64(*by), F.lit(n)), F.lit(0))
+    keyed = rows.select("block", place.alias("place"), dealt(buckets, "block").alias("bucket"), dealt(salts, "doc", "part").alias("salt"))
+    # Both uses below need all columns of this order, none of them null, so that they share one shuffle of the blocks.
+    order = Window.partitionBy("bucket", "salt").orderBy("block", "place")
     numbered = keyed.withColumn("new", (~F.lag("block").over(order).eqNullSafe(F.col("block"))).cast("long")).withColumn(
         "local", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
@@ -44,7 +45,7 @@ def _named(rows: DataFrame, buckets: int, salts: int) -> DataFrame:
         .withColumn("rank", F.dense_rank().over(Window.partitionBy("bucket").orderBy("block")))
         .select("bucket", "salt", "local", F.expr(f"shiftleft(bucket, {NAME_BITS}) + rank").alias("name"))
     )
-    return numbered.drop("block", "new").join(names, ["bucket", "salt", "local"]).drop("bucket", "salt", "local")
+    return numbered.select("bucket", "salt", "local", "place").join(names, ["bucket", "salt", "local"]).select("place.*", "name")
 
 
 def identities(texts: DataFrame, block_bytes: int = 4096, buckets: int = 1024, salts: int = 32) -> DataFrame:
