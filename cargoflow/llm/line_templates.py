@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargoflow.llm.storage import document_key, free_name, stored
+from cargoflow.llm.columns import document_key, let
+from cargoflow.llm.storage import free_name, stored
 
 # A token with a digit is a variable field from the start, as in logs.
 FIELD = "*"
@@ -14,7 +15,7 @@ DEPTH = 4
 
 def tokens_of(line: Column) -> Column:
     """Tokens of a line, separated by white space, those with a digit as ``*``."""
-    fields = F.regexp_replace(line, r"[^ \t-\r]*[0-9][^ \t-\r]*", FIELD)
+    fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ \t-\r0-9]*+[0-9][^ \t-\r]*+", FIELD)).otherwise(line)
     return F.array_remove(F.split(fields, r"[ \t-\r]+"), "")
 
 
@@ -35,14 +36,14 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     copies cost no more than one.  Leaves of too few documents leave early,
     before any line is cut into rows of tokens.
     """
-    lines = docs.select(document_key(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("part", "line"))
-    leaf = tree_leaf(F.col("tokens"), depth)
-    placed = (
-        lines.withColumn("tokens", tokens_of(F.col("line")))
-        .where(F.size("tokens") >= min_tokens)
-        .select("doc", "part", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), F.size("tokens").alias("n"))
-    )
-    places = stored(placed, "line_places")
+    def place(line: Column, part: Column) -> Column:
+        names = lambda t: F.struct(part.alias("part"), tree_leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line"), F.size(t).alias("n"), line.alias("text"))
+        return let(tokens_of(line), names)
+
+    lines = F.explode(F.transform(F.split(text_col, "\n"), place))
+    placed = docs.select(document_key(id_col, text_col).alias("doc"), lines.alias("l")).select("doc", "l.*").where(F.col("n") >= min_tokens)
+    written = stored(placed, "line_places")
+    places = written.drop("text")
     # Documents of each distinct line, then of each leaf; a leaf can't have more of them than its lines together.
     counts = places.select("leaf", "line", "n", "doc").distinct().groupBy("leaf", "line", "n").agg(F.count(F.lit(1)).alias("documents"))
     enough = counts.groupBy("leaf").agg(F.sum("documents").alias("all")).where(F.col("all") >= min_documents).select("leaf")
@@ -51,12 +52,11 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     # Only leaves that have several lines need their tokens; a lone line is its own template.
     several = stored(known.groupBy("leaf").count().where("count > 1").select("leaf"), "wide_leaves")
     texts = (
-        lines.withColumn("tokens", tokens_of(F.col("line")))
-        .where(F.size("tokens") >= min_tokens)
-        .select(leaf.alias("leaf"), "tokens")
+        written.select("leaf", "line", "text")
         .join(several, "leaf", "left_semi")
+        .select("leaf", "line", tokens_of(F.col("text")).alias("tokens"))
         .distinct()
-        .select("leaf", F.xxhash64("tokens").alias("line"), F.posexplode("tokens").alias("at", "token"))
+        .select("leaf", "line", F.posexplode("tokens").alias("at", "token"))
         .select("leaf", "line", "at", F.xxhash64("token").alias("token"))
     )
     fields = stored(texts.join(known.select("leaf", "line", "documents"), ["leaf", "line"]), "leaf_tokens")

@@ -9,7 +9,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoflow.llm.storage import document_key, free_name, stored
+from cargoflow.llm.columns import document_key, let
+from cargoflow.llm.storage import free_name, stored
 
 # A run of 16 or more letters, digits and signs of keys, with a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -34,7 +35,7 @@ def candidates(text: Column) -> Column:
     near = lambda p: F.transform(p["values"], lambda v, i: F.struct(
         v.alias("value"), F.right(F.get(p["between"], i), F.lit(NEIGHBOURHOOD)).alias("before"), F.left(F.get(p["between"], i + 1), F.lit(NEIGHBOURHOOD)).alias("after")
     ))
-    return F.transform(F.array(parts), lambda p: near(p))[0]
+    return let(parts, near)
 
 
 def with_features(findings: DataFrame) -> DataFrame:
