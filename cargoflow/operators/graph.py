@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 
 from cargoflow.functions.text import parse_number, parse_timestamp
 
-NS = "http://example.com/hvdc#"
+NS = "http://example.com/cargo#"
 RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 XSD = "http://www.w3.org/2001/XMLSchema#"
 
@@ -77,13 +77,13 @@ def iri(local: Column) -> Column:
 
 
 def safe_name(c: Column) -> Column:
-    """Text usable inside an IRI: runs of other characters become '_'."""
-    return F.regexp_replace(F.trim(c), r"[^A-Za-z0-9_.\-]+", "_")
+    """Text usable inside an IRI: white space becomes '_', other characters are percent-encoded, so names stay distinct."""
+    return F.url_encode(F.regexp_replace(F.trim(c), r"\s+", "_"))
 
 
 def decimal_lexical(c: Column) -> Column:
     """xsd:decimal lexical form (no exponent, no trailing zeros)."""
-    s = c.cast("decimal(38,6)").cast("string")
+    s = c.cast("decimal(38,15)").cast("string")
     return F.regexp_replace(F.regexp_replace(s, r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 
@@ -127,7 +127,7 @@ def rows_to_triples(df: DataFrame, subject: Column, class_name: str, field_map)
 def row_subject(prefix: str = "TransportEvent") -> Column:
     """Subject IRI of a source row: file name and 1-based row number (row numbers repeat across files)."""
     return iri(F.concat(
-        F.lit(prefix + "_"), safe_name(F.col("source_file")), F.lit("_"), F.lpad((F.col("row_no") + 1).cast("string"), 5, "0")
+        F.lit(prefix + "_"), safe_name(F.col("source_file")), F.lit("_"), F.format_string("%05d", F.col("row_no") + 1)
     ))
 
 

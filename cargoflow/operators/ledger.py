@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cargoflow.functions import rules
 from cargoflow.functions.locations import contains_site_code, status_location
+from cargoflow.functions.text import blank_to_null
 
 LEG_COLUMNS = ["case", "location", "tx_type", "qty", "ts", "source_file", "row_no"]
 
@@ -77,8 +78,8 @@ def event_arrays(
 ) -> DataFrame:
     """Per case-sheet row, its events as an ordered array ``ev`` of (seq, ts, location).
 
-    ``status_override``: a filled status location replaces the location of
-    every event of the row.  ``require_case``: rows with a blank case number
+    ``status_override``: a filled ``status_location`` replaces the location of
+    every event of the row; ``status_current`` alone moves nothing.  ``require_case``: rows with a blank case number
     give no events; otherwise a null case becomes ``CASE_<row_no>``.  Site
     columns give no events.  ``seq`` is the 1-based order by time, then
     column order.
@@ -90,7 +91,7 @@ def event_arrays(
         case_col = case
     else:
         case_col = F.coalesce(case, F.concat(F.lit("CASE_"), F.col("row_no").cast("string")))
-    override = status_location() if status_override else F.lit(None).cast("string")
+    override = F.when(blank_to_null("status_location").isNotNull() & F.lit(status_override), status_location())
     raw = F.array(
         *[
             F.struct(F.col(c).alias("ts"), F.lit(i).alias("col_no"), F.lit(loc).alias("location"))
@@ -265,17 +266,14 @@ def stock_at(daily: DataFrame, cutoffs: DataFrame, cutoff_col: str = "cutoff") -
 
 
 def transfer_pairing_check(legs: DataFrame) -> DataFrame:
-    """Moves whose leaving quantity differs from the arriving quantity at the same instant.
+    """Leaving legs without an arriving leg of the same file, case, time and quantity.
 
-    Each leaving leg is dated at the arrival it leads to, so per (file, row,
-    time) the TRANSFER_OUT quantity must equal an IN quantity.
+    Each leaving leg is dated at the arrival that it leads to, so every move
+    has both.  Returns ``source_file, case, ts, qty, out_legs``.
     """
-    g = legs.groupBy("source_file", "row_no", "case", "ts").agg(
-        F.sum(F.when(F.col("tx_type") == "IN", F.col("qty")).otherwise(0)).alias("in_qty"),
-        F.sum(F.when(F.col("tx_type") != "IN", F.col("qty")).otherwise(0)).alias("out_qty"),
-        F.count_if(F.col("tx_type") != "IN").alias("out_legs"),
-    )
-    return g.where((F.col("out_legs") > 0) & (F.col("in_qty") != F.col("out_qty")))
+    arriving = F.col("tx_type") == "IN"
+    moves = legs.groupBy("source_file", "case", "ts", "qty").agg(F.count_if(arriving).alias("in_legs"), F.count_if(~arriving).alias("out_legs"))
+    return moves.where((F.col("out_legs") > 0) & (F.col("in_legs") == 0)).drop("in_legs")
 
 
 def case_sheet_rejects(case_sheet: DataFrame, warehouse_columns=rules.WAREHOUSE_COLUMNS) -> DataFrame:

@@ -325,7 +325,7 @@ def coalesce_fields(cells: DataFrame, as_of, aliases=COALESCE_ALIASES) -> DataFr
     out = all_rows.join(best, [*SHEET, "row_no"], "left")
     from cargoflow.functions.text import parse_timestamp
 
-    fallback_id = F.concat(F.lit("ID_"), F.substring(F.md5(F.concat_ws("|", "source_file", F.col("sheet_no").cast("string"), F.col("row_no").cast("string"))), 1, 12))
+    fallback_id = F.concat(F.lit("ID_"), F.concat_ws("|", "source_file", F.col("sheet_no").cast("string"), F.col("row_no").cast("string")))
     return out.select(
         *SHEET, "row_no",
         F.coalesce(F.col("case"), fallback_id).alias("case"),

@@ -59,8 +59,8 @@ def dedup_tolerance(log: DataFrame, window_seconds: int = 300, qty_tolerance: fl
     """
     t = typed_legs(log)
     nb = with_neighbors(t, [*LEG_KEY, "type"], day_bucket("ts"), ["ts", "log_id"], lags={"ts": 1, "qty": 1})
-    gap = F.timestamp_diff("SECOND", F.col("ts_lag1"), F.col("ts"))
-    drop = (gap <= window_seconds) & (F.abs(F.col("qty") - F.col("qty_lag1")) <= qty_tolerance)
+    gap = F.timestamp_diff("MICROSECOND", F.col("ts_lag1"), F.col("ts"))
+    drop = (gap <= window_seconds * 1_000_000) & (F.abs(F.col("qty") - F.col("qty_lag1")) <= qty_tolerance)
     return nb.withColumn("_drop", F.coalesce(drop, F.lit(False))).where(~F.col("_drop")).select("log_id")
 
 

@@ -58,7 +58,7 @@ def stay_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 CASE_EVENTS_SQL = """
 WITH base AS (
   SELECT *, upper(trim(case_no)) AS c, CASE WHEN pkg <> 0 THEN pkg END AS q,
-    coalesce(nullif(trim(status_location), ''), nullif(trim(status_current), '')) AS cur FROM case_sheet
+    nullif(trim(status_location), '') AS cur FROM case_sheet
 ), filled AS (
   SELECT *, CAST(CASE WHEN c IS NULL THEN coalesce(q, 1) ELSE coalesce(q,
       last_value(q IGNORE NULLS) OVER (PARTITION BY source_file, c ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),

@@ -1,15 +1,16 @@
-"""Incremental ingest: process only new files into an append-only table.
+"""Incremental ingest: new files are added to a table that equals a batch load of all files.
 
 The file source records every file it has read in the stream checkpoint, so a
-restart continues where it stopped and a file is never read twice.  Each
-micro-batch is written to its own ``batch_id`` folder with overwrite, so a
-batch replayed after a failure replaces its own output instead of adding a
-second copy.  Rows of a ``source_file`` already in the table are skipped, so
-the same file landed again under another path is not loaded twice; the check
-reads a small manifest of ingested file names (one row per file and batch, in
-the table's hidden ``_ingested_files`` folder), never the table itself, and
-ignores the manifest entry of the batch being written, so a replayed batch
-still loads its own files.
+restart continues where it stopped.  Each micro-batch first stores its new rows
+in the table's hidden ``_rows`` folder.  A row is known by ``source_file`` and
+``row_no``: rows that another batch has stored are skipped, and of copies of a
+file that land together, the first path counts.  Then the batch builds the
+result anew for the source files that it touched, from all their rows, because
+quantities are filled and legs compared within a file.  Readers take each
+source file from the last batch that built it.
+
+Both folders hold one sub-folder per batch and are overwritten by it, so a
+batch replayed after a failure replaces its own output.
 """
 
 from __future__ import annotations
@@ -29,17 +30,15 @@ INVOICE_COLUMNS = (
 )
 
 
-MANIFEST = "_ingested_files"
+ROWS = "_rows"
+KEYS = ["source_file", "row_no"]
 
 
-def _files_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Source files ingested by other batches, from the manifest (None before the first batch)."""
-    path = f"{table_dir}/{MANIFEST}"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") != batch_id).select("source_file")
+def new_rows(batch: DataFrame, known: DataFrame, path_col: str) -> DataFrame:
+    """Rows of ``batch`` whose key is not in ``known``, each key from one landed file; without ``path_col``."""
+    first = batch.groupBy(*KEYS).agg(F.min(path_col).alias("_first"))
+    fresh = batch.join(first, KEYS).where(F.col(path_col) == F.col("_first")).drop("_first", path_col)
+    return fresh.join(known.select(*KEYS).distinct(), KEYS, "left_anti")
 
 
 def run_ingest(
@@ -55,20 +54,18 @@ def run_ingest(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
+    stream = reader.parquet(landing_dir).select("*", F.col("_metadata.file_path").alias("_path"))
+    rows_dir = f"{table_dir}/{ROWS}"
+    # An empty first part, so that the folder can be read before the first batch has written to it.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{rows_dir}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch
-        seen = _files_before(spark, table_dir, batch_id)
-        if seen is not None:
-            fresh = batch.join(seen.distinct(), "source_file", "left_anti")
-        out_dir = f"{table_dir}/batch_id={batch_id}"
-        transform(fresh).write.mode("overwrite").parquet(out_dir)
-        # The manifest follows the data (one column read back): a batch that fails in between is replayed and
-        # rewrites both.  A file that gave no rows has no entry; landing it again gives no rows either.
-        written = spark.read.parquet(out_dir).select("source_file").distinct()
-        written.write.mode("overwrite").parquet(f"{table_dir}/{MANIFEST}/batch_id={batch_id}")
+        stored = batch.sparkSession.read.schema(f"{schema.toDDL()}, batch_id long")
+        own = f"{rows_dir}/batch_id={batch_id}"
+        new_rows(batch, stored.parquet(rows_dir).where(F.col("batch_id") != batch_id), "_path").write.mode("overwrite").parquet(own)
+        touched = stored.parquet(own).select("source_file").distinct()
+        whole = stored.parquet(rows_dir).drop("batch_id").join(touched, "source_file", "left_semi")
+        transform(whole).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     q = (
         stream.writeStream.foreachBatch(write_batch)
@@ -89,7 +86,10 @@ def typed_invoice_rows(batch: DataFrame) -> DataFrame:
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop("batch_id")
+    """The table as it stands: every source file as its last batch built it."""
+    built = spark.read.parquet(table_dir)
+    last = built.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+    return built.join(last, ["source_file", "batch_id"]).drop("batch_id")
 
 
 def ingest_case_sheets(spark: SparkSession, landing_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str, **kw) -> DataFrame:
@@ -100,7 +100,3 @@ def ingest_case_sheets(spark: SparkSession, landing_dir: str, schema: StructType
 def ingest_invoices(spark: SparkSession, landing_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str, **kw) -> DataFrame:
     run_ingest(spark, landing_dir, schema, table_dir, checkpoint_dir, typed_invoice_rows, **kw)
     return read_ingested(spark, table_dir)
-
-
-def file_count(df: DataFrame) -> DataFrame:
-    return df.groupBy("source_file").agg(F.count("*").alias("rows"))

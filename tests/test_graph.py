@@ -17,10 +17,10 @@ LINE = re.compile(r'^<([^>]*)> <([^>]*)> (?:<([^>]*)>|"((?:[^"\\]|\\.)*)"(?:\^\^
 
 
 def invoice_sheet(spark, data_root):
+    # Made up for the test.
     rows = [
-        ("HVDC-ADOPT-HE-0001", "Outdoor", "58782.5"), ("HVDC-ADOPT-HE-0002", "Outdoor", "5770.0"),
-        ("HVDC-ADOPT-HE-0003", "Outdoor", "45131.1"), ("HVDC-ADOPT-HE-0003", "Indoor(M44)", "29160.28"),
-        ("HVDC-ADOPT-HE-0012", "Outdoor", "3030.0"), ("HVDC-ADOPT-HE-0013", "Outdoor", "515.0"),
+        ("SHP-1", "Outdoor", "1200.5"), ("SHP-2", "Outdoor", "80.0"), ("SHP-3", "Outdoor", "45.1"),
+        ("SHP-3", "Indoor(M44)", "2000.28"), ("SHP-4", "Outdoor", "30.0"), ("SHP-5", "Outdoor", "5.0"),
     ]
     return like_table(spark, os.path.join(data_root, "sf0.001"), "invoice_lines", [
         dict(source_file="inv.xlsx", row_no=i, shipment_no=s, category=c, amount=a, operation_month="2024-01-01")
@@ -32,7 +32,7 @@ def test_invoice_triples_typed(spark, data_root):
     t = G.invoice_triples(invoice_sheet(spark, data_root))
     amounts = t.where((F.col("predicate") == G.NS + "hasAmount") & (F.col("object") != "0")).collect()
     assert len(amounts) == 6 and all(r.datatype == G.XSD + "decimal" for r in amounts)
-    assert round(sum(float(r.object) for r in amounts), 2) == 142388.88
+    assert round(sum(float(r.object) for r in amounts), 2) == 3360.88
     assert t.where(F.col("predicate") == G.RDF_TYPE).count() == 6
     dates = {r.object for r in t.where(F.col("predicate") == G.NS + "hasDate").collect()}
     assert dates == {"2024-01-01"}
@@ -40,6 +40,13 @@ def test_invoice_triples_typed(spark, data_root):
     assert G.NS + "TransportEvent_inv.xlsx_00001" in subjects
 
 
+def test_every_row_has_its_own_subject(spark):
+    keys = [("재고.xlsx", 123456), ("재고.xlsx", 123457), ("입고.xlsx", 123456), ("a b.xlsx", 4)]
+    rows = spark.createDataFrame(keys, "source_file string, row_no long")
+    subjects = {r[0] for r in rows.select(G.row_subject()).collect()}
+    assert len(subjects) == 4 and G.NS + "TransportEvent_a_b.xlsx_00005" in subjects
+
+
 def test_ntriples_round_trip(spark, data_root):
     cs = spark.read.parquet(os.path.join(data_root, "sf0.001", "case_sheet.parquet"))
     triples = G.case_sheet_triples(cs).unionByName(G.invoice_triples(invoice_sheet(spark, data_root)))

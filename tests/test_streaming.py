@@ -47,6 +47,21 @@ def test_invoice_ingest_equals_batch(spark, data_root):
     assert rows_of(got.select(*INVOICE_COLUMNS)) == rows_of(want)
 
 
+def test_split_and_copied_files_load_once(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
+    sheet = spark.read.parquet(os.path.join(data_root, "sf0.001", "case_sheet.parquet"))
+    legs = stock_ledger(sheet).select("case", "location", "tx_type", "qty", "ts", "source_file", "row_no")
+    for df, ingest, want in ((lines, ingest_invoices, invoice_load(lines).select(*INVOICE_COLUMNS)), (sheet, ingest_case_sheets, legs)):
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        where = (f"{base}/landing/*", df.schema, f"{base}/table", f"{base}/ckpt")
+        # One source file in parts over several triggers, the rest in a later run, together with a copy of everything.
+        df.where("row_no % 2 = 0").repartition(2).write.parquet(f"{base}/landing/a")
+        ingest(spark, *where, max_files_per_trigger=1)
+        df.where("row_no % 2 = 1").coalesce(1).write.parquet(f"{base}/landing/b")
+        df.coalesce(1).write.parquet(f"{base}/landing/c")
+        assert rows_of(ingest(spark, *where).select(*want.columns)) == rows_of(want)
+
+
 def test_replayed_batch_keeps_its_files(spark, data_root):
     # A lost checkpoint replays batch 0 over files that batch 0 already wrote: they must load again, once.
     lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
