@@ -3,62 +3,75 @@
 from __future__ import annotations
 
 import heapq
-import os
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cargoflow.llm.byte_bpe import byte_letters
 from cargoflow.llm.storage import free_name, stored
 
-# Distinct words that a worker remembers; beyond it, it starts anew.
-REMEMBERED = 400_000
-# Words looked up in one call, and the special token put between them there.
-BATCH, BETWEEN = 512, "<|endoftext|>"
+# Distinct words, and distinct pre-tokens, that a worker remembers; beyond it, it starts anew.
+REMEMBERED = 500_000
 
 
-class Words:
-    """Packed ids (little-endian, 32 bits) of texts for a tokenizer that drops white space and never joins words over it."""
+class UnusualText(Exception):
+    """A text with characters on whose class Unicode versions differ."""
+
+
+class PreTokens(dict):
+    """Packed ids (little-endian, 32 bits) by pre-token, found when first asked for."""
+
+    def __init__(self, merge):
+        self.merge, self.letters = merge, byte_letters()
+
+    def __missing__(self, token: str) -> bytes:
+        if not token.isprintable():
+            raise UnusualText
+        ids = [t.id for t in self.merge(token.encode().decode("latin-1").translate(self.letters))]
+        packed = self[token] = np.array(ids, "<u4").tobytes()
+        return packed
+
+
+class Words(dict):
+    """Packed ids by word, for BPE tokenizers that normalise by NFC and lower case, drop white space and split by one pattern.
+
+    No merge crosses a pre-token, so each needs encoding only once.
+    """
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.between = self.tokenizer.token_to_id(BETWEEN)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if "<|" not in w]
-        for w in set(words).difference(plain):  # may hold special tokens
-            self.known[w] = self._packed(self.tokenizer.encode(w, add_special_tokens=False).ids)
-        for start in range(0, len(plain), BATCH):
-            part = plain[start : start + BATCH]
-            ids = np.array(self.tokenizer.encode(BETWEEN.join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.between).tolist()
-            packed = ids.tobytes()
-            for word, lo, hi in zip(part, [-1, *ends], [*ends, len(ids)], strict=True):
-                self.known[word] = packed[4 * lo + 4 : 4 * hi]
-
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        self.tokenizer, rules = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        # Special tokens, and signs that only Python takes for white space.
+        self.special = [t["content"] for t in rules["added_tokens"]] + list("\x1c\x1d\x1e\x1f")
+        self.split = regex.compile(next(t["pattern"]["Regex"] for t in rules["pre_tokenizer"]["pretokenizers"] if t["type"] == "Split")).findall
+        self.parts = PreTokens(self.tokenizer.model.tokenize)
+
+    def __missing__(self, word: str) -> bytes:
+        packed = self[word] = b"".join([self.parts[t] for t in self.split(word)])
+        return packed
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+        for known in (self, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        # Special tokens stand before all rules, and a final sigma has two small forms: left to the library.
+        if "\u03a3" not in text and not any(t in text for t in self.special):
+            try:
+                return b"".join(map(self.__getitem__, normalize("NFC", text).lower().split()))
+            except UnusualText:
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
