@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargoflow.llm.columns import let
 from cargoflow.llm.storage import free_name, stored
 
 # Frequent words of languages, for the word histogram.
@@ -20,11 +19,6 @@ SPACE = r"[ \t-\r]"
 SYMBOLS = "#*$%&|<>"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body names it, also inside lambdas."""
-    return F.transform(F.array(value), lambda v: body(v))[0]
-
-
 def words_of(text: Column) -> Column:
     """Words of a text, separated by ASCII white space; null has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
@@ -96,12 +90,16 @@ def js_distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two histograms of equal length; null if either is null or empty."""
     total = lambda h: F.aggregate(h, F.lit(0.0), lambda a, b: a + b)
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
+    spread = lambda a, b: let((a + b) / 2, lambda m: part(a, m) + part(b, m))
 
-    def distance(n: Column) -> Column:
-        terms = F.zip_with(p, q, lambda a, b: let(F.struct((a / n["p"]).alias("a"), (b / n["q"]).alias("b")), lambda s: part(s["a"], (s["a"] + s["b"]) / 2) + part(s["b"], (s["a"] + s["b"]) / 2)))
-        return F.when((n["p"] > 0) & (n["q"] > 0), F.sqrt(F.greatest(F.lit(0.0), total(terms) / 2)))
+    def distance(h: Column) -> Column:
+        apart = lambda n: total(F.zip_with(h["p"], h["q"], lambda a, b: spread(a / n["p"], b / n["q"]))) / 2
+        return let(
+            F.struct(total(h["p"]).alias("p"), total(h["q"]).alias("q")),
+            lambda n: F.when((n["p"] > 0) & (n["q"] > 0), F.sqrt(F.greatest(F.lit(0.0), apart(n)))),
+        )
 
-    return let(F.struct(total(p).alias("p"), total(q).alias("q")), distance)
+    return let(F.struct(p.alias("p"), q.alias("q")), distance)
 
 
 def language_code(language: Column) -> Column:
