@@ -64,11 +64,16 @@ def repeated_lines(text: Column) -> Column:
 
 
 def character_classes(text: Column) -> Column:
-    """Counts of capitals, digits, white space, punctuation, other signs, and all other characters (mostly small letters)."""
-    classes = (r"\p{Lu}+", r"\p{N}+", r"\s+", r"[.,;:!?'\"()-]+", r"[^\p{L}\p{M}\p{N}\s.,;:!?'\"()-]+")
-    counts = F.array(F.length(text), *(F.length(text) - F.length(F.regexp_replace(text, c, "")) for c in classes))
-    rest = lambda n: F.concat(F.slice(n, 2, 5), F.array(2 * n[0] - F.aggregate(n, F.lit(0), lambda a, b: a + b)))
-    return let(counts, rest).cast("array<double>")
+    """Counts of letters without capitals, capitals, digits, white space, punctuation, and other signs."""
+    classes = (r"\p{Lu}+", r"\p{N}+", r"\s+", r"[.,;:!?'\"()-]+")
+
+    def counted(left: Column) -> Column:
+        counts = F.array(*(F.length(left) - F.length(F.regexp_replace(left, c, "")) for c in classes))
+        signs = lambda n: F.concat(F.array(F.length(text) - F.length(left)), n, F.array(F.length(left) - F.aggregate(n, F.lit(0), lambda a, b: a + b)))
+        return let(counts, signs)
+
+    # Small letters are most of a text; without them, the other patterns have little to read.
+    return let(F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""), counted).cast("array<double>")
 
 
 def common_word_counts(words: Column, language: Column, common: dict[str, list[str]] | None = None) -> Column:
