@@ -113,28 +113,27 @@ def language_code(language: Column) -> Column:
     return F.when(code == "", "?").otherwise(code)
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Histograms of characters and common words over all documents of each language.
+def language_references(histograms: DataFrame, lang_col: str, letters_col: str, common_col: str) -> DataFrame:
+    """Sums of the character and common-word histograms of each language.
 
     One row per ``language``, of which there can be no more than 26² + 26³ + 1.
     """
-    text, code = F.coalesce(F.col(text_col), F.lit("")), language_code(F.col(lang_col))
-    rows = docs.select(code.alias("language"), character_classes(text).alias("c"), common_word_counts(words_of(text), code).alias("w"))
     sums = lambda name, n: F.array(*(F.sum(F.get(F.col(name), F.lit(i))) for i in range(n)))
     size = 1 + max(map(len, COMMON_WORDS.values()))
-    return rows.groupBy("language").agg(sums("c", 6).alias("characters"), sums("w", size).alias("common"))
+    return histograms.groupBy(F.col(lang_col).alias("language")).agg(sums(letters_col, 6).alias("characters"), sums(common_col, size).alias("common"))
 
 
 def quality_rules(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
+    columns: list[str] | None = None,
     max_character_distance: float = 0.3,
     max_word_distance: float = 0.27,
     min_characters: int = 200,
     min_words: int = 100,
 ) -> DataFrame:
-    """``docs`` with text statistics and the verdict ``kept``.
+    """``docs`` (or only its ``columns``) with text statistics and the verdict ``kept``.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``character_distance``,
@@ -145,24 +144,40 @@ def quality_rules(
     Short texts say little about either, so each histogram counts from a
     minimum length on.  A null text has no words and fails; a null or odd
     language is compared with its like.
+
+    Each text is read once: its statistics and histograms are written, and
+    both the languages' sums and the distances come from that table.
     """
-    references = F.broadcast(stored(language_references(docs, text_col, lang_col), "language_references"))
-    own, at, split, facts = (free_name(docs, c) for c in ("document_language", "language", "document_words", "facts"))
+    own, at, split, letters, common, facts = (
+        free_name(docs, c) for c in ("document_language", "language", "document_words", "letters", "common_words", "facts")
+    )
     text, words = F.coalesce(F.col(text_col), F.lit("")), F.col(split)
-    reference = references.select(F.col("language").alias(at), F.struct("characters", "common").alias(facts))
-    joined = docs.withColumns({own: language_code(F.col(lang_col)), split: words_of(text)}).join(reference, F.col(own) == F.col(at), "left")
-    n = F.size(words).cast("long")
-    measured = {
-        "n_words": n,
-        "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": repeated_lines(text).cast("long"),
-        "n_repeat_words": let(words, repeated_words).cast("long"),
-        "character_distance": F.when(F.length(text) >= min_characters, js_distance(character_classes(text), F.col(facts)["characters"])),
-        "word_distance": F.when(n >= min_words, js_distance(let(words, lambda w: common_word_counts(w, F.col(own))), F.col(facts)["common"])),
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")),
+        "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
+        "n_dup_lines": repeated_lines(text),
+        "n_repeat_words": let(words, repeated_words),
     }
-    taken = {*measured, "base_failed", "kept"}
-    rows = joined.select(*(c for c in docs.columns if c.lower() not in taken), *(c.alias(name) for name, c in measured.items()))
+    taken = {*counts, "base_failed", "character_distance", "word_distance", "kept"}
+    carried = [c for c in columns or docs.columns if c.lower() not in taken]
+    read = docs.withColumns({own: language_code(F.col(lang_col)), split: words_of(text)}).select(
+        *carried,
+        *(c.cast("long").alias(name) for name, c in counts.items()),
+        own,
+        character_classes(text).alias(letters),
+        let(words, lambda w: common_word_counts(w, F.col(own))).alias(common),
+    )
+    measured = stored(read, "text_statistics")
+    reference = language_references(measured, own, letters, common).select(F.col("language").alias(at), F.struct("characters", "common").alias(facts))
+    joined = measured.join(F.broadcast(reference), F.col(own) == F.col(at), "left")
+    characters = F.aggregate(letters, F.lit(0.0), lambda a, b: a + b)
+    rows = joined.select(
+        *carried,
+        *counts,
+        F.when(characters >= min_characters, js_distance(F.col(letters), F.col(facts)["characters"])).alias("character_distance"),
+        F.when(F.col("n_words") >= min_words, js_distance(F.col(common), F.col(facts)["common"])).alias("word_distance"),
+    )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     near = (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
     return rows.withColumns({"base_failed": failed, "kept": ~failed & near})

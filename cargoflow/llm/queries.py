@@ -41,7 +41,7 @@ def text_bytes(text: Column) -> Column:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics, distances to the language's histograms and the verdict for every document."""
-    rules = quality.quality_rules(read_table(spark, data_dir, "documents"))
+    rules = quality.quality_rules(read_table(spark, data_dir, "documents"), columns=["doc_id"])
     return rules.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"
     )
