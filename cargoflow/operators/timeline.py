@@ -138,18 +138,17 @@ def timeline_integrity(events: DataFrame) -> DataFrame:
 
 
 def timeline_errors(events: DataFrame) -> DataFrame:
-    """Each error of each entry (0-based position in file order) with its type."""
+    """Every single fault that ``timeline_integrity`` counts, with the entry (1-based, in file order) it stands in."""
     nb = _file_order_prev_ts(events)
-    back = F.coalesce(F.col("ts") < F.col("ts_lag1"), F.lit(False))
-    e = nb.select(
-        "case", (F.col("_pos") - 1).alias("position"),
-        F.array(
-            F.when(back, F.lit("BACKWARD_TIME")),
-            F.when(F.col("location") == "UNKNOWN", F.lit("UNKNOWN_LOCATION")),
-            F.when(F.col("qty") < 0, F.lit("NEGATIVE_QTY")),
-        ).alias("_e"),
+    faults = F.array(
+        F.when(F.col("ts") < F.col("ts_lag1"), "BACKWARD_TIME"),
+        F.when(F.col("location") == "UNKNOWN", "UNKNOWN_LOCATION"),
+        F.when(F.col("qty") < 0, "NEGATIVE_QTY"),
+    )
+    return nb.select(
+        "case", F.col("_pos").cast("int").alias("entry"), F.explode(F.array_compact(faults)).alias("error"),
+        "source_file", "row_no", "location", "ts", "qty",
     )
-    return e.select("case", "position", F.explode(F.filter("_e", lambda x: x.isNotNull())).alias("error"))
 
 
 def stay_durations(tl: DataFrame, bucket_days: int = 1) -> DataFrame:

@@ -50,6 +50,10 @@ def timeline_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.timeline_integrity(_events(spark, data_dir))
 
 
+def timeline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.timeline_errors(_events(spark, data_dir))
+
+
 def stay_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.stay_durations(_tl(spark, data_dir))
 
@@ -137,6 +141,16 @@ WITH ev AS (""" + CASE_EVENTS_SQL + """), e AS (
 SELECT "case", CAST(count(*) AS BIGINT) AS entries, CAST(sum(err) AS BIGINT) AS errors, sum(err) = 0 AS valid FROM e GROUP BY 1
 """
 
+TIMELINE_ERRORS_SQL = """
+WITH ev AS (""" + CASE_EVENTS_SQL + """), e AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS entry, lag(ts) OVER w AS prev_ts
+  FROM ev WINDOW w AS (PARTITION BY "case" ORDER BY source_file, row_no, seq)
+)
+SELECT "case", entry, 'BACKWARD_TIME' AS error, source_file, row_no, location, ts, qty FROM e WHERE ts < prev_ts
+UNION ALL SELECT "case", entry, 'UNKNOWN_LOCATION', source_file, row_no, location, ts, qty FROM e WHERE location = 'UNKNOWN'
+UNION ALL SELECT "case", entry, 'NEGATIVE_QTY', source_file, row_no, location, ts, qty FROM e WHERE qty < 0
+"""
+
 TRANSACTION_LEDGER_SQL = """
 WITH ev AS (""" + CASE_EVENTS_SQL + """), p AS (
   SELECT *, lag(location) OVER (PARTITION BY source_file, row_no ORDER BY seq) AS prev FROM ev

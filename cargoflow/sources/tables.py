@@ -9,6 +9,7 @@ TABLES = (
     "sheet_cells",
     "sheet_headers",
     "invoice_lines",
+    "shipment_refs",
     "transfer_log",
     "stock_counts",
     "expected_stock",
