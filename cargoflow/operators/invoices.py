@@ -64,12 +64,6 @@ def financial_pivot(typed: DataFrame) -> DataFrame:
     )
 
 
-def financial_pivot_wide(typed: DataFrame, categories: list[str]) -> DataFrame:
-    """The same amounts as one column per category (explicit values avoid a discovery pass)."""
-    t = typed.where(F.col("billing_month").isNotNull() & F.col("category").isNotNull())
-    return t.groupBy("billing_month").pivot("category", categories).agg(F.sum("amount")).fillna(0.0)
-
-
 def invoice_match(typed: DataFrame, case_sheet: DataFrame) -> DataFrame:
     """Per invoice month: distinct shipments, those found on the case sheet, match rate, quantity difference."""
     inv = typed.where(F.col("operation_month").isNotNull()).select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cargoflow.functions import rules
 from cargoflow.functions.locations import contains_site_code, status_location
 from cargoflow.functions.text import blank_to_null
+from cargoflow.session import ensure_checkpoint_dir
 
 LEG_COLUMNS = ["case", "location", "tx_type", "qty", "ts", "source_file", "row_no"]
 
@@ -207,24 +208,22 @@ def daily_stock(legs: DataFrame, exclude=rules.NON_LOCATIONS) -> DataFrame:
 def running_balance(legs: DataFrame) -> DataFrame:
     """Stock per location after each leg, ordered by time, type, case, file and row.
 
-    A two-level prefix sum: hourly totals give each hour's opening balance over
-    a small (location, hour) table, then a running sum inside each (location,
-    hour).  No window ever spans all legs of one location.
+    Legs are dealt into ranges of that order, so even the legs of one location
+    at one instant spread over tasks.  Each range sums its own legs and adds
+    the total of the ranges before it.  The ranges are checkpointed: a lost
+    executor must not draw them anew.
     """
+    order = ["ts", "tx_type", "case", "source_file", "row_no"]
+    ensure_checkpoint_dir(legs.sparkSession)
     delta = F.when(F.col("tx_type") == "IN", F.col("qty")).otherwise(-F.col("qty"))
-    d = legs.withColumn("delta", delta.cast("long")).withColumn("_day", F.date_trunc("hour", "ts"))
-    day_tot = d.groupBy("location", "_day").agg(F.sum("delta").alias("_day_delta"))
-    wd = Window.partitionBy("location").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_open = day_tot.select("location", "_day", F.coalesce(F.sum("_day_delta").over(wd), F.lit(0)).alias("_day_open"))
-    wi = (
-        Window.partitionBy("location", "_day")
-        .orderBy("ts", "tx_type", "case", "source_file", "row_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = d.withColumn("_run", F.sum("delta").over(wi))
-    out = within.join(day_open, ["location", "_day"], "left")
-    balance = (F.col("_day_open") + F.col("_run")).cast("long")
-    return out.select(
+    ranged = legs.withColumn("delta", delta.cast("long")).repartitionByRange("location", *order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("location").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("location", "_range").agg(F.sum("delta").alias("_total"))
+    opening = totals.select("location", "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy("location", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = (F.col("_before") + F.col("_run")).cast("long")
+    return ranged.withColumn("_run", F.sum("delta").over(so_far)).join(opening, ["location", "_range"]).select(
         "source_file", "row_no", "tx_type", "ts", "location", "case", "delta",
         (balance - F.col("delta")).alias("opening"), balance.alias("balance"),
     )

@@ -49,11 +49,6 @@ def stock_reconcile(daily: DataFrame, expected: DataFrame, as_of: dt.date | None
     )
 
 
-def pass_rate(reconciled: DataFrame) -> DataFrame:
-    """Matched ÷ rows × 100, null when there are no rows."""
-    return reconciled.agg(F.try_divide(F.count_if("matched") * 100.0, F.count("*")).alias("pass_rate"))
-
-
 def stock_compare(daily: DataFrame, expected: DataFrame, as_of: dt.date | None = None, tolerance: int = rules.DEFAULT_TOLERANCE) -> DataFrame:
     """Per actual location: its expectation by trimmed, lower-cased name and a verdict.
 

@@ -8,13 +8,12 @@ of files with different layouts; each detection is a per-sheet ``min_by`` /
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoflow.functions import rules
 from cargoflow.functions.locations import header_location
-from cargoflow.functions.text import looks_like_date, normalize_header
-from cargoflow.session import broadcast_if_small
+from cargoflow.functions.text import looks_like_date, normalize_header, parse_timestamp
 
 SHEET = ["source_file", "sheet_no"]
 
@@ -32,7 +31,7 @@ def workbook_scan(cells: DataFrame) -> DataFrame:
     """Cells of case-list workbooks: invoice workbooks, lock files and sheets without data rows are skipped."""
     c = readable_files(cells).where(F.col("_reason").isNull()).drop("_reason")
     with_rows = c.where(F.col("row_no").isNotNull()).select(*SHEET).distinct()
-    return c.join(broadcast_if_small(with_rows), SHEET, "left_semi")
+    return c.join(with_rows, SHEET, "left_semi")
 
 
 def workbook_rejects(cells: DataFrame, headers: DataFrame) -> DataFrame:
@@ -296,39 +295,39 @@ def mapping_reconcile(headers: DataFrame, standard=rules.FIELD_RULES, custom=CUS
     return diff.unionByName(eff)
 
 
-# Ordered alias headers tried for each ledger field (compared trimmed, ignoring case).
-COALESCE_ALIASES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("case", ("case", "case_id", "caseid", "id", "carton", "box", "mr#")),
-    ("location", ("warehouse", "site", "location")),
-    ("time", ("date", "timestamp", "datetime")),
-)
+# Header words of the columns that say where a case is, in the order in which they are tried.
+LOCATION_WORDS = ("location", "warehouse", "site", "storage")
 
 # Text that is present but means "no value".
-UNUSABLE_VALUES = ("", "nan", "none")
+UNUSABLE_VALUES = ("", "nan", "none", *rules.NA_TOKENS)
 
 
-def coalesce_fields(cells: DataFrame, as_of, aliases=COALESCE_ALIASES) -> DataFrame:
-    """Per data row: the first usable value among ordered alias columns for case, location and time.
+def coalesce_fields(cells: DataFrame, as_of, case_words=rules.CASE_KEYWORDS, location_words=LOCATION_WORDS) -> DataFrame:
+    """Per data row: the first usable case number, location and arrival time.
 
-    Fallbacks: an ``md5``-based case id of the row, ``UNKNOWN`` and ``as_of``.
-    Alias headers join as a small broadcast table; each row keeps the value of
-    its best alias with ``min_by``.
+    Case and location columns are known by words in their headers, tried in
+    order; times come from the columns that name a warehouse.  Fallbacks: an
+    id made of the row's place, ``UNKNOWN`` and ``as_of``.
     """
-    spark = cells.sparkSession
-    rows = [(field, alias, i) for field, names in aliases for i, alias in enumerate(names)]
-    alias_df = F.broadcast(spark.createDataFrame(rows, "field string, alias string, prio int"))
-    v = F.trim("value")
-    usable = cells.where(v.isNotNull() & ~F.lower(v).isin(*UNUSABLE_VALUES))
-    j = usable.join(alias_df, F.lower(F.trim("header")) == F.col("alias"))
-    best = j.groupBy(*SHEET, "row_no").pivot("field", [f for f, _ in aliases]).agg(F.min_by(F.trim("value"), F.struct("prio", "col_no")))
-    all_rows = cells.select(*SHEET, "row_no").distinct()
-    out = all_rows.join(best, [*SHEET, "row_no"], "left")
-    from cargoflow.functions.text import parse_timestamp
-
-    fallback_id = F.concat(F.lit("ID_"), F.concat_ws("|", "source_file", F.col("sheet_no").cast("string"), F.col("row_no").cast("string")))
-    return out.select(
-        *SHEET, "row_no",
-        F.coalesce(F.col("case"), fallback_id).alias("case"),
-        F.coalesce(F.col("location"), F.lit("UNKNOWN")).alias("location"),
-        F.coalesce(parse_timestamp(F.col("time")), F.lit(as_of).cast("timestamp_ntz")).alias("ts"),
+    header, value = F.lower(F.trim("header")), F.trim("value")
+    usable = F.when(~F.lower(value).isin(*UNUSABLE_VALUES), value)
+
+    def rank(words) -> Column:
+        place = F.lit(None).cast("int")
+        for i, word in reversed(list(enumerate(words))):
+            place = F.when(header.contains(word), i).otherwise(place)
+        return place
+
+    def first(found: Column, place: Column) -> Column:
+        return F.min_by(found, F.when(found.isNotNull() & place.isNotNull(), F.struct(place.alias("rank"), "col_no")))
+
+    dated = F.when(header_location("header") != "UNKNOWN", 0)
+    place_id = F.concat(F.lit("ID_"), F.concat_ws("|", "source_file", F.col("sheet_no").cast("string"), F.col("row_no").cast("string")))
+    rows = cells.groupBy(*SHEET, "row_no").agg(
+        first(usable, rank(case_words)).alias("case"), first(usable, rank(location_words)).alias("location"),
+        first(parse_timestamp("value"), dated).alias("ts"),
+    )
+    return rows.select(
+        *SHEET, "row_no", F.coalesce("case", place_id).alias("case"), F.coalesce("location", F.lit("UNKNOWN")).alias("location"),
+        F.coalesce("ts", F.lit(as_of).cast("timestamp_ntz")).alias("ts"),
     )

@@ -98,23 +98,17 @@ def transfer_repair(log: DataFrame) -> DataFrame:
 def transfer_pairs(log: DataFrame) -> DataFrame:
     """Pair the k-th leaving leg of a move with its k-th arriving leg (by ts, log_id).
 
-    Unpaired legs keep a null partner.  Both sides are numbered per (case,
-    from, to, type) with skew-safe positions and matched with a full outer
-    equi-join.
+    Unpaired legs keep a null partner.  Legs are numbered per (case, from, to,
+    type) with skew-safe positions; legs of one number meet in one aggregation.
     """
     d = distinct_legs(log).where(F.col("type").isin("TRANSFER_OUT", "TRANSFER_IN"))
     n = with_neighbors(d, [*LEG_KEY, "type"], day_bucket("ts"), ["ts", "log_id"], position="_k")
-    outs = n.where(F.col("type") == "TRANSFER_OUT").select(
-        *LEG_KEY, "_k", F.col("log_id").alias("out_id"), F.col("ts").alias("out_ts"), F.col("qty").alias("out_qty")
-    )
-    ins = n.where(F.col("type") == "TRANSFER_IN").select(
-        *LEG_KEY, "_k", F.col("log_id").alias("in_id"), F.col("ts").alias("in_ts"), F.col("qty").alias("in_qty")
-    )
-    j = outs.join(ins, [*LEG_KEY, "_k"], "full_outer")
-    hours = F.timestamp_diff("MICROSECOND", F.col("out_ts"), F.col("in_ts")) / 3.6e9
-    return j.select(
-        *LEG_KEY, "out_id", "in_id", hours.cast("double").alias("transit_hours"),
-        (F.col("in_qty") - F.col("out_qty")).cast("long").alias("qty_diff"),
+    leg = lambda kind: F.max(F.when(F.col("type") == kind, F.struct("log_id", "ts", "qty")))
+    pairs = n.groupBy(*LEG_KEY, "_k").agg(leg("TRANSFER_OUT").alias("_out"), leg("TRANSFER_IN").alias("_in"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("_out.ts"), F.col("_in.ts")) / 3.6e9
+    return pairs.select(
+        *LEG_KEY, F.col("_out.log_id").alias("out_id"), F.col("_in.log_id").alias("in_id"), hours.cast("double").alias("transit_hours"),
+        (F.col("_in.qty") - F.col("_out.qty")).cast("long").alias("qty_diff"),
     )
 
 

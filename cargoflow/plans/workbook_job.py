@@ -21,7 +21,6 @@ from cargoflow.operators import schema as S
 from cargoflow.operators.ledger import daily_stock, dedup_legs, fill_quantity, movement_legs
 from cargoflow.operators.reconcile import stock_reconcile
 from cargoflow.plans.stock_job import write_table
-from cargoflow.session import broadcast_if_small
 
 SHEET = ["source_file", "sheet_no"]
 
@@ -34,7 +33,7 @@ def column_roles(cells: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataF
     sheet, so it grows with the number of files, not with their rows.
     """
     scanned = S.workbook_scan(cells)
-    chosen = broadcast_if_small(S.sheet_select(headers).select(*SHEET))
+    chosen = S.sheet_select(headers).select(*SHEET)
     hdr = headers.join(chosen, SHEET, "left_semi")
     cel = scanned.join(chosen, SHEET, "left_semi")
     none = F.lit(None).cast("string")
@@ -53,7 +52,7 @@ def workbook_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     aggregation; a row's group is bounded by the sheet's column count.
     """
     cel, roles = column_roles(cells, headers)
-    j = cel.join(broadcast_if_small(roles), [*SHEET, "col_no"])
+    j = cel.join(roles, [*SHEET, "col_no"])
     role = F.col("role")
     ts = F.when(role == "date", parse_timestamp("value"))
     j = j.withColumn("_ts", ts)

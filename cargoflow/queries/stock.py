@@ -239,3 +239,10 @@ def workbook_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         table(spark, data_dir, "expected_stock"), out_dir(spark, "workbook_stock"),
     )
     return res.daily
+
+RUNNING_BALANCE_SQL = f"""
+WITH d AS (SELECT *, CASE WHEN tx_type = 'IN' THEN qty ELSE -qty END AS delta FROM ({STOCK_LEGS_SQL}))
+SELECT source_file, row_no, tx_type, ts, location, "case", CAST(delta AS BIGINT) AS delta,
+  CAST(sum(delta) OVER w - delta AS BIGINT) AS opening, CAST(sum(delta) OVER w AS BIGINT) AS balance
+FROM d WINDOW w AS (PARTITION BY location ORDER BY ts, tx_type, "case", source_file, row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

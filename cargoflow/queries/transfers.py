@@ -79,7 +79,7 @@ WITH d AS ({_DISTINCT} HAVING type IN ('TRANSFER_OUT', 'TRANSFER_IN')), n AS (
 SELECT coalesce(o.case_no, i.case_no) AS case_no, coalesce(o.loc_from, i.loc_from) AS loc_from, coalesce(o.loc_to, i.loc_to) AS loc_to,
   o.log_id AS out_id, i.log_id AS in_id, (epoch_us(i.ts) - epoch_us(o.ts)) / 3600000000.0 AS transit_hours,
   CAST(i.qty - o.qty AS BIGINT) AS qty_diff
-FROM o FULL OUTER JOIN i ON o.case_no = i.case_no AND o.loc_from = i.loc_from AND o.loc_to = i.loc_to AND o.k = i.k
+FROM o FULL OUTER JOIN i ON (o.case_no, o.loc_from, o.loc_to, o.k) IS NOT DISTINCT FROM (i.case_no, i.loc_from, i.loc_to, i.k)
 """
 
 LATE_LEGS_SQL = """

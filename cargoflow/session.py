@@ -53,19 +53,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-# Largest side (in rows) that a size-checked join will broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Mark ``df`` for broadcast only after counting it; beyond ``max_rows`` it joins by shuffle.
-
-    Meant for sides that are aggregated to one row per sheet, file or
-    location, whose size follows the number of files rather than the data.
-    """
-    from pyspark.sql import functions as F
-
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

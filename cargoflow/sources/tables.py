@@ -20,9 +20,3 @@ TABLES = (
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_stock_counts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Physical box counts exported as CSV with a header row."""
-    schema = "count_id long, count_date date, warehouse string, box_count long, counter string"
-    return spark.read.csv(path, schema=schema, header=True)
