@@ -11,10 +11,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     The result has no lineage, so a lost executor costs a re-read of files
-    instead of a rerun, and every later use sees the same rows.
+    instead of a rerun, and every later use sees the same rows.  Such tables
+    stay until the job's folder is cleared, so they are packed tightly.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
