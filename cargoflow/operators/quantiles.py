@@ -88,6 +88,8 @@ def exact_quantiles(
     else:
         picked = ranked.groupBy(*keys, "_i").agg(at_rank(F.greatest(F.ceil(p * F.col("_n")) - 1, F.lit(0))).alias("_q"))
         q = F.col("_q")
+    # Every group here has values, so a null means that the sketch's bracket missed the rank.
+    q = F.coalesce(q, F.raise_error(F.lit(f"a quantile of {value} lies outside its sketch bracket; use a higher accuracy")))
     out = picked.select(*keys, "_i", q.alias("_q")).groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(k)]
     )
