@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from cargoflow.llm.columns import document_key, let
 from cargoflow.llm.storage import free_name, stored
 
-# A run of 16 or more letters, digits and signs of keys, with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+# A run of 16 or more letters, digits and signs of keys, with a digit in it; equals signs belong to its end, not to a name before a value.
+KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+# What is assigned to a secret's name may be shorter, have any signs and no digit; in quotes it ends with them.
+ASSIGNED = (
+    r"(?<=[=:>\s\"'`])(?<=[=:>][ \t]{0,2}[\"'`]?|(?i:bearer) )"
+    r"(?<=(?i:token|secret|passw(?:or)?d|passwd|passphrase|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|auth|credentials?)"
+    r"[A-Za-z0-9_-]{0,16}[\"'`]?[ \t]{0,2}[=:>][ \t]{0,2}[\"'`]?|(?i:bearer) )"
+    r"(?!(?i:bearer|basic) )(?:(?<=[\"'`])[^\s\"'`]{6,}|[^\s\"'`&;,<>(){}\[\]]{5,}[^\s\"'`&;,<>(){}\[\].:?])"
+)
+CANDIDATE = f"{ASSIGNED}|{KEY}"
 # Words that people put into file names, placeholders and identifiers, but chance doesn't put into keys.
 DICTIONARY = (
     "access account admin api app asset backup build change client config data demo dummy example file fixture here image index insert "
@@ -24,16 +32,25 @@ SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|a
 HARMLESS_WORDS = r"(?i)(commit|revision|sha\d*|md5|checksum|digest|hash|uuid|guid|etag|card|phone|order|invoice|isbn|build|version)"
 TRIAL_PATHS = r"(?i)(^|[/_.-])(tests?|examples?|samples?|fixtures?|mocks?|docs?)([/_.-]|$)"
 NEIGHBOURHOOD = 40
+# Parts of passwords that people think up.
+PASSWORD_WORDS = "maple river falcon summer dragon purple monkey winter coffee tiger shadow hunter soccer orange silver rocket".split()
+# What stands behind a secret's name in prose, forms and code without being one.
+COMMON_VALUES = (
+    "required optional string number boolean undefined forgotten incorrect expired invalid missing nothing something whatever please "
+    "******** xxxxxxxx ........ request.form settings.password self.token_name process.env os.environ"
+).split()
 FEATURES = (
     "length", "changes", "digit_pairs", "letter_pairs", "dictionary", "trial_path", "in_path", "secret_word", "harmless_word", "assigned"
 )
 
 
 def candidates(text: Column) -> Column:
-    """Array of ``value, before, after``: every candidate with the text around it."""
+    """Array of ``value, before, after``: every candidate with the text around it, other candidates included."""
     parts = F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(text, CANDIDATE).alias("between"))
     near = lambda p: F.transform(p["values"], lambda v, i: F.struct(
-        v.alias("value"), F.right(F.get(p["between"], i), F.lit(NEIGHBOURHOOD)).alias("before"), F.left(F.get(p["between"], i + 1), F.lit(NEIGHBOURHOOD)).alias("after")
+        v.alias("value"),
+        F.right(F.concat_ws("", F.get(p["between"], i - 1), F.get(p["values"], i - 1), F.get(p["between"], i)), F.lit(NEIGHBOURHOOD)).alias("before"),
+        F.left(F.get(p["between"], i + 1), F.lit(NEIGHBOURHOOD)).alias("after"),
     ))
     return let(parts, near)
 
@@ -42,6 +59,8 @@ def with_features(findings: DataFrame) -> DataFrame:
     """Add the forest's features to ``findings(value, before, after, path)``; nulls count as empty."""
     value, before, after, path = (F.coalesce(F.col(c), F.lit("")) for c in ("value", "before", "after", "path"))
     size = F.greatest(F.length(value), F.lit(1)).cast("double")
+    # Words of another line or field say nothing about this value.
+    named = F.regexp_extract(before, r"[^\n&;,]*\w[^\n&;,]*\s*$", 0)
     classes = value
     for pattern, letter in (("[0-9]", "0"), ("[a-z]", "a"), ("[A-Z]", "A"), ("[^0aA]", "-")):
         classes = F.regexp_replace(classes, pattern, letter)
@@ -55,8 +74,8 @@ def with_features(findings: DataFrame) -> DataFrame:
         "dictionary": share(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")),
         "trial_path": path.rlike(TRIAL_PATHS).cast("double"),
         "in_path": (before.rlike(r"[/.]$") | value.rlike("/.*/") | after.rlike(r"^[.][a-z]")).cast("double"),
-        "secret_word": before.rlike(SECRET_WORDS).cast("double"),
-        "harmless_word": before.rlike(HARMLESS_WORDS).cast("double"),
+        "secret_word": named.rlike(SECRET_WORDS).cast("double"),
+        "harmless_word": named.rlike(HARMLESS_WORDS).cast("double"),
         "assigned": before.rlike(r"""[=:]\s*["'`]?$""").cast("double"),
     }
     return findings.withColumns(features)
@@ -74,10 +93,17 @@ def made_up_findings(spark: SparkSession, rows: int = 20_000) -> DataFrame:
     digits = F.rpad(F.translate(h, "abcdef", ""), 40, "7")
     uuid = F.concat_ws("-", *(F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
     word = F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod("id", F.lit(len(DICTIONARY))) + 1).cast("int"))
+    other = F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod(F.col("id") * 7 + 3, F.lit(len(DICTIONARY))) + 1).cast("int"))
+    thought_up = F.initcap(F.element_at(F.array(*map(F.lit, PASSWORD_WORDS)), (F.pmod("id", F.lit(len(PASSWORD_WORDS))) + 1).cast("int")))
     cases = [
         ('token = "', F.substring(h, 1, 40), '"', 1), ("api_key: '", F.substring(b64, 1, 32), "'", 1), ("PASSWORD=", F.substring(b64, 1, 18), "\n", 1),
         ("AWS_SECRET_ACCESS_KEY=", F.substring(b64, 1, 40), "\n", 1), ("Authorization: Bearer ", b64, "\n", 1), ('"client_secret": "', F.substring(h, 1, 32), '",', 1),
         ("auth_token=", F.concat(F.lit("tk_"), F.substring(b64, 1, 24)), "&", 1), ("private key ", F.substring(h, 1, 64), " ", 1),
+        ("DB_PASSWORD=", F.substring(b64, 1, 10), "\n", 1), ("password: '", F.concat(thought_up, F.substring(digits, 1, 2), F.lit("!")), "'", 1),
+        ("pwd=", F.concat(F.lower(thought_up), F.substr(digits, F.lit(1), (F.pmod("id", F.lit(4)) + 1).cast("int"))), "\n", 1), ("?token=", F.substring(h, 1, 12), "&", 1),
+        ("password = ", word, "\n", 0), ("token: ", F.concat(F.lit("get"), F.initcap(word), F.lit("Token")), "(", 0), ("secret = ", F.concat(word, F.lit("."), other), "\n", 0),
+        ('"api_key": "', F.concat(F.lit("<your-"), word, F.lit(">")), '"', 0), ("auth_token=", F.concat(F.lit("$"), F.upper(word), F.lit("_"), F.upper(other)), "\n", 0),
+        ("password: ", F.element_at(F.array(*map(F.lit, COMMON_VALUES)), (F.pmod("id", F.lit(len(COMMON_VALUES))) + 1).cast("int")), "\n", 0),
         ("commit ", F.substring(h, 1, 40), " ", 0), ("sha256:", h, " ", 0), ("md5 = ", F.substring(h, 1, 32), " ", 0), ("id: ", uuid, " ", 0),
         ("and then ", F.substring(digits, 1, 16), " was", 0), ("card ", F.substring(digits, 1, 16), ",", 0), ("token = \"", F.concat(F.lit("your-"), word, F.lit("-token-here-123")), '"', 0),
         ("/static/", F.concat(word, F.lit("/js/main-"), F.substring(h, 1, 8)), ".js", 0), ("see ", F.concat(word, F.lit("_report_version_"), F.substring(digits, 1, 4)), ".pdf", 0),
@@ -126,7 +152,9 @@ def mask_secrets(
         ),
         "found_secrets",
     )
-    masked = F.aggregate(F.col(secrets), text, lambda t, s: F.replace(t, s["v"], F.lit(mask)))
+    # Only as a whole: a short secret may also be part of a longer word or number.
+    whole = lambda v: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    masked = F.aggregate(F.col(secrets), text, lambda t, s: F.regexp_replace(t, whole(s["v"]), F.lit(mask.replace("\\", r"\\").replace("$", r"\$"))))
     scanned = docs.where(suspect).withColumn(key, document_key(id_col, text_col)).join(by_document, F.col(key) == F.col(at))
     return (
         docs.where(~suspect).select(*plain, *(F.lit(0).cast("long").alias(c) for c in counts))

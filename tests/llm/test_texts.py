@@ -74,6 +74,25 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert [out[i].text for i in range(1, 6)] == texts[1:] and out[1].n_candidates == 1
 
 
+def test_secrets_of_every_form_are_masked_in_whole_texts(spark):
+    forest = secrets.train_forest(secrets.made_up_findings(spark))
+    # The invented findings again, each as a line of a text; numbers beyond the ones trained on.
+    made = secrets.made_up_findings(spark, 40_000).exceptAll(secrets.made_up_findings(spark)).where("path not like 'tests%'")
+    rows = made.where("is_secret = 1").groupBy("before").agg(F.collect_set(F.struct("value", "after")).alias("all")).collect()
+    assert len(rows) == 12
+    found = [(r.before, f.value, f"first line\n{r.before}{f.value}{f.after}\nlast line") for r in rows for f in r["all"][:25]]
+    # Made up for the test.
+    found += [("", v, t.format(v)) for v, t in [
+        ("hunter2", "DB_PASSWORD={}\nDB_HOST=localhost"), ("k7Gq2LmX9", "see https://host.example/cb?token={}&page=2"),
+        ("wJa7rXUtnFEMIbK7MDENGbPxRfiCYzEXAqLEKEY9", "export AWS2_SECRET_ACCESS_KEY={}"), ("Tr0ub4dor&3;x", 'password = "{}"'),
+    ]]
+    out = {r.doc_id: r.text for r in secrets.mask_secrets(docs(spark, [t for *_, t in found]), forest).collect()}
+    missed = [f for i, f in enumerate(found) if out[i] != f[2].replace(f[1], "[secret]")]
+    assert len([f for f in missed if f[0]]) <= 0.02 * len(found) and not [f for f in missed if not f[0]], missed
+    plain = ["the password: required for all", "password = request.form", "Token: a word or sign", "BUILD=20240113\nORDER_NUMBER=4845168114407329", "the secret: nothing was there"]
+    assert [r.text for r in secrets.mask_secrets(docs(spark, plain), forest).orderBy("doc_id").collect()] == plain
+
+
 def test_main_text_without_surroundings(spark):
     page = "<html><head><title>T</title></head><body><nav><a>Home page</a></nav><article><h1>Head &amp; <b>line</b></h1><p>First  text\nhere.</p><p>Second one.</p></article><div class='comments'><p>I disagree</p></div><footer>Imprint of all</footer></body></html>"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, page)], "page_id long, html string")
