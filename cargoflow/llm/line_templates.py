@@ -11,6 +11,8 @@ from cargoflow.llm.storage import free_name, stored
 # A token with a digit is a variable field from the start, as in logs.
 FIELD = "*"
 DEPTH = 4
+# Constant words beyond the leading tokens that a template needs at least.
+ENOUGH_WORDS = 4
 
 
 def tokens_of(line: Column) -> Column:
@@ -19,6 +21,11 @@ def tokens_of(line: Column) -> Column:
     return F.array_remove(F.split(fields, r"[ \t-\r]+"), "")
 
 
+def line_name(line: Column, tokens: Column) -> Column:
+    """Hash of a line's text but for its white space; digits count."""
+    return F.when(line.rlike("[0-9]"), F.xxhash64(F.array_remove(F.split(line, r"[ \t-\r]+"), ""))).otherwise(F.xxhash64(tokens))
+
+
 def tree_leaf(tokens: Column, depth: int = DEPTH) -> Column:
     """Leaf of the fixed-depth tree: the token count, then the first ``depth`` tokens."""
     return F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth))
@@ -29,15 +36,17 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
 
     Lines meet in a leaf of the tree by token count and leading tokens.  There,
     a token that at least ``min_documents`` documents have at its position is a
-    constant, and any other is a variable field.  The constants are the line's
-    template, if they are half of its tokens at least; else the line is.
+    constant, and any other is a variable field.  The leading tokens are equal
+    in a leaf anyway and ``*`` says nothing, so neither counts.  The constants
+    are the line's template if they are ``ENOUGH_WORDS`` and two thirds of the
+    other tokens at least; else only lines of equal text are the same.
 
     Each distinct line of a leaf counts once with its number of documents, so
     copies cost no more than one.  Leaves of too few documents leave early,
     before any line is cut into rows of tokens.
     """
     def place(line: Column, part: Column) -> Column:
-        names = lambda t: F.struct(part.alias("part"), tree_leaf(t, depth).alias("leaf"), F.xxhash64(t).alias("line"), F.size(t).alias("n"), line.alias("text"))
+        names = lambda t: F.struct(part.alias("part"), tree_leaf(t, depth).alias("leaf"), line_name(line, t).alias("line"), F.size(t).alias("n"), line.alias("text"))
         return let(tokens_of(line), names)
 
     lines = F.explode(F.transform(F.split(text_col, "\n"), place))
@@ -61,15 +70,17 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     )
     fields = stored(texts.join(known.select("leaf", "line", "documents"), ["leaf", "line"]), "leaf_tokens")
     constant = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all")).where(F.col("all") >= min_documents).drop("all")
+    telling = (F.col("at") >= depth) & (F.col("token") != F.xxhash64(F.lit(FIELD)))
     # The sum of the hashes of (position, constant) names the template, whatever their order.
     named = (
-        fields.join(constant, ["leaf", "at", "token"])
+        fields.where(telling).join(constant, ["leaf", "at", "token"])
         .groupBy("leaf", "line")
         .agg(F.sum(F.xxhash64("at", "token").cast("decimal(20,0)")).alias("template"), F.count(F.lit(1)).alias("constants"))
     )
     own = F.col("line").cast("decimal(30,0)")
+    enough_words = (F.col("constants") >= ENOUGH_WORDS) & (3 * F.col("constants") >= 2 * (F.col("n") - depth))
     templates = known.join(named, ["leaf", "line"], "left").select(
-        "leaf", "line", F.when(2 * F.col("constants") >= F.col("n"), F.col("template")).otherwise(own).alias("template")
+        "leaf", "line", F.when(enough_words, F.col("template")).otherwise(own).alias("template")
     )
     found = stored(places.join(templates, ["leaf", "line"]).select("doc", "part", "leaf", "template"), "line_templates")
     recurring = (
