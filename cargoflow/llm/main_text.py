@@ -23,7 +23,8 @@ Weights = dict[str, float]
 UNSEEN = "script|style|noscript|template|textarea|title|svg|iframe|object|canvas|select"
 # Elements that hold menus, forms and other surroundings of the main text.
 AROUND = {"nav", "footer", "aside", "form", "menu", "button", "dialog", "head"}
-# The same by class or id.
+# The same by class or id, which is a hint only: it lowers the score of each word by HINT.
+HINT = 3.0
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsored|promos?|banners?|cookies?|consent|notices?|popups?|modals?|"
     r"comments?|replies|disqus|sidebars?|menus?|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|sharing|social|"
@@ -34,6 +35,22 @@ AROUND_NAMES = re.compile(
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 LABELLED = "article"
+# Elements that hold the page or its main text; names on them or on what contains them tell of a layout.
+FRAMES = {"html", "body", "main", LABELLED}
+# Elements whose end tag may be missing: what opens next closes them, unless one of the last set lies between.
+_BLOCKS = set(
+    "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul "
+    "li dt dd".split()
+)
+_ROWS = {"tr", "tbody", "thead", "tfoot"}
+IMPLIED_ENDS = (
+    (_BLOCKS, {"p"}, {"table", "td", "th", "caption", "button"}),
+    ({"li"}, {"li"}, {"ul", "ol", "menu"}),
+    ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
+    ({"td", "th"} | _ROWS, {"td", "th"}, {"table"}),
+    (_ROWS, {"tr"}, {"table"}),
+    (_ROWS - {"tr"}, _ROWS - {"tr"}, {"table"}),
+)
 
 _PART = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{UNSEEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -46,17 +63,30 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 class Element:
     """An open element: its name, the keys its words are scored by, and whether it surrounds or is main text."""
 
-    __slots__ = ("around", "keys", "labelled", "name")
+    __slots__ = ("parent", "hinted", "around", "keys", "labelled", "name")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
         names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
         self.name = name
-        self.around = bool(parent and parent.around) or name in AROUND or (name == "header" and not (parent and parent.labelled)) or bool(names and AROUND_NAMES.search(names))
+        self.around = bool(parent and parent.around) or name in AROUND or (name == "header" and not (parent and parent.labelled))
+        self.parent = parent
+        self.hinted = name not in FRAMES and bool(names and AROUND_NAMES.search(names))
         self.labelled = bool(parent and parent.labelled) or name == LABELLED
         section = f"in {name} {names}".strip() if names or name in (LABELLED, "main", "section", "body") else parent.keys[0] if parent else "in page"
         self.keys = (section, parent.keys[1] if name in INLINE and name != "a" and parent else f"of {name}")
 
 
+    @property
+    def beside(self) -> bool:
+        """Whether a class or id, here or further out up to the next frame, names surroundings."""
+        element = self
+        while element and element.name not in FRAMES:
+            if element.hinted:
+                return True
+            element = element.parent
+        return False
+
+
 def parts(html: str) -> Iterator[tuple[str | None, str | None, Element]]:
     """``(tag, text, element)`` for every tag and piece of text, in page order; one of the first two is None."""
     page = Element("page", "", None)
@@ -68,6 +98,15 @@ def parts(html: str) -> Iterator[tuple[str | None, str | None, Element]]:
         elif name:
             name = name.lower()
             if not m["end"]:
+                for openers, ended, walls in IMPLIED_ENDS:
+                    if name in openers and any(opened[e] for e in ended):
+                        at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in ended or stack[i].name in walls), 0)
+                        if at and stack[at].name in ended:
+                            opened.subtract(e.name for e in stack[at:])
+                            del stack[at:]
+                if name in FRAMES:
+                    for outer in stack:
+                        outer.hinted = False
                 element = Element(name, m["attributes"], stack[-1])
                 yield name, None, element
                 if name not in VOID and not m["attributes"].endswith("/"):
@@ -94,6 +133,8 @@ def learn_weights(pages: DataFrame, html_col: str = "html", max_keys: int = 10_0
             inside, outside = Counter(), Counter()
             for html in batch["html"]:
                 for tag, text, element in parts(html):
+                    if element.labelled and element.beside:
+                        continue  # a hint against the label: neither is sure
                     to = inside if element.labelled and not element.around else outside
                     if tag:
                         to[f"tag {tag}"] += 1
@@ -109,6 +150,14 @@ def learn_weights(pages: DataFrame, html_col: str = "html", max_keys: int = 10_0
     return {r["key"]: math.log((r["i"] + 1) / (r["o"] + 1)) for r in most.limit(max_keys).collect()}
 
 
+def word_score(element: Element, weights: Weights) -> float:
+    """Score of each word right in ``element``."""
+    if element.around:
+        return -5.0
+    known = [weights[k] for k in element.keys if k in weights]
+    return max(-5.0, min(5.0, sum(known) if known else 1.0)) - HINT * element.beside
+
+
 def main_text(html: str | None, weights: Weights) -> str:
     """Text of the region with the best score, one line per block; empty if nothing scores positive."""
     best = total = 0.0
@@ -117,12 +166,8 @@ def main_text(html: str | None, weights: Weights) -> str:
     for i, (tag, text, element) in enumerate(seen):
         if tag:
             score = min(weights.get(f"tag {tag}", 0.0), -0.01)
-        elif element.around:
-            score = -5.0 * len(text.split())
         else:
-            known = [weights[k] for k in element.keys if k in weights]
-            score = max(-5.0, min(5.0, sum(known))) if known else 1.0
-            score *= len(text.split())
+            score = word_score(element, weights) * len(text.split())
         if total <= 0:
             total, start = 0.0, i
         total += score
@@ -132,7 +177,7 @@ def main_text(html: str | None, weights: Weights) -> str:
     for tag, text, element in seen[low:high]:
         if tag and tag not in INLINE:
             blocks.append([])
-        elif text and not element.around:
+        elif text and not element.around and not (element.beside and word_score(element, weights) <= 0):
             blocks[-1].append(text)
     lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
     return "\n".join(filter(None, lines))
