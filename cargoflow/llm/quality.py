@@ -113,20 +113,30 @@ def language_code(language: Column) -> Column:
     return F.when(code == "", "?").otherwise(code)
 
 
-def language_references(histograms: DataFrame, lang_col: str, letters_col: str, common_col: str) -> DataFrame:
-    """Sums of the character and common-word histograms of each language.
-
-    One row per ``language``, of which there can be no more than 26² + 26³ + 1.
+def language_references(histograms: DataFrame, lang_col: str, source_col: str, letters_col: str, common_col: str) -> DataFrame:
+    """Typical character and common-word histograms of each language.
+
+    Every histogram is taken as shares, so a long text counts as much as any
+    other.  The median of each class within a source, then over the sources,
+    keeps odd texts from moving the reference while they are the lesser part
+    of a source, or fill the lesser part of the sources.  Null histograms don't
+    count.  One row per ``language``, of which there can be no more than
+    26² + 26³ + 1.
     """
-    sums = lambda name, n: F.array(*(F.sum(F.get(F.col(name), F.lit(i))) for i in range(n)))
-    size = 1 + max(map(len, COMMON_WORDS.values()))
-    return histograms.groupBy(F.col(lang_col).alias("language")).agg(sums(letters_col, 6).alias("characters"), sums(common_col, size).alias("common"))
+    sizes = {letters_col: 6, common_col: 1 + max(map(len, COMMON_WORDS.values()))}
+    total = lambda h: F.aggregate(h, F.lit(0.0), lambda a, b: a + b)
+    shares = lambda h: let(total(h), lambda n: F.when(n > 0, F.transform(h, lambda x: x / n)))
+    medians = lambda name: F.array(*(F.percentile_approx(F.get(F.col(name), F.lit(i)), 0.5) for i in range(sizes[name]))).alias(name)
+    known = histograms.select(F.col(lang_col).alias("language"), F.col(source_col).alias("source"), *(shares(F.col(c)).alias(c) for c in sizes))
+    by_source = known.groupBy("language", "source").agg(*map(medians, sizes))
+    return by_source.groupBy("language").agg(*map(medians, sizes)).select("language", F.col(letters_col).alias("characters"), F.col(common_col).alias("common"))
 
 
 def quality_rules(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
+    source_col: str | None = "source",
     columns: list[str] | None = None,
     max_character_distance: float = 0.3,
     max_word_distance: float = 0.27,
@@ -140,16 +150,17 @@ def quality_rules(
     ``word_distance`` and ``kept``; columns of these names are replaced.
     ``base_failed`` marks texts of fewer than 20 words, or with over 30 % of
     them in repeated runs.  Others are dropped if their character classes or
-    common words lie too far from those of all documents in their language.
+    common words lie too far from what is typical of their language: the medians
+    of the documents that pass ``base_failed``, with an equal say for each source.
     Short texts say little about either, so each histogram counts from a
     minimum length on.  A null text has no words and fails; a null or odd
     language is compared with its like.
 
     Each text is read once: its statistics and histograms are written, and
-    both the languages' sums and the distances come from that table.
+    both the languages' references and the distances come from that table.
     """
-    own, at, split, letters, common, facts = (
-        free_name(docs, c) for c in ("document_language", "language", "document_words", "letters", "common_words", "facts")
+    own, origin, at, split, letters, common, facts = (
+        free_name(docs, c) for c in ("document_language", "document_source", "language", "document_words", "letters", "common_words", "facts")
     )
     text, words = F.coalesce(F.col(text_col), F.lit("")), F.col(split)
     counts = {
@@ -165,19 +176,23 @@ def quality_rules(
         *carried,
         *(c.cast("long").alias(name) for name, c in counts.items()),
         own,
+        (F.col(source_col).cast("string") if source_col else F.lit("")).alias(origin),
         character_classes(text).alias(letters),
         let(words, lambda w: common_word_counts(w, F.col(own))).alias(common),
     )
     measured = stored(read, "text_statistics")
-    reference = language_references(measured, own, letters, common).select(F.col("language").alias(at), F.struct("characters", "common").alias(facts))
-    joined = measured.join(F.broadcast(reference), F.col(own) == F.col(at), "left")
     characters = F.aggregate(letters, F.lit(0.0), lambda a, b: a + b)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    telling = measured.where(~failed).select(
+        own, origin, F.when(characters >= min_characters, F.col(letters)).alias(letters), F.when(F.col("n_words") >= min_words, F.col(common)).alias(common)
+    )
+    reference = language_references(telling, own, origin, letters, common).select(F.col("language").alias(at), F.struct("characters", "common").alias(facts))
+    joined = measured.join(F.broadcast(reference), F.col(own) == F.col(at), "left")
     rows = joined.select(
         *carried,
         *counts,
         F.when(characters >= min_characters, js_distance(F.col(letters), F.col(facts)["characters"])).alias("character_distance"),
         F.when(F.col("n_words") >= min_words, js_distance(F.col(common), F.col(facts)["common"])).alias("word_distance"),
     )
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     near = (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
     return rows.withColumns({"base_failed": failed, "kept": ~failed & near})
