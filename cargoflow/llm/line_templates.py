@@ -13,6 +13,11 @@ FIELD = "*"
 DEPTH = 4
 # Constant words beyond the leading tokens that a template needs at least.
 ENOUGH_WORDS = 4
+# A line of so many bytes is long enough to tell, also in scripts without spaces.
+TELLING_BYTES = 40
+# A passage this long doesn't recur by chance: two documents are enough.
+PASSAGE_TOKENS = 50
+PASSAGE_BYTES = 300
 
 
 def tokens_of(line: Column) -> Column:
@@ -26,6 +31,12 @@ def line_name(line: Column, tokens: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.xxhash64(F.array_remove(F.split(line, r"[ \t-\r]+"), ""))).otherwise(F.xxhash64(tokens))
 
 
+def is_passage(line: Column, tokens: Column) -> Column:
+    """Whether a line is long by its tokens or, in scripts without spaces, by its bytes."""
+    size = F.octet_length(line)
+    return (F.size(tokens) >= PASSAGE_TOKENS) | ((size >= PASSAGE_BYTES) & (size >= 30 * F.size(tokens)))
+
+
 def tree_leaf(tokens: Column, depth: int = DEPTH) -> Column:
     """Leaf of the fixed-depth tree: the token count, then the first ``depth`` tokens."""
     return F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth))
@@ -46,16 +57,19 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     before any line is cut into rows of tokens.
     """
     def place(line: Column, part: Column) -> Column:
-        names = lambda t: F.struct(part.alias("part"), tree_leaf(t, depth).alias("leaf"), line_name(line, t).alias("line"), F.size(t).alias("n"), line.alias("text"))
+        least = lambda t: F.when(is_passage(line, t), min(2, min_documents)).otherwise(min_documents)
+        names = lambda t: F.struct(
+            part.alias("part"), F.xxhash64(tree_leaf(t, depth), least(t)).alias("leaf"), line_name(line, t).alias("line"), F.size(t).alias("n"), least(t).alias("least"), line.alias("text")
+        )
         return let(tokens_of(line), names)
 
     lines = F.explode(F.transform(F.split(text_col, "\n"), place))
-    placed = docs.select(document_key(id_col, text_col).alias("doc"), lines.alias("l")).select("doc", "l.*").where(F.col("n") >= min_tokens)
+    placed = docs.select(document_key(id_col, text_col).alias("doc"), lines.alias("l")).select("doc", "l.*").where((F.col("n") >= min_tokens) | (F.octet_length("text") >= TELLING_BYTES))
     written = stored(placed, "line_places")
     places = written.drop("text")
     # Documents of each distinct line, then of each leaf; a leaf can't have more of them than its lines together.
-    counts = places.select("leaf", "line", "n", "doc").distinct().groupBy("leaf", "line", "n").agg(F.count(F.lit(1)).alias("documents"))
-    enough = counts.groupBy("leaf").agg(F.sum("documents").alias("all")).where(F.col("all") >= min_documents).select("leaf")
+    counts = places.select("leaf", "line", "n", "least", "doc").distinct().groupBy("leaf", "line", "n", "least").agg(F.count(F.lit(1)).alias("documents"))
+    enough = counts.groupBy("leaf").agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least").select("leaf")
     known = stored(counts.join(enough, "leaf", "left_semi"), "leaf_lines")
 
     # Only leaves that have several lines need their tokens; a lone line is its own template.
@@ -68,8 +82,8 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
         .select("leaf", "line", F.posexplode("tokens").alias("at", "token"))
         .select("leaf", "line", "at", F.xxhash64("token").alias("token"))
     )
-    fields = stored(texts.join(known.select("leaf", "line", "documents"), ["leaf", "line"]), "leaf_tokens")
-    constant = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all")).where(F.col("all") >= min_documents).drop("all")
+    fields = stored(texts.join(known.select("leaf", "line", "least", "documents"), ["leaf", "line"]), "leaf_tokens")
+    constant = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least").drop("all", "least")
     telling = (F.col("at") >= depth) & (F.col("token") != F.xxhash64(F.lit(FIELD)))
     # The sum of the hashes of (position, constant) names the template, whatever their order.
     named = (
@@ -82,12 +96,13 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     templates = known.join(named, ["leaf", "line"], "left").select(
         "leaf", "line", F.when(enough_words, F.col("template")).otherwise(own).alias("template")
     )
-    found = stored(places.join(templates, ["leaf", "line"]).select("doc", "part", "leaf", "template"), "line_templates")
+    found = stored(places.join(templates, ["leaf", "line"]).select("doc", "part", "leaf", "least", "template"), "line_templates")
     recurring = (
-        found.select("leaf", "template", "doc").distinct()
+        found.select("leaf", "template", "least", "doc").distinct()
         .groupBy("leaf", "template")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc").alias("first"))
-        .where(F.col("documents") >= min_documents)
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc").alias("first"), F.min("least").alias("least"))
+        .where("documents >= least")
+        .drop("least")
     )
     return found.join(recurring, ["leaf", "template"]).where(F.col("doc") != F.col("first")).select("doc", "part")
 
@@ -98,8 +113,9 @@ def drop_recurring_lines(
     """``docs`` without lines that recur across documents; adds ``n_lines`` and ``n_dropped_lines``.
 
     A template that ``min_documents`` documents share stays in the one with the
-    smallest id and goes from all others.  Lines of fewer than ``min_tokens``
-    tokens are too short to tell and stay.  Rows stay even if no line is left;
+    smallest id and goes from all others; for long passages two documents are
+    enough.  Lines of fewer than ``min_tokens`` tokens and ``TELLING_BYTES``
+    bytes are too short to tell and stay.  Rows stay even if no line is left;
     a null text stays null and has no lines.  Rows that repeat both id and
     text count as one document and are treated alike.
     """

@@ -14,3 +14,13 @@ def test_short_sentences_and_number_rows_stay(spark):
     assert left(spark, texts) == texts
     same = "He was born in Paris\n1 2 3 4"
     assert left(spark, [same] * 4) == [same, "", "", ""]
+
+
+def test_long_passages_go_from_the_second_document_on(spark):
+    passage = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    assert left(spark, [f"{passage}\nown", f"other\n{passage}"]) == [f"{passage}\nown", "other"]
+
+
+def test_lines_without_spaces_are_compared(spark):
+    line = "この図書館の本はすべて貸し出すことができます"
+    assert left(spark, [line] * 4 + ["はい"] * 4) == [line, "", "", ""] + ["はい"] * 4
