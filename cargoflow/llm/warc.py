@@ -223,15 +223,16 @@ def write_archive(rows: DataFrame, id_col: str, url_col: str, payload: str, path
     first = stored(
         prints.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "payload_firsts"
     )
-    again = prints.join(first, "digest").where("id != first").select("id", "first").distinct()
+    again = prints.join(first, "digest").where("id != first").select("id", "digest", "first").distinct()
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     revisit = F.col("first").isNotNull()
-    out = pages.join(again, "id", "left").select(
+    # An id may repeat with another payload, which is no copy.
+    out = pages.withColumn("digest", digest).join(again, ["id", "digest"], "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         urn(F.col("id")).alias("record_id"),
         F.col("url").alias("target_uri"),
         F.when(revisit, urn(F.col("first"))).alias("refers_to"),
-        F.concat(F.lit("sha256:"), digest).alias("payload_digest"),
+        F.concat(F.lit("sha256:"), F.col("digest")).alias("payload_digest"),
         size.cast("long").alias("payload_bytes"),
         F.when(~revisit, F.encode("text", "UTF-8")).alias("payload"),
     )
