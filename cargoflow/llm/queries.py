@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cargoflow.llm import (
     block_names,
     byte_bpe,
+    language_model,
     line_templates,
     main_text,
     packing,
@@ -107,3 +108,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a model that learns from six sevenths of them, beside that by word counts."""
+    docs = read_table(spark, data_dir, "documents")
+    training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return language_model.language_model_scores(docs, training, byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
