@@ -11,6 +11,7 @@ from cargoflow.llm import (
     block_names,
     byte_bpe,
     language_model,
+    lexical_search,
     line_templates,
     main_text,
     packing,
@@ -115,3 +116,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     return language_model.language_model_scores(docs, training, byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
