@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cargoflow.functions import rules
 from cargoflow.functions.locations import contains_site_code, status_location
 from cargoflow.functions.text import blank_to_null
-from cargoflow.session import ensure_checkpoint_dir
+from cargoflow.operators.sequences import running_sums
 
 LEG_COLUMNS = ["case", "location", "tx_type", "qty", "ts", "source_file", "row_no"]
 
@@ -180,22 +180,26 @@ def dedup_legs(legs: DataFrame) -> DataFrame:
     return legs.groupBy(*keys).agg(F.min("row_no").alias("row_no")).select(*LEG_COLUMNS)
 
 
-def daily_stock(legs: DataFrame, exclude=rules.NON_LOCATIONS) -> DataFrame:
-    """Opening, movements and closing stock per location and active day.
-
-    closing = running (in − out) from the first day; opening = previous
-    closing.  Idle days have no row; stock may be negative.
-    """
+def daily_movements(legs: DataFrame, exclude=rules.NON_LOCATIONS) -> DataFrame:
+    """Quantity in and out per location and day with legs."""
     valid = legs.where(F.col("location").isNotNull() & ~F.col("location").isin(list(exclude)))
     is_in = F.col("tx_type") == "IN"
     is_out = F.col("tx_type").isin("TRANSFER_OUT", "FINAL_OUT")
-    days = valid.groupBy("location", F.to_date("ts").alias("day")).agg(
+    return valid.groupBy("location", F.to_date("ts").alias("day")).agg(
         F.sum(F.when(is_in, F.col("qty")).otherwise(0)).cast("long").alias("in_qty"),
         F.sum(F.when(is_out, F.col("qty")).otherwise(0)).cast("long").alias("out_qty"),
     )
+
+
+def daily_stock(legs: DataFrame, exclude=rules.NON_LOCATIONS) -> DataFrame:
+    """Opening, movements and closing stock per location and active day.
+
+    closing = running (in − out) from the first day; opening = previous
+    closing.  Idle days have no row; stock may be negative.
+    """
     w = Window.partitionBy("location").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     closing = F.sum(F.col("in_qty") - F.col("out_qty")).over(w)
-    return days.select(
+    return daily_movements(legs, exclude).select(
         "location",
         "day",
         (closing - (F.col("in_qty") - F.col("out_qty"))).cast("long").alias("opening"),
@@ -206,26 +210,11 @@ def daily_stock(legs: DataFrame, exclude=rules.NON_LOCATIONS) -> DataFrame:
 
 
 def running_balance(legs: DataFrame) -> DataFrame:
-    """Stock per location after each leg, ordered by time, type, case, file and row.
-
-    Legs are dealt into ranges of that order, so even the legs of one location
-    at one instant spread over tasks.  Each range sums its own legs and adds
-    the total of the ranges before it.  The ranges are checkpointed: a lost
-    executor must not draw them anew.
-    """
-    order = ["ts", "tx_type", "case", "source_file", "row_no"]
-    ensure_checkpoint_dir(legs.sparkSession)
+    """Stock per location after each leg, ordered by time, type, case, file and row."""
     delta = F.when(F.col("tx_type") == "IN", F.col("qty")).otherwise(-F.col("qty"))
-    ranged = legs.withColumn("delta", delta.cast("long")).repartitionByRange("location", *order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
-    before = Window.partitionBy("location").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy("location", "_range").agg(F.sum("delta").alias("_total"))
-    opening = totals.select("location", "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
-    so_far = Window.partitionBy("location", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    balance = (F.col("_before") + F.col("_run")).cast("long")
-    return ranged.withColumn("_run", F.sum("delta").over(so_far)).join(opening, ["location", "_range"]).select(
-        "source_file", "row_no", "tx_type", "ts", "location", "case", "delta",
-        (balance - F.col("delta")).alias("opening"), balance.alias("balance"),
+    summed = running_sums(legs.withColumn("delta", delta.cast("long")), "location", ["ts", "tx_type", "case", "source_file", "row_no"], "delta", "balance")
+    return summed.select(
+        "source_file", "row_no", "tx_type", "ts", "location", "case", "delta", (F.col("balance") - F.col("delta")).alias("opening"), "balance"
     )
 
 
@@ -264,17 +253,6 @@ def stock_at(daily: DataFrame, cutoffs: DataFrame, cutoff_col: str = "cutoff") -
     return held.join(c, "cutoff").select("cutoff", "location", "closing", "day")
 
 
-def transfer_pairing_check(legs: DataFrame) -> DataFrame:
-    """Leaving legs without an arriving leg of the same file, case, time and quantity.
-
-    Each leaving leg is dated at the arrival that it leads to, so every move
-    has both.  Returns ``source_file, case, ts, qty, out_legs``.
-    """
-    arriving = F.col("tx_type") == "IN"
-    moves = legs.groupBy("source_file", "case", "ts", "qty").agg(F.count_if(arriving).alias("in_legs"), F.count_if(~arriving).alias("out_legs"))
-    return moves.where((F.col("out_legs") > 0) & (F.col("in_legs") == 0)).drop("in_legs")
-
-
 def case_sheet_rejects(case_sheet: DataFrame, warehouse_columns=rules.WAREHOUSE_COLUMNS) -> DataFrame:
     """Case-sheet rows that give no stock events, with the reason."""
     case = case_key()

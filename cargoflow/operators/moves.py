@@ -19,7 +19,8 @@ from cargoflow.operators.ledger import case_key, event_arrays
 from cargoflow.operators.months import dense, month_of, month_spine
 from cargoflow.operators.quantiles import exact_quantiles
 from cargoflow.operators.reports import AGING_BUCKETS, exact_sum
-from cargoflow.operators.transfers import distinct_legs
+from cargoflow.operators.sequences import running_sums
+from cargoflow.operators.transfers import distinct_legs, typed_legs
 
 ARRIVAL_COLUMNS = rules.WAREHOUSE_COLUMNS + rules.SITE_COLUMNS
 SITES = [name for _, name in rules.SITE_COLUMNS]
@@ -70,6 +71,26 @@ def delivered_stock(moves: DataFrame) -> DataFrame:
     return days.select("location", "day", (closing - change).alias("opening"), *amounts, closing.alias("closing"))
 
 
+def stock_before_departures(moves: DataFrame, log: DataFrame) -> DataFrame:
+    """For every logged departure: what its warehouse held just before it by ``moves``, and whether that sufficed.
+
+    Stock is everything that came in minus everything that left at a strictly
+    earlier time; moves repeated within a file count once, the log's own legs
+    don't count.  It may be negative, and is 0 before the first move.  Changes
+    of stock and departures are sorted into one sequence, and a running sum
+    gives each departure the changes before it; nothing is paired, and a busy
+    warehouse spreads over tasks.  ``enough`` is null if the quantity is.
+    """
+    side = lambda place, qty: F.struct(F.col(place).alias("location"), qty.cast("long").alias("change"))
+    counted = moves.select(*MOVE_KEY).distinct().select("ts", F.inline(F.array(side("loc_to", F.col("qty")), side("loc_from", -F.col("qty")))))
+    changes = counted.where(F.col("location") != SOURCE).groupBy("location", "ts").agg(F.sum("change").alias("change"))
+    departures = typed_legs(log).where(F.col("type") == "TRANSFER_OUT").select(canonical_location("loc_from").alias("location"), "ts", "log_id", "qty")
+    # At one instant departures come first, so they don't see its changes.
+    both = departures.withColumns({"change": F.lit(0).cast("long"), "later": F.lit(0)}).unionByName(changes.withColumn("later", F.lit(1)), allowMissingColumns=True)
+    held = running_sums(both, "location", ["ts", "later", "log_id"], "change", "available").where(F.col("later") == 0)
+    return held.select("log_id", "location", "ts", "qty", "available", (F.col("available") >= F.col("qty")).alias("enough"))
+
+
 def reconcile_with_log(moves: DataFrame, log: DataFrame) -> DataFrame:
     """Moves between warehouses per case and route, as the case sheets and as the transfer log have them.
 

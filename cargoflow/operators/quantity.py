@@ -54,11 +54,13 @@ def qty_outbound_type(legs: DataFrame) -> DataFrame:
 
 
 def qty_stock_aging(legs: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per receipt month: IN quantity received on or before ``as_of`` and its mean age in whole days."""
-    m = with_month(legs).where((F.col("tx_type") == "IN") & (F.to_date("ts") <= F.lit(as_of)))
-    return m.groupBy("month").agg(
+    """Per ledger month: IN quantity received on or before ``as_of`` and its mean age in whole days, both 0 where none was."""
+    m = with_month(legs)
+    counted = m.where((F.col("tx_type") == "IN") & (F.to_date("ts") <= F.lit(as_of)))
+    received = counted.groupBy("month").agg(
         F.sum("qty").cast("long").alias("qty"), F.avg(F.datediff(F.lit(as_of), F.to_date("ts"))).alias("mean_aging")
     )
+    return dense(received, month_spine(m), [], {"qty": 0, "mean_aging": 0.0}).select("month", "qty", "mean_aging")
 
 
 def approx_cases_per_month(events: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cargoflow.session import ensure_checkpoint_dir
+
 
 def _edge_rows(d: DataFrame, gb: list[str], order: list[str], fields: Column, k: int, descending: bool, name: str) -> DataFrame:
     keys = [F.col(c).desc() for c in order] if descending else [F.col(c) for c in order]
@@ -95,3 +97,22 @@ def day_bucket(ts: str | Column, days: int = 1) -> Column:
     """Bucket of a timestamp by calendar days; never decreases as time goes on."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")) / days)
+
+
+def running_sums(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` (long) over the rows of the same ``key`` up to this one.
+
+    Rows are dealt into ranges of the whole order, so even the rows of one key
+    at one instant spread over tasks.  Each range sums its own rows and adds
+    the total of the ranges before it.  The ranges are checkpointed: a lost
+    executor must not draw them anew.  Rows that are equal in ``order`` come in
+    any order.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(key, "_range").agg(F.sum(value).alias("_total"))
+    opening = totals.select(key, "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn("_run", F.sum(value).over(so_far)).join(opening, [key, "_range"])
+    return summed.withColumn(name, (F.col("_before") + F.col("_run")).cast("long")).drop("_before", "_run", "_range")

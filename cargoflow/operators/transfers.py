@@ -112,6 +112,67 @@ def transfer_pairs(log: DataFrame) -> DataFrame:
     )
 
 
+def nearest_counterparts(seekers: DataFrame, targets: DataFrame, span: int) -> DataFrame:
+    """For each of ``seekers(case_no, id, at, place)``: the first of ``targets`` (same columns) of its case that isn't before it.
+
+    It must be at most ``span`` later and at another place; of equal times the
+    lowest id counts.  Returns ``id, other, gap``, without seekers that have
+    none.  Every case is cut into stretches of ``span``.  A stretch also holds
+    the targets of the next one, so each is searched alone, in one sorted pass.
+    """
+    bucket = F.floor(F.col("at") / span)
+    near = targets.select("*", F.explode(F.array(bucket, bucket - 1)).alias("_bucket")).withColumn("_target", F.lit(1))
+    back = Window.partitionBy("case_no", "_bucket").orderBy(F.desc("at"), F.desc("_target"), F.desc("id"))
+    so_far = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The first target of a run at one place knows the one after the run; the others of the run take it from there.
+    itself = F.struct("id", "at", "place")
+    changes = F.when(F.lag("place").over(back) != F.col("place"), F.lag(itself).over(back))
+    near = near.withColumn("_next", itself).withColumn("_change", changes).withColumn("_else", F.last("_change", ignorenulls=True).over(so_far)).drop("_change")
+    rows = near.unionByName(seekers.withColumns({"_bucket": bucket, "_target": F.lit(0)}), allowMissingColumns=True)
+    pair = F.last(F.when(F.col("_target") == 1, F.struct("_next", "_else")), ignorenulls=True).over(so_far)
+    found = rows.withColumn("_pair", pair).where(F.col("_target") == 0)
+    best = F.when(F.col("_pair._next.place") != F.col("place"), F.col("_pair._next")).otherwise(F.col("_pair._else"))
+    return found.select("id", best["id"].alias("other"), (best["at"] - F.col("at")).alias("gap")).where(F.col("gap") <= span)
+
+
+def orphan_leg_repair(log: DataFrame, days: int = 7) -> DataFrame:
+    """Legs without a counterpart, matched across mistyped routes: one row per match and per leg that stays alone.
+
+    A departure and an arrival of one case match if the arrival is at most
+    ``days`` later and not at the place left.  The closest match first, each
+    leg once; ties go to the lower departure, then arrival id.  Each round
+    matches all legs that are each other's closest, which gives the same
+    pairs: no other match could use up one of the two before.  Rounds are
+    checkpointed.
+    """
+    spark = log.sparkSession
+    ensure_checkpoint_dir(spark)
+    pairs = transfer_pairs(log).where(F.col("out_id").isNull() | F.col("in_id").isNull())
+    alone = pairs.select(F.coalesce("out_id", "in_id").alias("id"), F.col("out_id").isNotNull().alias("leaving"))
+    legs = log.select(F.col("log_id").alias("id"), *LEG_KEY, "qty", F.unix_micros(F.col("ts").cast("timestamp")).alias("at")).join(alone, "id").checkpoint()
+    leaving, arriving = legs.where("leaving"), legs.where("not leaving")
+    free_out = leaving.select("case_no", "id", "at", F.col("loc_from").alias("place"))
+    free_in = arriving.select("case_no", "id", "at", F.col("loc_to").alias("place"))
+    span, matches = days * 86_400_000_000, spark.createDataFrame([], "out_id long, in_id long")
+    back_in_time = lambda rows: rows.withColumn("at", -F.col("at"))
+    while True:
+        ahead = nearest_counterparts(free_out, free_in, span).select(F.col("id").alias("out_id"), F.col("other").alias("in_id"))
+        behind = nearest_counterparts(back_in_time(free_in), back_in_time(free_out), span).select(F.col("other").alias("out_id"), F.col("id").alias("in_id"))
+        mutual = ahead.join(behind, ["out_id", "in_id"]).checkpoint()
+        if mutual.isEmpty():
+            break
+        matches = matches.union(mutual)
+        free_out = free_out.join(mutual.select(F.col("out_id").alias("id")), "id", "left_anti").checkpoint()
+        free_in = free_in.join(mutual.select(F.col("in_id").alias("id")), "id", "left_anti").checkpoint()
+    named = lambda rows, side: rows.select(F.col("id").alias(f"{side}_id"), F.struct("case_no", "loc_from", "loc_to", "qty", "at").alias(f"_{side}"))
+    both = named(leaving, "out").join(matches, "out_id", "left").join(named(arriving, "in"), "in_id", "full")
+    return both.select(
+        F.coalesce("_out.case_no", "_in.case_no").alias("case_no"), "out_id", "in_id",
+        F.coalesce("_out.loc_from", "_in.loc_from").alias("loc_from"), F.coalesce("_in.loc_to", "_out.loc_to").alias("loc_to"),
+        ((F.col("_in.at") - F.col("_out.at")) / 3.6e9).alias("hours"), (F.col("_in.qty") - F.col("_out.qty")).cast("long").alias("qty_diff"),
+    )
+
+
 def transit_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of transit hours per route, with the exact pair count."""
     p = transfer_pairs(log).where(F.col("out_id").isNotNull() & F.col("in_id").isNotNull())

@@ -25,6 +25,11 @@ def move_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.reconcile_with_log(cargo_moves(spark, data_dir), table(spark, data_dir, "transfer_log"))
 
 
+def transfer_stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock just before every logged departure."""
+    return M.stock_before_departures(cargo_moves(spark, data_dir), table(spark, data_dir, "transfer_log"))
+
+
 def on_hand_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.on_hand_aging(table(spark, data_dir, "case_sheet"))
 

@@ -63,7 +63,9 @@ FROM (SELECT DISTINCT dimension, value FROM g) k CROSS JOIN spine s
 LEFT JOIN g ON g.dimension = k.dimension AND g.value = k.value AND g.month = s.month
 """
 
-QTY_STOCK_AGING_SQL = _LEGS + """
-SELECT month, CAST(sum(qty) AS BIGINT) AS qty, avg(date_diff('day', CAST(ts AS DATE), DATE '2026-01-01')) AS mean_aging
-FROM m WHERE tx_type = 'IN' AND CAST(ts AS DATE) <= DATE '2026-01-01' GROUP BY 1
+QTY_STOCK_AGING_SQL = _LEGS + """, g AS (
+  SELECT month, sum(qty) AS qty, avg(date_diff('day', CAST(ts AS DATE), DATE '2026-01-01')) AS mean_aging
+  FROM m WHERE tx_type = 'IN' AND CAST(ts AS DATE) <= DATE '2026-01-01' GROUP BY 1
+)
+SELECT s.month, CAST(coalesce(g.qty, 0) AS BIGINT) AS qty, coalesce(g.mean_aging, 0) AS mean_aging FROM spine s LEFT JOIN g ON g.month = s.month
 """

@@ -29,6 +29,11 @@ def transfer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.transfer_repair(_log(spark, data_dir))
 
 
+def orphan_leg_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs without a counterpart, matched across mistyped routes."""
+    return X.orphan_leg_repair(_log(spark, data_dir))
+
+
 def transit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.transit_quantiles(_log(spark, data_dir))
 

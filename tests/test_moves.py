@@ -1,10 +1,12 @@
 """Cargo moves, deliveries and shipments on small made-up sheets with expected values."""
 
+import collections
 import datetime as dt
 
 from cargoflow.operators import moves as M
 from cargoflow.operators import schema, shipments
 from cargoflow.sources.invoices import invoice_load
+from cargoflow.sources.tables import read_table
 
 from .helpers import d, like_table
 
@@ -26,6 +28,29 @@ def test_moves_name_origin_and_destination(spark, data_dir):
     ]
 
 
+def test_stock_before_departures_equals_nested_loop(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    moves = M.cargo_moves(read_table(spark, data, "case_sheet"))
+    log = read_table(spark, data, "transfer_log")
+    # Half of the departures leave at the very time of a move, which must not count yet.
+    times = [r.ts for r in moves.select("ts").distinct().orderBy("ts").limit(400).collect()]
+    legs = [r.asDict() for r in log.orderBy("log_id").limit(400).collect()]
+    for i, leg in enumerate(legs):
+        leg["ts"] = times[i % len(times)] if i % 2 else leg["ts"]
+    got = M.stock_before_departures(moves, spark.createDataFrame([tuple(leg[c] for c in log.columns) for leg in legs], log.schema)).collect()
+    changes = collections.defaultdict(list)
+    for m in moves.select(*M.MOVE_KEY).distinct().collect():
+        changes[m.loc_to].append((m.ts, m.qty))
+        changes[m.loc_from].append((m.ts, -m.qty))
+    departures = [leg for leg in legs if leg["tx_type"].upper().replace(" ", "_") == "TRANSFER_OUT"]
+    want = set()
+    for leg in departures:
+        place = "DSV Indoor" if leg["loc_from"] == "Hauler Indoor" else leg["loc_from"]
+        held = sum(q for ts, q in changes[place] if ts < leg["ts"])
+        want.add((leg["log_id"], place, leg["ts"], leg["qty"], held, None if leg["qty"] is None else held >= leg["qty"]))
+    assert len(got) == len(departures) and {tuple(r) for r in got} == want
+
+
 def test_delivered_cargo_leaves_stock(spark, data_dir):
     rows = M.delivered_stock(M.cargo_moves(sheet(spark, data_dir))).collect()
     assert {(r.location, r.day.day): tuple(r)[2:] for r in rows} == {

@@ -60,3 +60,16 @@ def test_bundles_write_every_report_in_order(spark, data_root):
     got = {r.report: r.rows for r in many}
     assert got["monthly_dashboard"] == R.monthly_dashboard(R.shipments(inputs["case_sheet"])).count()
     assert got["dataset_totals"] == 1
+
+
+def test_stock_job_writes_the_pairing_of_its_moves(spark, data_dir):
+    import tempfile
+
+    from cargoflow.plans.stock_job import run_stock_job
+
+    from .helpers import d, like_table
+
+    # Two boxes of one case move together: the leaving legs are equal and count once, the arrivals go to two places.
+    rows = [{"source_file": "a", "row_no": i, "case_no": "CX-1", "pkg": 2, "dsv_indoor": d(1, 1), c: d(1, 5)} for i, c in enumerate(["mosb", "dsv_mzp"])]
+    job = run_stock_job(spark, like_table(spark, data_dir, "case_sheet", rows), None, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert [tuple(r) for r in job.pairing.select("case", "moves", "out_qty", "in_qty", "diff", "balanced").collect()] == [("CX-1", 2, 2, 4, 2, False)]

@@ -91,3 +91,13 @@ def test_invoice_match_small(spark, data_root):
     ])
     got = {r.month.month: (r.invoices, r.matched, r.match_rate, r.qty_diff) for r in invoice_match(invoice_load(lines), cs).collect()}
     assert got == {1: (2, 1, 0.5, 1007.0), 2: (1, 1, 1.0, -1.0)}
+
+
+def test_stock_aging_covers_every_ledger_month(spark):
+    from cargoflow.operators.quantity import qty_stock_aging
+
+    legs = [("IN", 4, dt.datetime(2024, 1, 30)), ("IN", 2, dt.datetime(2024, 1, 31, 23)), ("TRANSFER_OUT", 4, dt.datetime(2024, 3, 1)), ("IN", 9, dt.datetime(2024, 5, 2))]
+    rows = qty_stock_aging(spark.createDataFrame(legs, "tx_type string, qty long, ts timestamp_ntz"), dt.date(2024, 2, 10)).orderBy("month").collect()
+    month = lambda m: dt.date(2024, m, 1)
+    # Received after the date, or only sent on: the month is there, with zeros.
+    assert [tuple(r) for r in rows] == [(month(1), 6, 10.5), (month(2), 0, 0.0), (month(3), 0, 0.0), (month(4), 0, 0.0), (month(5), 0, 0.0)]

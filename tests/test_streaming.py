@@ -5,9 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cargoflow.operators.ledger import stock_ledger
+from cargoflow.functions import rules
+from cargoflow.operators.ledger import daily_stock, stock_ledger
 from cargoflow.operators.transfers import hourly_flow, transfer_mismatch
 from cargoflow.sources.invoices import invoice_load
+from cargoflow.streaming.daily_stock import refresh_daily_stock
 from cargoflow.streaming.ingest import INVOICE_COLUMNS, ingest_case_sheets, ingest_invoices
 from cargoflow.streaming.transfers import stream_hourly_flow, stream_reconcile
 
@@ -73,6 +75,27 @@ def test_replayed_batch_keeps_its_files(spark, data_root):
     assert rows_of(got.select(*INVOICE_COLUMNS)) == rows_of(want)
 
 
+def test_refreshed_daily_stock_equals_batch(spark, data_dir):
+    sheet = spark.read.parquet(os.path.join(data_dir, "case_sheet.parquet"))
+    # Small files by case, so that legs of all months come in every wave, and one wave with a single leg of an old month.
+    files = sheet.withColumn("source_file", F.concat("source_file", F.lit("-"), F.pmod(F.hash("case_no"), F.lit(5)).cast("string")))
+    old = sheet.where("case_no is not null and mosb is not null").orderBy("mosb", "row_no").limit(1)
+    nothing = {c: F.lit(None).cast("timestamp_ntz" if sheet.schema[c].dataType.typeName() == "timestamp_ntz" else "timestamp") for c, _ in rules.WAREHOUSE_COLUMNS if c != "mosb"}
+    late = old.withColumns({"source_file": F.lit("late.xlsx"), **nothing})
+    waves = [files.where("source_file not like '%-1'"), files.where("source_file like '%-1' or source_file like '%-2'"), late]
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seen = None
+    for i, wave in enumerate(waves):
+        wave.write.parquet(f"{base}/landing/w{i}")
+        got = refresh_daily_stock(spark, f"{base}/landing/*", sheet.schema, f"{base}/table", f"{base}/checkpoint")
+        seen = wave if seen is None else seen.union(wave.join(seen.select("source_file").distinct(), "source_file", "left_anti").select(seen.columns))
+        want = daily_stock(stock_ledger(seen))
+        assert rows_of(got) == rows_of(want)
+    # The late leg rewrote its own month and no other.
+    written = [[d for d in os.listdir(f"{base}/table/days/batch_id={i}") if d.startswith("month=")] for i in range(3)]
+    assert len(written[2]) == 1 and len(written[0]) > 5
+
+
 def stream_waves(spark, log, job):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, out, ckpt = f"{base}/landing", f"{base}/result", f"{base}/ckpt"

@@ -99,3 +99,47 @@ def test_hourly_flow_totals(spark, data_root):
     typed = X.typed_legs(lg)
     assert h["sum(out_legs)"] == typed.where("type = 'TRANSFER_OUT'").count()
     assert h["sum(in_legs)"] == typed.where("type = 'TRANSFER_IN'").count()
+
+
+def greedy_matches(legs, days=7):
+    """The closest departure and arrival first, over and over; ``legs`` are orphans."""
+    pairs = sorted(
+        (i["ts"] - o["ts"], o["log_id"], i["log_id"])
+        for o in legs for i in legs
+        if o["out"] and not i["out"] and o["case_no"] == i["case_no"] and o["loc_from"] != i["loc_to"]
+        and dt.timedelta(0) <= i["ts"] - o["ts"] <= dt.timedelta(days=days)
+    )
+    used, found = set(), set()
+    for _, o, i in pairs:
+        if not {o, i} & used:
+            used |= {o, i}
+            found.add((o, i))
+    return found | {(x["log_id"], None) if x["out"] else (None, x["log_id"]) for x in legs if x["log_id"] not in used}
+
+
+def test_orphans_equal_greedy_matching(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for k in range(900):
+        # One case has a third of all legs; times tie often, and many routes don't fit together.
+        case = "HOT" if k % 3 == 0 else f"C{rng.integers(12)}"
+        place = [str(x) for x in rng.choice(list("ABCD"), 2, replace=False)]
+        rows.append((case, *place, ["TRANSFER_OUT", "transfer in"][rng.integers(2)], None if k % 50 == 0 else int(rng.integers(1, 9)), t(int(rng.integers(0, 400)) * 180)))
+    table = log(spark, rows)
+    pairs = X.transfer_pairs(table).collect()
+    alone = {p.out_id if p.in_id is None else p.in_id for p in pairs if p.out_id is None or p.in_id is None}
+    legs = {r.log_id: {**r.asDict(), "out": "OUT" in r.tx_type.upper()} for r in table.collect()}
+    got = X.orphan_leg_repair(table).collect()
+    assert len(got) == len({(r.out_id, r.in_id) for r in got})
+    assert {(r.out_id, r.in_id) for r in got} == greedy_matches([legs[i] for i in alone])
+    for r in got:
+        o, i = legs.get(r.out_id), legs.get(r.in_id)
+        assert (r.loc_from, r.loc_to) == ((o or i)["loc_from"], (i or o)["loc_to"])
+        both = o and i
+        assert r.hours == ((i["ts"] - o["ts"]).total_seconds() / 3600 if both else None)
+        assert r.qty_diff == (i["qty"] - o["qty"] if both and None not in (i["qty"], o["qty"]) else None)
+
+
+def test_no_orphans(spark):
+    rows = [("C", "A", "B", "TRANSFER_OUT", 1, t(0)), ("C", "A", "B", "TRANSFER_IN", 1, t(5))]
+    assert X.orphan_leg_repair(log(spark, rows)).count() == 0 and X.orphan_leg_repair(log(spark, [])).count() == 0
