@@ -72,22 +72,30 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     enough = counts.groupBy("leaf").agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least").select("leaf")
     known = stored(counts.join(enough, "leaf", "left_semi"), "leaf_lines")
 
-    # Only leaves that have several lines need their tokens; a lone line is its own template.
-    several = stored(known.groupBy("leaf").count().where("count > 1").select("leaf"), "wide_leaves")
-    texts = (
-        written.select("leaf", "line", "text")
-        .join(several, "leaf", "left_semi")
-        .select("leaf", "line", tokens_of(F.col("text")).alias("tokens"))
-        .distinct()
-        .select("leaf", "line", F.posexplode("tokens").alias("at", "token"))
-        .select("leaf", "line", "at", F.xxhash64("token").alias("token"))
+    # A lone line is its own template, and so is one too short for enough constants; only other leaves need their tokens.
+    several = stored(known.where(F.col("n") >= depth + ENOUGH_WORDS).groupBy("leaf").count().where("count > 1").select("leaf"), "wide_leaves")
+    lines = known.join(several, "leaf", "left_semi").select("leaf", "line", "n", "least", "documents")
+    texts = stored(
+        written.join(several, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("text").alias("text")).join(lines, ["leaf", "line"]),
+        "leaf_texts",
+    ).withColumn("tokens", F.slice(tokens_of(F.col("text")), depth + 1, 1 << 30)).drop("text")
+    # Of a template's other tokens, two thirds are constants.  So one of the first third and one more is, and most
+    # leaves, in which lines meet by chance, go after a look at these few.
+    few = F.slice("tokens", 1, F.floor((F.col("n") - depth) / 3).cast("int") + 1)
+    probes = texts.select("leaf", "least", "documents", F.posexplode(few).alias("at", "token")).where(F.col("token") != FIELD)
+    shared = probes.groupBy("leaf", F.xxhash64("at", "token").alias("probe")).agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least")
+    promising = shared.select("leaf").distinct()
+    fields = stored(
+        texts.join(promising, "leaf", "left_semi")
+        .select("leaf", "line", "least", "documents", F.posexplode("tokens").alias("at", "token"))
+        .where(F.col("token") != FIELD)
+        .withColumn("token", F.xxhash64("token")),
+        "leaf_tokens",
     )
-    fields = stored(texts.join(known.select("leaf", "line", "least", "documents"), ["leaf", "line"]), "leaf_tokens")
     constant = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least").drop("all", "least")
-    telling = (F.col("at") >= depth) & (F.col("token") != F.xxhash64(F.lit(FIELD)))
     # The sum of the hashes of (position, constant) names the template, whatever their order.
     named = (
-        fields.where(telling).join(constant, ["leaf", "at", "token"])
+        fields.join(constant, ["leaf", "at", "token"])
         .groupBy("leaf", "line")
         .agg(F.sum(F.xxhash64("at", "token").cast("decimal(20,0)")).alias("template"), F.count(F.lit(1)).alias("constants"))
     )
