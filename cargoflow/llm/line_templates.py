@@ -135,7 +135,8 @@ def drop_recurring_lines(
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(parts))
     text = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(left, lambda i: F.get(all_lines, i)), "\n"))[0]
     counts = {"n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).cast("long"), "n_dropped_lines": F.when(F.col(parts).isNull(), 0).otherwise(F.size(parts)).cast("long")}
-    joined = docs.withColumn(named, document_key(id_col, text_col)).join(dropped, F.col(named) == F.col(at), "left")
+    # The dropped lines grow with the documents, so this join shuffles at every size and never gathers them for a broadcast.
+    joined = docs.withColumn(named, document_key(id_col, text_col)).join(dropped.hint("merge"), F.col(named) == F.col(at), "left")
     return joined.select(
         *(F.when(F.col(parts).isNull(), F.col(c)).otherwise(text).alias(c) if c == text_col else F.col(c) for c in docs.columns if c.lower() not in counts),
         *(c.alias(name) for name, c in counts.items()),
