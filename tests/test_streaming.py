@@ -1,7 +1,9 @@
 """Incremental and streaming jobs equal their batch results, across restarts and re-landed files."""
 
+import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cargoflow.operators.transfers import hourly_flow, transfer_mismatch
 from cargoflow.sources.invoices import invoice_load
 from cargoflow.streaming.daily_stock import refresh_daily_stock
 from cargoflow.streaming.ingest import INVOICE_COLUMNS, ingest_case_sheets, ingest_invoices
+from cargoflow.streaming.overdue import watch_overdue_transfers
 from cargoflow.streaming.transfers import stream_hourly_flow, stream_reconcile
 
 from .conftest import rows_of
@@ -117,3 +120,36 @@ def test_stream_hourly_equals_batch(spark, data_root):
     log = spark.read.parquet(os.path.join(data_root, "sf0.001", "transfer_log.parquet"))
     got = stream_waves(spark, log, stream_hourly_flow)
     assert rows_of(got) == rows_of(hourly_flow(log))
+
+
+def plain_overdue(legs, days=7):
+    """Overdue moves by asking at every time at which anything changes."""
+    first, until = {}, max(leg.logged_at for leg in legs)
+    for leg in legs:
+        key = (leg.case_no, leg.loc_from, leg.loc_to, leg.tx_type.upper().replace(" ", "_"), leg.qty, leg.ts)
+        first[key] = min(first.get(key, leg.logged_at), leg.logged_at)
+    moves = defaultdict(list)
+    for (*move, kind, qty, _), at in first.items():
+        moves[tuple(move)].append((at + dt.timedelta(days=days), qty or 0) if kind == "TRANSFER_OUT" else (at, -(qty or 0)))
+    rows = set()
+    for move, steps in moves.items():
+        for t in sorted(at for at, _ in steps if at <= until):
+            missing = sum(q for at, q in steps if at <= t)
+            if missing > 0:
+                rows.add((*move, t, missing, max(sum(q for _, q in steps), 0)))
+                break
+    return rows
+
+
+def test_overdue_transfers_in_any_order(spark, data_root):
+    log = spark.read.parquet(os.path.join(data_root, "sf0.001", "transfer_log.parquet"))
+    want = plain_overdue(log.collect())
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Newest legs first, and legs of one move apart, so that settled moves open again.
+    when = F.when(F.col("log_id") % 5 == 0, 2).when(F.year("logged_at") > 2024, 0).otherwise(1)
+    for wave in range(3):
+        log.where(when == wave).write.parquet(f"{base}/landing/w{wave}")
+        got = watch_overdue_transfers(spark, f"{base}/landing/*", log.schema, f"{base}/table", f"{base}/checkpoint")
+    assert want and {tuple(r) for r in got.collect()} == want and got.count() == len(want)
+    # What waits is far less than the log.
+    assert spark.read.parquet(f"{base}/table/open/batch_id=2").count() < 0.1 * log.count()
