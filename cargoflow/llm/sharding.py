@@ -93,5 +93,5 @@ def assign_shards(
     return (
         numbered.join(F.broadcast(table), F.col(cell) == F.col(at))
         .withColumn(shares, share)
-        .select(*(F.col(c) for c in rows.columns if c not in ("shard", "slot")), F.col(shares)["shard"].alias("shard"), (F.col(shares)["slot"] + nth - F.col(shares)["low"]).alias("slot"))
+        .select(*(F.col(c) for c in rows.columns if c.lower() not in ("shard", "slot")), F.col(shares)["shard"].alias("shard"), (F.col(shares)["slot"] + nth - F.col(shares)["low"]).alias("slot"))
     )

@@ -99,6 +99,8 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert max(map(len, by_shard.values())) - min(map(len, by_shard.values())) <= 1
     assert all(sorted(slots) == list(range(len(slots))) for slots in by_shard.values())
     assert sharding.assign_shards(rows.limit(0), "doc_id", 7).count() == 0
+    clashing = spark.createDataFrame([(1, "old", 9)], "doc_id long, SHARD string, Slot int")
+    assert [(r.doc_id, r.shard, r.slot) for r in sharding.assign_shards(clashing, "doc_id", 1).select("doc_id", "shard", "slot").collect()] == [(1, 0, 0)]
 
 
 def test_headroom_limits_movement():
