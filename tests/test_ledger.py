@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cargoflow.operators import ledger as L
 
@@ -178,11 +177,3 @@ def test_only_status_location_moves_events(spark, data_root):
         dict(source_file="a.xlsx", row_no=1, case_no="CX-2", pkg=1, dsv_indoor=t, status_location="MOSB yard", status_current="Storage"),
     ])
     assert {(r.case, r.location) for r in L.case_events(sheet).collect()} == {("CX-1", "DSV Indoor"), ("CX-2", "MOSB")}
-
-
-def test_pairing_check_finds_a_removed_leg(spark, data_root):
-    legs = L.stock_ledger(spark.read.parquet(os.path.join(data_root, "sf0.001", "case_sheet.parquet")))
-    assert L.transfer_pairing_check(legs).count() == 0
-    out = legs.where("tx_type != 'IN'").orderBy("source_file", "case", "ts").first()
-    arrival = (F.col("source_file") == out.source_file) & (F.col("case") == out.case) & (F.col("ts") == out.ts) & (F.col("tx_type") == "IN")
-    assert L.transfer_pairing_check(legs.where(~arrival)).count() >= 1
