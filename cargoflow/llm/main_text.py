@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Weights = dict[str, float]
+Weights = dict[int, float]
 
 # Elements whose content is never shown as text.
 UNSEEN = "script|style|noscript|template|textarea|title|svg|iframe|object|canvas|select"
@@ -37,6 +38,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 LABELLED = "article"
 # Elements that hold the page or its main text; names on them or on what contains them tell of a layout.
 FRAMES = {"html", "body", "main", LABELLED}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Keys share this many weights by their hash, so every key counts and the weights stay small at any number of sites.
+SLOTS = 1 << 18
 # Elements whose end tag may be missing: what opens next closes them, unless one of the last set lies between.
 _BLOCKS = set(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul "
@@ -58,74 +62,96 @@ _PART = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NUMBER = re.compile(r"[-_]*[0-9]+")
 
 
 class Element:
-    """An open element: its name, the keys its words are scored by, and whether it surrounds or is main text."""
+    """An element: the slots its words are scored by, and whether it surrounds or is main text.
 
-    __slots__ = ("parent", "hinted", "around", "keys", "labelled", "name")
+    The labelled element counts as a ``div`` here, so that its tag tells
+    nothing that other pages don't tell as well.
+    """
+
+    __slots__ = ("parent", "name", "tag", "hinted", "around", "beside", "framed", "headed", "sections", "own", "labelled")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
         names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
-        self.name = name
-        self.around = bool(parent and parent.around) or name in AROUND or (name == "header" and not (parent and parent.labelled))
-        self.parent = parent
-        self.hinted = name not in FRAMES and bool(names and AROUND_NAMES.search(names))
+        self.name, self.parent = name, parent
+        self.tag = "div" if name == LABELLED else name
+        self.around = bool(parent and parent.around) or name in AROUND or (name == "header" and parent.name in ("page", "html", "body"))
+        self.hinted = bool(names and AROUND_NAMES.search(names))
+        self.beside = self.framed = self.headed = False
         self.labelled = bool(parent and parent.labelled) or name == LABELLED
-        section = f"in {name} {names}".strip() if names or name in (LABELLED, "main", "section", "body") else parent.keys[0] if parent else "in page"
-        self.keys = (section, parent.keys[1] if name in INLINE and name != "a" and parent else f"of {name}")
+        words = {f"in {w}" for w in _NUMBER.sub("", names.lower()).split()} or ({f"in {name}"} if name in ("main", "section", "body") or not parent else None)
+        self.sections = [slot(w) for w in sorted(words)] if words else parent.sections
+        self.own = parent.own if name in INLINE and name != "a" and parent else slot(f"of {self.tag}")
 
 
-    @property
-    def beside(self) -> bool:
-        """Whether a class or id, here or further out up to the next frame, names surroundings."""
-        element = self
-        while element and element.name not in FRAMES:
-            if element.hinted:
-                return True
-            element = element.parent
-        return False
+def slot(key: str) -> int:
+    """Number of the weight that a key uses."""
+    return crc32(key.encode()) % SLOTS
 
 
-def parts(html: str) -> Iterator[tuple[str | None, str | None, Element]]:
-    """``(tag, text, element)`` for every tag and piece of text, in page order; one of the first two is None."""
+def parts(html: str) -> list[tuple[str | None, str | None, Element]]:
+    """``(tag, text, element)`` for every tag and piece of text, in page order; one of the first two is None.
+
+    What contains the page's first ``h1`` or a frame isn't beside the main text,
+    whatever its class says.  A ``header`` right in the body or without a
+    heading is the page's own and surrounds the text.
+    """
     page = Element("page", "", None)
-    stack, opened = [page], Counter()
+    stack, opened, elements, seen = [page], Counter(), [page], []
+    headline = False
     for m in _PART.finditer(html):
         text, name = m["text"], m["name"]
         if text is not None:
-            yield None, text, stack[-1]
+            seen.append((None, text, stack[-1]))
         elif name:
             name = name.lower()
-            if not m["end"]:
-                for openers, ended, walls in IMPLIED_ENDS:
-                    if name in openers and any(opened[e] for e in ended):
-                        at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in ended or stack[i].name in walls), 0)
-                        if at and stack[at].name in ended:
-                            opened.subtract(e.name for e in stack[at:])
-                            del stack[at:]
-                if name in FRAMES:
-                    for outer in stack:
-                        outer.hinted = False
-                element = Element(name, m["attributes"], stack[-1])
-                yield name, None, element
-                if name not in VOID and not m["attributes"].endswith("/"):
-                    stack.append(element)
-                    opened[name] += 1
-            else:
-                yield name, None, stack[-1]
+            if m["end"]:
+                seen.append(("div" if name == LABELLED else name, None, stack[-1]))
                 if opened[name]:
                     while (closed := stack.pop().name) != name:
                         opened[closed] -= 1
                     opened[name] -= 1
-
-
-def learn_weights(pages: DataFrame, html_col: str = "html", max_keys: int = 10_000) -> Weights:
-    """Log-odds of being main text for each key of words and tags, from pages that mark theirs as ``<article>``.
-
-    Pages without that element teach nothing.  All labelled pages count; the
-    ``max_keys`` most frequent keys reach the driver, and rarer ones score as
-    unknown.
+                continue
+            for openers, ended, walls in IMPLIED_ENDS:
+                if name in openers and any(opened[e] for e in ended):
+                    at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in ended or stack[i].name in walls), 0)
+                    if at and stack[at].name in ended:
+                        opened.subtract(e.name for e in stack[at:])
+                        del stack[at:]
+            element = Element(name, m["attributes"], stack[-1])
+            elements.append(element)
+            seen.append((element.tag, None, element))
+            first = name == "h1" and not headline and not element.around
+            headline |= first
+            if first or name in FRAMES:
+                mark(stack, "framed")
+            if name in HEADINGS:
+                mark(stack, "headed")
+            if name not in VOID and not m["attributes"].endswith("/"):
+                stack.append(element)
+                opened[name] += 1
+    for element in elements[1:]:  # parents come first
+        element.around |= element.parent.around or (element.name == "header" and not element.headed)
+        element.beside = element.name not in FRAMES and (element.parent.beside or (element.hinted and not element.framed))
+    return seen
+
+
+def mark(stack: list[Element], flag: str) -> None:
+    """Set a flag on all open elements; what contains a marked one is marked already."""
+    for element in reversed(stack):
+        if getattr(element, flag):
+            break
+        setattr(element, flag, True)
+
+
+def learn_weights(pages: DataFrame, html_col: str = "html") -> Weights:
+    """Log-odds of being main text for each slot of words and tags, from pages that mark theirs as ``<article>``.
+
+    Pages without that element teach nothing; all others count, with each of
+    their keys.  At most ``SLOTS`` sums reach the driver.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,42 +163,52 @@ def learn_weights(pages: DataFrame, html_col: str = "html", max_keys: int = 10_0
                         continue  # a hint against the label: neither is sure
                     to = inside if element.labelled and not element.around else outside
                     if tag:
-                        to[f"tag {tag}"] += 1
-                    elif words := len(text.split()):
-                        for key in element.keys:
+                        to[slot(f"tag {tag}")] += 1
+                    elif not element.around and (words := len(text.split())):
+                        for key in (*element.sections, element.own):
                             to[key] += words
             keys = list(inside | outside)
             yield pd.DataFrame({"key": keys, "inside": [inside[k] for k in keys], "outside": [outside[k] for k in keys]})
 
     html = F.col(html_col)
-    counted = pages.where(html.contains("<" + LABELLED)).select(html.alias("html")).mapInPandas(count, "key string, inside long, outside long")
-    most = counted.groupBy("key").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).orderBy(F.desc(F.col("i") + F.col("o")), "key")
-    return {r["key"]: math.log((r["i"] + 1) / (r["o"] + 1)) for r in most.limit(max_keys).collect()}
+    counted = pages.where(html.contains("<" + LABELLED)).select(html.alias("html")).mapInPandas(count, "key int, inside long, outside long")
+    sums = counted.groupBy("key").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o"))
+    return {r["key"]: math.log((r["i"] + 1) / (r["o"] + 1)) for r in sums.collect()}
 
 
 def word_score(element: Element, weights: Weights) -> float:
-    """Score of each word right in ``element``."""
+    """Score of each word right in ``element``: the mean over the names of its section, and its tag's own."""
     if element.around:
         return -5.0
-    known = [weights[k] for k in element.keys if k in weights]
+    names = [weights[k] for k in element.sections if k in weights]
+    known = [sum(names) / len(names)] if names else []
+    if element.own in weights:
+        known.append(weights[element.own])
     return max(-5.0, min(5.0, sum(known) if known else 1.0)) - HINT * element.beside
 
 
-def main_text(html: str | None, weights: Weights) -> str:
-    """Text of the region with the best score, one line per block; empty if nothing scores positive."""
+def best_region(scores: Iterable[float]) -> tuple[int, int]:
+    """Start and end of the contiguous run with the greatest sum, by one scan; ``(0, 0)`` if no sum is positive.
+
+    Of equal runs, the one that ends first wins, and of these the shortest.
+    """
     best = total = 0.0
     start = low = high = 0
-    seen = list(parts(html or ""))
-    for i, (tag, text, element) in enumerate(seen):
-        if tag:
-            score = min(weights.get(f"tag {tag}", 0.0), -0.01)
-        else:
-            score = word_score(element, weights) * len(text.split())
+    for i, score in enumerate(scores):
         if total <= 0:
             total, start = 0.0, i
         total += score
         if total > best:
             best, low, high = total, start, i + 1
+    return low, high
+
+
+def main_text(html: str | None, weights: Weights) -> str:
+    """Text of the region with the best score, one line per block; empty if nothing scores positive."""
+    seen = parts(html or "")
+    low, high = best_region(
+        min(weights.get(slot(f"tag {tag}"), 0.0), -0.01) if tag else word_score(element, weights) * len(text.split()) for tag, text, element in seen
+    )
     blocks = [[]]
     for tag, text, element in seen[low:high]:
         if tag and tag not in INLINE:
