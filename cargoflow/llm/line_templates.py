@@ -15,9 +15,6 @@ DEPTH = 4
 ENOUGH_WORDS = 4
 # A line of so many bytes is long enough to tell, also in scripts without spaces.
 TELLING_BYTES = 40
-# A passage this long doesn't recur by chance: two documents are enough.
-PASSAGE_TOKENS = 50
-PASSAGE_BYTES = 300
 
 
 def tokens_of(line: Column) -> Column:
@@ -31,10 +28,10 @@ def line_name(line: Column, tokens: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.xxhash64(F.array_remove(F.split(line, r"[ \t-\r]+"), ""))).otherwise(F.xxhash64(tokens))
 
 
-def is_passage(line: Column, tokens: Column) -> Column:
+def is_passage(line: Column, tokens: Column, passage_tokens: int, passage_bytes: int) -> Column:
     """Whether a line is long by its tokens or, in scripts without spaces, by its bytes."""
     size = F.octet_length(line)
-    return (F.size(tokens) >= PASSAGE_TOKENS) | ((size >= PASSAGE_BYTES) & (size >= 30 * F.size(tokens)))
+    return (F.size(tokens) >= passage_tokens) | ((size >= passage_bytes) & (size >= 30 * F.size(tokens)))
 
 
 def tree_leaf(tokens: Column, depth: int = DEPTH) -> Column:
@@ -42,9 +39,15 @@ def tree_leaf(tokens: Column, depth: int = DEPTH) -> Column:
     return F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth))
 
 
-def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents: int, min_tokens: int, depth: int = DEPTH) -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, id_col: str, text_col: str, min_documents: int, min_tokens: int, passage_tokens: int, passage_bytes: int, depth: int = DEPTH
+) -> DataFrame:
     """Places ``doc, part`` of lines whose template stands in ``min_documents`` documents or more, but for its first one.
 
+    A document in which the line is a long passage weighs half of
+    ``min_documents``, so two of them are enough.  Short and long instances of
+    one template meet in the same leaf and add up.
+
     Lines meet in a leaf of the tree by token count and leading tokens.  There,
     a token that at least ``min_documents`` documents have at its position is a
     constant, and any other is a variable field.  The leading tokens are equal
@@ -57,9 +60,9 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     before any line is cut into rows of tokens.
     """
     def place(line: Column, part: Column) -> Column:
-        least = lambda t: F.when(is_passage(line, t), min(2, min_documents)).otherwise(min_documents)
+        weight = lambda t: F.when(is_passage(line, t, passage_tokens, passage_bytes), (min_documents + 1) // 2).otherwise(1)
         names = lambda t: F.struct(
-            part.alias("part"), F.xxhash64(tree_leaf(t, depth), least(t)).alias("leaf"), line_name(line, t).alias("line"), F.size(t).alias("n"), least(t).alias("least"), line.alias("text")
+            part.alias("part"), tree_leaf(t, depth).alias("leaf"), line_name(line, t).alias("line"), F.size(t).alias("n"), weight(t).alias("weight"), line.alias("text")
         )
         return let(tokens_of(line), names)
 
@@ -67,14 +70,15 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     placed = docs.select(document_key(id_col, text_col).alias("doc"), lines.alias("l")).select("doc", "l.*").where((F.col("n") >= min_tokens) | (F.octet_length("text") >= TELLING_BYTES))
     written = stored(placed, "line_places")
     places = written.drop("text")
-    # Documents of each distinct line, then of each leaf; a leaf can't have more of them than its lines together.
-    counts = places.select("leaf", "line", "n", "least", "doc").distinct().groupBy("leaf", "line", "n", "least").agg(F.count(F.lit(1)).alias("documents"))
-    enough = counts.groupBy("leaf").agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least").select("leaf")
+    # Weighed documents of each distinct line, then of each leaf; a leaf can't have more of them than its lines together.
+    counts = places.groupBy("leaf", "line", "n", "doc").agg(F.max("weight").alias("weight")).groupBy("leaf", "line", "n").agg(F.sum("weight").alias("documents"))
+    recurs = F.sum("documents") >= min_documents
+    enough = counts.groupBy("leaf").agg(recurs.alias("recurs")).where("recurs").select("leaf")
     known = stored(counts.join(enough, "leaf", "left_semi"), "leaf_lines")
 
     # A lone line is its own template, and so is one too short for enough constants; only other leaves need their tokens.
     several = stored(known.where(F.col("n") >= depth + ENOUGH_WORDS).groupBy("leaf").count().where("count > 1").select("leaf"), "wide_leaves")
-    lines = known.join(several, "leaf", "left_semi").select("leaf", "line", "n", "least", "documents")
+    lines = known.join(several, "leaf", "left_semi").select("leaf", "line", "n", "documents")
     texts = stored(
         written.join(several, "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("text").alias("text")).join(lines, ["leaf", "line"]),
         "leaf_texts",
@@ -82,17 +86,17 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     # Of a template's other tokens, two thirds are constants.  So one of the first third and one more is, and most
     # leaves, in which lines meet by chance, go after a look at these few.
     few = F.slice("tokens", 1, F.floor((F.col("n") - depth) / 3).cast("int") + 1)
-    probes = texts.select("leaf", "least", "documents", F.posexplode(few).alias("at", "token")).where(F.col("token") != FIELD)
-    shared = probes.groupBy("leaf", F.xxhash64("at", "token").alias("probe")).agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least")
+    probes = texts.select("leaf", "documents", F.posexplode(few).alias("at", "token")).where(F.col("token") != FIELD)
+    shared = probes.groupBy("leaf", F.xxhash64("at", "token").alias("probe")).agg(recurs.alias("recurs")).where("recurs")
     promising = shared.select("leaf").distinct()
     fields = stored(
         texts.join(promising, "leaf", "left_semi")
-        .select("leaf", "line", "least", "documents", F.posexplode("tokens").alias("at", "token"))
+        .select("leaf", "line", "documents", F.posexplode("tokens").alias("at", "token"))
         .where(F.col("token") != FIELD)
         .withColumn("token", F.xxhash64("token")),
         "leaf_tokens",
     )
-    constant = fields.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("all"), F.min("least").alias("least")).where("all >= least").drop("all", "least")
+    constant = fields.groupBy("leaf", "at", "token").agg(recurs.alias("recurs")).where("recurs").drop("recurs")
     # The sum of the hashes of (position, constant) names the template, whatever their order.
     named = (
         fields.join(constant, ["leaf", "at", "token"])
@@ -104,30 +108,36 @@ def recurring_lines(docs: DataFrame, id_col: str, text_col: str, min_documents:
     templates = known.join(named, ["leaf", "line"], "left").select(
         "leaf", "line", F.when(enough_words, F.col("template")).otherwise(own).alias("template")
     )
-    found = stored(places.join(templates, ["leaf", "line"]).select("doc", "part", "leaf", "least", "template"), "line_templates")
+    found = stored(places.join(templates, ["leaf", "line"]).select("doc", "part", "leaf", "weight", "template"), "line_templates")
     recurring = (
-        found.select("leaf", "template", "least", "doc").distinct()
+        found.groupBy("leaf", "template", "doc").agg(F.max("weight").alias("weight"))
         .groupBy("leaf", "template")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc").alias("first"), F.min("least").alias("least"))
-        .where("documents >= least")
-        .drop("least")
+        .agg(F.sum("weight").alias("documents"), F.min("doc").alias("first"))
+        .where(F.col("documents") >= min_documents)
     )
     return found.join(recurring, ["leaf", "template"]).where(F.col("doc") != F.col("first")).select("doc", "part")
 
 
 def drop_recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 4, min_tokens: int = 3
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_documents: int = 4,
+    min_tokens: int = 3,
+    passage_tokens: int = 50,
+    passage_bytes: int = 300,
 ) -> DataFrame:
     """``docs`` without lines that recur across documents; adds ``n_lines`` and ``n_dropped_lines``.
 
     A template that ``min_documents`` documents share stays in the one with the
-    smallest id and goes from all others; for long passages two documents are
-    enough.  Lines of fewer than ``min_tokens`` tokens and ``TELLING_BYTES``
+    smallest id and goes from all others.  A long passage doesn't recur by
+    chance, so two documents are enough for lines of ``passage_tokens`` tokens
+    or, in scripts without spaces, ``passage_bytes`` bytes.  Lines of fewer than ``min_tokens`` tokens and ``TELLING_BYTES``
     bytes are too short to tell and stay.  Rows stay even if no line is left;
     a null text stays null and has no lines.  Rows that repeat both id and
     text count as one document and are treated alike.
     """
-    gone = recurring_lines(docs, id_col, text_col, min_documents, min_tokens)
+    gone = recurring_lines(docs, id_col, text_col, min_documents, min_tokens, passage_tokens, passage_bytes)
     named, at, parts = (free_name(docs, c) for c in ("line_document", "dropped_document", "dropped_parts"))
     dropped = stored(gone.groupBy(F.col("doc").alias(at)).agg(F.collect_set("part").alias(parts)), "dropped_lines")
     lines = F.split(text_col, "\n")

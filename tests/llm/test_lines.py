@@ -29,6 +29,15 @@ def test_lines_without_spaces_are_compared(spark):
     assert left(spark, [line] * 4 + ["はい"] * 4) == [line, "", "", ""] + ["はい"] * 4
 
 
+def test_short_and_long_instances_of_a_template_meet(spark):
+    long_word = "図書館の本はすべて貸し出す" * 3
+    lines = [f"{long_word} eins zwei drei {long_word} fünf {'x' * n} sechs sieben acht" for n in (1, 2, 120, 3)]
+    assert [len(line.encode()) >= 300 for line in lines] == [False, False, True, False]
+    assert left(spark, lines, min_documents=4) == [lines[0], "", "", ""]
+    assert left(spark, lines[:2] + lines[3:], min_documents=4) == lines[:2] + lines[3:]
+    assert left(spark, [lines[2]] * 2, passage_bytes=400) == [lines[2]] * 2
+
+
 def plain_dropped(texts, least=4, depth=4):
     """Places that the template tree drops, by its rules for short lines, one after another."""
     fields = lambda t: ["*" if any(c.isdigit() for c in w) else w for w in t]
