@@ -91,6 +91,56 @@ def stock_before_departures(moves: DataFrame, log: DataFrame) -> DataFrame:
     return held.select("log_id", "location", "ts", "qty", "available", (F.col("available") >= F.col("qty")).alias("enough"))
 
 
+def group_stays(case_sheet: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Unbroken stays of each row's cargo in a storage group; shifts between locations of one group are netted out.
+
+    ``taxonomy`` gives a location's ``loc_group`` by exact name, and a location
+    that it lacks is a group of its own.  Stays are cut within each row's
+    array of arrivals, so nothing is shuffled.  Of the taxonomy only the places
+    that a case sheet can name are used, as a single row.
+    """
+    places = [name for _, name in ARRIVAL_COLUMNS]
+    known = taxonomy.where(F.col("location").isin(places) & F.col("loc_group").isNotNull()).groupBy("location").agg(F.min("loc_group").alias("loc_group"))
+    groups = known.agg(F.map_from_entries(F.collect_list(F.struct("location", "loc_group"))).alias("_groups"))
+    grouped = F.transform("ev", lambda e: F.coalesce(F.try_element_at("_groups", e["location"]), e["location"]))
+    rows = arrivals(case_sheet).crossJoin(F.broadcast(groups)).withColumn("_group", grouped)
+    entered = F.filter(F.sequence(F.lit(0), F.size("ev") - 1), lambda i: (i == 0) | (F.get("_group", i) != F.get("_group", i - 1)))
+
+    def stay(first: Column, i: Column) -> Column:
+        following = F.get("_entered", i + 1)
+        last = F.coalesce(following, F.size("ev")) - 1
+        return F.struct(
+            (i + 1).cast("int").alias("stay"), F.get("_group", first).alias("loc_group"),
+            F.get("ev", first)["location"].alias("loc_in"), F.get("ev", last)["location"].alias("loc_out"),
+            (last - first).cast("long").alias("shifts"), F.get("ev", first)["ts"].alias("entered"), F.get("ev", following)["ts"].alias("left_at"),
+        )
+
+    stays = rows.where(F.size("ev") > 0).withColumn("_entered", entered).select("source_file", "row_no", "case", "qty", F.inline(F.transform("_entered", stay)))
+    return stays.select("source_file", "row_no", "stay", "case", "loc_group", "loc_in", "loc_out", "shifts", "entered", "left_at", "qty")
+
+
+def whereabouts(moves: DataFrame, log: DataFrame) -> DataFrame:
+    """Where each case is by the newest evidence of ``moves`` and transfer ``log``, and whether both name one place.
+
+    A case that left for a place counts as on its way there until its arrival
+    is logged; at one instant the arrival is the later leg.  The case sheet
+    wins over a leg of the same time.  Each side is reduced to one row per case
+    before they meet.
+    """
+    newest = lambda *order: F.max(F.struct(*order))
+    sheet = moves.groupBy("case").agg(newest("ts", "source_file", "row_no", "seq", "loc_to").alias("_sheet"))
+    legs = typed_legs(log).where(F.col("type").isin("TRANSFER_IN", "TRANSFER_OUT")).withColumn("case", case_key()).where("case <> ''")
+    arrived = (F.col("type") == "TRANSFER_IN").alias("arrived")
+    logged = legs.groupBy("case").agg(newest("ts", arrived, "log_id", canonical_location("loc_to").alias("loc_to")).alias("_log"))
+    from_log = F.coalesce(F.col("_log.ts") > F.col("_sheet.ts"), F.col("_sheet").isNull())
+    place = lambda log_first: F.when(log_first, F.col("_log.loc_to")).otherwise(F.col("_sheet.loc_to"))
+    return sheet.join(logged, "case", "full").select(
+        "case", place(from_log).alias("location"), F.when(from_log, F.col("_log.ts")).otherwise(F.col("_sheet.ts")).alias("since"),
+        F.when(from_log, "LOG").otherwise("SHEET").alias("source"), (from_log & ~F.coalesce("_log.arrived", F.lit(True))).alias("in_transit"),
+        place(~from_log).alias("other_location"), (F.col("_log.loc_to") == F.col("_sheet.loc_to")).alias("agree"),
+    )
+
+
 def reconcile_with_log(moves: DataFrame, log: DataFrame) -> DataFrame:
     """Moves between warehouses per case and route, as the case sheets and as the transfer log have them.
 

@@ -194,6 +194,27 @@ def late_legs(log: DataFrame, lag_days: int = 7) -> DataFrame:
     )
 
 
+def month_close_restatement(log: DataFrame, close_days: int = 5) -> DataFrame:
+    """Net quantity per warehouse and month as known when the month was closed, and as known now.
+
+    A month closes when ``close_days`` days of the next one are over; legs
+    logged from then on are late.  Resent legs count once, as first logged.
+    """
+    legs = distinct_legs(log).where(F.col("type").isin("TRANSFER_IN", "TRANSFER_OUT"))
+    arrives, q = F.col("type") == "TRANSFER_IN", F.coalesce(F.col("qty"), F.lit(0))
+    month = F.trunc("ts", "month")
+    closed = F.date_add(F.add_months(month, 1), close_days).cast("timestamp_ntz")
+    located = legs.select(
+        F.when(arrives, F.col("loc_to")).otherwise(F.col("loc_from")).alias("location"), month.alias("month"),
+        F.when(arrives, q).otherwise(-q).alias("_net"), (F.col("logged_at").cast("timestamp_ntz") >= closed).alias("_late"),
+    )
+    months = located.groupBy("location", "month").agg(
+        F.sum(F.when(F.col("_late"), 0).otherwise(F.col("_net"))).cast("long").alias("net_closed"),
+        F.sum("_net").cast("long").alias("net_now"), F.count_if("_late").alias("late_legs"),
+    )
+    return months.select("location", "month", "net_closed", "net_now", (F.col("net_now") - F.col("net_closed")).alias("restated"), "late_legs")
+
+
 def hourly_flow(legs: DataFrame) -> DataFrame:
     """Leg count and quantity per warehouse and hour: leaving legs at loc_from, arriving at loc_to."""
     t = typed_legs(legs)

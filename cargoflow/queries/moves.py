@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargoflow.functions import rules
 from cargoflow.operators import moves as M
+from cargoflow.operators import routes
 from cargoflow.operators.ledger import event_arrays, stock_ledger
 from cargoflow.plans.stock_job import run_delivered_stock_job
 from cargoflow.queries.common import out_dir, table
@@ -30,6 +31,21 @@ def transfer_stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.stock_before_departures(cargo_moves(spark, data_dir), table(spark, data_dir, "transfer_log"))
 
 
+def storage_group_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays of each row's cargo per storage group, without shifts inside a group."""
+    return M.group_stays(table(spark, data_dir, "case_sheet"), table(spark, data_dir, "location_taxonomy"))
+
+
+def case_whereabouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case's place by the newest entry of case sheets and transfer log."""
+    return M.whereabouts(cargo_moves(spark, data_dir), table(spark, data_dir, "transfer_log"))
+
+
+def common_case_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes of three or more stops that one case in a thousand follows, or more."""
+    return routes.common_routes(cargo_moves(spark, data_dir))
+
+
 def on_hand_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.on_hand_aging(table(spark, data_dir, "case_sheet"))
 

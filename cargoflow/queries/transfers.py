@@ -42,6 +42,11 @@ def late_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.late_legs(_log(spark, data_dir))
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What legs logged after a month's close changed in its figures."""
+    return X.month_close_restatement(_log(spark, data_dir))
+
+
 def transfer_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaving legs per case in time order, resent copies once."""
     d = X.distinct_legs(_log(spark, data_dir)).where(F.col("type") == "TRANSFER_OUT")
