@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoflow.functions import rules
+from cargoflow.functions.locations import canonical_location
 from cargoflow.operators.ledger import stock_at
 
 
@@ -90,3 +91,22 @@ def stock_gate(daily: DataFrame, expected: DataFrame, threshold: float = 95.0, d
     g = j.groupBy("as_of").agg(F.count("*").alias("locations"), F.count_if(ok).alias("matched"))
     rate = F.col("matched") * 100.0 / F.col("locations")
     return g.select("as_of", "locations", "matched", rate.alias("pass_rate"), (rate >= threshold).alias("passed"))
+
+
+def count_variance(counts: DataFrame, daily_stock: DataFrame) -> DataFrame:
+    """Physical counts against book stock per warehouse and date, with what was lost or found since the count before.
+
+    All counts of a warehouse and date add up; counts without a number are left
+    out.  The book value is the last closing stock up to that date, or 0.  Both
+    sides are one row per warehouse and day when they are put in order.
+    """
+    counted = counts.where(F.col("box_count").isNotNull()).groupBy(canonical_location("warehouse").alias("location"), F.to_date("count_date").alias("day")).agg(
+        F.sum("box_count").cast("long").alias("counted")
+    )
+    both = daily_stock.select("location", "day", "closing").unionByName(counted, allowMissingColumns=True)
+    days = both.groupBy("location", "day").agg(F.max("closing").alias("closing"), F.max("counted").alias("counted"))
+    in_order = Window.partitionBy("location").orderBy("day")
+    book = F.coalesce(F.last("closing", ignorenulls=True).over(in_order), F.lit(0)).cast("long")
+    held = days.withColumn("book", book).where(F.col("counted").isNotNull()).withColumn("variance", F.col("counted") - F.col("book"))
+    change = F.col("variance") - F.lag("variance").over(in_order)
+    return held.select("location", F.col("day").alias("count_date"), "counted", "book", "variance", change.alias("change"))

@@ -8,7 +8,7 @@ from cargoflow.functions import rules
 from cargoflow.operators import moves as M
 from cargoflow.operators import routes
 from cargoflow.operators.ledger import event_arrays, stock_ledger
-from cargoflow.plans.stock_job import run_delivered_stock_job
+from cargoflow.plans.stock_job import run_count_variance_job, run_delivered_stock_job
 from cargoflow.queries.common import out_dir, table
 from cargoflow.queries.stock import STOCK_LEGS_SQL
 
@@ -22,6 +22,11 @@ def delivered_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_delivered_stock_job(table(spark, data_dir, "case_sheet"), out_dir(spark, "delivered_stock"))
 
 
+def count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box counts against the stock that the case sheets give."""
+    return run_count_variance_job(table(spark, data_dir, "stock_counts"), table(spark, data_dir, "case_sheet"), out_dir(spark, "count_variance"))
+
+
 def move_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.reconcile_with_log(cargo_moves(spark, data_dir), table(spark, data_dir, "transfer_log"))
 

@@ -7,6 +7,7 @@ import itertools
 from cargoflow.operators import moves as M
 from cargoflow.operators import routes
 from cargoflow.operators.transfers import month_close_restatement
+from cargoflow.plans.stock_job import run_count_variance_job
 from cargoflow.sources.tables import read_table
 
 from .helpers import d, like_table
@@ -92,3 +93,19 @@ def test_late_legs_restate_a_closed_month(spark, data_dir):
     jan = dt.date(2024, 1, 1)
     assert sorted(tuple(r) for r in month_close_restatement(log).collect()) == [("A", jan, -4, -4, 0, 0), ("B", jan, 5, 7, 2, 2)]
     assert {(r.location, r.late_legs) for r in month_close_restatement(log, close_days=6).collect()} == {("A", 0), ("B", 1)}
+
+
+def test_counts_against_book_stock(spark, data_dir, tmp_path):
+    row = {"source_file": "a", "row_no": 1, "case_no": "c1", "pkg": 10, "dsv_indoor": d(1, 5), "agi": d(1, 20)}
+    sheet = like_table(spark, data_dir, "case_sheet", [row, {**row, "row_no": 2, "case_no": "c2", "pkg": 4, "agi": None}])
+    count = lambda i, day, place, n: {"count_id": i, "count_date": dt.date(2024, 1, day), "warehouse": place, "box_count": n}
+    counts = like_table(spark, data_dir, "stock_counts", [
+        count(1, 5, "DSV Indoor", 8), count(2, 5, "Hauler Indoor", 5), count(3, 4, "DSV Indoor", 1), count(4, 25, "DSV Indoor", 2),
+        count(5, 12, "DSV Indoor", None), count(6, 9, "MOSB", 3),
+    ])
+    got = sorted(tuple(r) for r in run_count_variance_job(counts, sheet, str(tmp_path / "job")).collect())
+    day = lambda n: dt.date(2024, 1, n)
+    assert got == [
+        ("DSV Indoor", day(4), 1, 0, 1, None), ("DSV Indoor", day(5), 13, 14, -1, -2), ("DSV Indoor", day(25), 2, 4, -2, -1), ("MOSB", day(9), 3, 0, 3, None),
+    ]
+    assert [(r.count_id, r.reason) for r in spark.read.parquet(str(tmp_path / "job" / "rejects")).collect()] == [(5, "missing box_count")]
