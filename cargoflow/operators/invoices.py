@@ -58,7 +58,7 @@ def financial_pivot(typed: DataFrame) -> DataFrame:
     g = t.groupBy("billing_month", "category").agg(F.sum("amount").alias("amount"))
     months = g.select("billing_month").distinct()
     cats = g.select("category").distinct()
-    grid = months.crossJoin(F.broadcast(cats))
+    grid = months.crossJoin(cats)
     return grid.join(g, ["billing_month", "category"], "left").select(
         "billing_month", "category", F.coalesce("amount", F.lit(0.0)).alias("amount")
     )
