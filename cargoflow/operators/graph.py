@@ -216,6 +216,10 @@ def ledger_graph(legs: DataFrame, daily: DataFrame, taxonomy: DataFrame) -> Data
     return ledger_triples(legs).unionByName(snapshot_triples(daily)).unionByName(location_triples(locs, taxonomy))
 
 
+# Lines of one compressed file, which a single task reads.
+FILE_LINES = 2_000_000
+
+
 def escape_literal(c: Column) -> Column:
     s = F.regexp_replace(c, r"\\", r"\\\\")
     s = F.regexp_replace(s, '"', '\\\\"')
@@ -236,6 +240,10 @@ def ntriples_lines(triples: DataFrame) -> DataFrame:
 
 
 def write_ntriples(triples: DataFrame, path: str) -> DataFrame:
-    """Write N-Triples text files under ``path`` and return the lines read back."""
-    ntriples_lines(triples).write.mode("overwrite").text(path)
+    """Write gzipped N-Triples text files under ``path`` and return the lines read back.
+
+    Most of a line is IRIs that its neighbours repeat, so the files take a
+    small part of the text's room.
+    """
+    ntriples_lines(triples).write.mode("overwrite").option("maxRecordsPerFile", FILE_LINES).text(path, compression="gzip")
     return triples.sparkSession.read.text(path)

@@ -82,3 +82,15 @@ def test_approx_cases_close_to_exact(spark, data_root):
         c, n = exact[r.month]
         assert r.events == n
         assert abs(r.cases - c) <= max(1, 0.05 * c)
+
+
+def test_ntriples_files_take_little_room(spark):
+    row = F.format_string("%05d", "id")
+    triples = spark.range(5000).select(
+        G.iri(row).alias("subject"), F.lit(G.NS + "hasCase").alias("predicate"), row.alias("object"), F.lit("literal").alias("object_kind"),
+        F.lit(None).cast("string").alias("datatype"),
+    )
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/nt"
+    text = sum(len(r.value) + 1 for r in G.write_ntriples(triples, path).collect())
+    files = [f for f in os.scandir(path) if f.name.startswith("part-")]
+    assert text > 5000 * 60 and sum(f.stat().st_size for f in files) < text / 5
