@@ -35,10 +35,21 @@ KEYS = ["source_file", "row_no"]
 
 
 def new_rows(batch: DataFrame, known: DataFrame, path_col: str) -> DataFrame:
-    """Rows of ``batch`` whose key is not in ``known``, each key from one landed file; without ``path_col``."""
-    first = batch.groupBy(*KEYS).agg(F.min(path_col).alias("_first"))
-    fresh = batch.join(first, KEYS).where(F.col(path_col) == F.col("_first")).drop("_first", path_col)
-    return fresh.join(known.select(*KEYS).distinct(), KEYS, "left_anti")
+    """Rows of ``batch`` whose key is not in ``known``, each key from one landed file; without ``path_col``.
+
+    Source files that landed once and are not in ``known`` are new as a whole.
+    Of the others, keys are compared first, and whole rows are shuffled only
+    for source files with new keys.  Lists of source files are broadcast.
+    """
+    landed = batch.groupBy("source_file").agg((F.min(path_col) != F.max(path_col)).alias("_twice"))
+    met = known.select("source_file", F.lit(True).alias("_met")).distinct()
+    files = landed.join(met, "source_file", "left").select("source_file", (F.col("_twice") | F.col("_met").isNotNull()).alias("_compare"))
+    among = lambda rows, some: rows.join(F.broadcast(some.select("source_file")), "source_file", "left_semi")
+    whole = among(batch.where(F.col("row_no").isNotNull()), files.where(~F.col("_compare")))
+    compared = among(batch, files.where("_compare"))
+    fresh = compared.groupBy(*KEYS).agg(F.min(path_col).alias(path_col)).join(known.select(*KEYS).distinct(), KEYS, "left_anti")
+    parts = among(compared, fresh.select("source_file").distinct()).join(fresh, [*KEYS, path_col])
+    return whole.unionByName(parts).drop(path_col)
 
 
 def run_ingest(
@@ -64,7 +75,7 @@ def run_ingest(
         own = f"{rows_dir}/batch_id={batch_id}"
         new_rows(batch, stored.parquet(rows_dir).where(F.col("batch_id") != batch_id), "_path").write.mode("overwrite").parquet(own)
         touched = stored.parquet(own).select("source_file").distinct()
-        whole = stored.parquet(rows_dir).drop("batch_id").join(touched, "source_file", "left_semi")
+        whole = stored.parquet(rows_dir).drop("batch_id").join(F.broadcast(touched), "source_file", "left_semi")
         transform(whole).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
     q = (
@@ -89,7 +100,7 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table as it stands: every source file as its last batch built it."""
     built = spark.read.parquet(table_dir)
     last = built.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
-    return built.join(last, ["source_file", "batch_id"]).drop("batch_id")
+    return built.join(F.broadcast(last), ["source_file", "batch_id"]).drop("batch_id")
 
 
 def ingest_case_sheets(spark: SparkSession, landing_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str, **kw) -> DataFrame:

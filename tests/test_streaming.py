@@ -12,7 +12,7 @@ from cargoflow.operators.ledger import daily_stock, stock_ledger
 from cargoflow.operators.transfers import hourly_flow, transfer_mismatch
 from cargoflow.sources.invoices import invoice_load
 from cargoflow.streaming.daily_stock import refresh_daily_stock
-from cargoflow.streaming.ingest import INVOICE_COLUMNS, ingest_case_sheets, ingest_invoices
+from cargoflow.streaming.ingest import INVOICE_COLUMNS, ingest_case_sheets, ingest_invoices, new_rows, read_ingested
 from cargoflow.streaming.overdue import watch_overdue_transfers
 from cargoflow.streaming.transfers import stream_hourly_flow, stream_reconcile
 
@@ -153,3 +153,25 @@ def test_overdue_transfers_in_any_order(spark, data_root):
     assert want and {tuple(r) for r in got.collect()} == want and got.count() == len(want)
     # What waits is far less than the log.
     assert spark.read.parquet(f"{base}/table/open/batch_id=2").count() < 0.1 * log.count()
+
+
+def test_new_rows_of_files_seen_in_part(spark):
+    # Made-up files: "new" lands once, "twice" at two paths, "grown" has one more row than is known, "same" has none.
+    rows = [("new", 1, "a"), ("new", 1, "a"), ("twice", 1, "a"), ("twice", 1, "b"), ("twice", 2, "b"), ("grown", 1, "a"), ("grown", 2, "a"), ("same", 1, "a")]
+    batch = spark.createDataFrame(rows, "source_file string, row_no long, _path string")
+    known = spark.createDataFrame([("grown", 1), ("same", 1), ("other", 1)], "source_file string, row_no long")
+    assert rows_of(new_rows(batch, known, "_path")) == [("grown", 2), ("new", 1), ("new", 1), ("twice", 1), ("twice", 2)]
+
+
+def test_reading_the_table_shuffles_no_rows(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    spark.createDataFrame([("a", 1, 0), ("a", 2, 1), ("b", 3, 0)], "source_file string, qty long, batch_id long").write.partitionBy("batch_id").parquet(path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with tables too large to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = read_ingested(spark, path)
+        assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(table) == [("a", 2), ("b", 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
