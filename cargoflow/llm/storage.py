@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cargoflow.session import job_dir
+from cargoflow.session import written
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,9 +14,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     instead of a rerun, and every later use sees the same rows.  Such tables
     stay until the job's folder is cleared, so they are packed tightly.
     """
-    path = job_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, name)
 
 
 def free_name(df: DataFrame, name: str) -> str:

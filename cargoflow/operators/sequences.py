@@ -1,7 +1,8 @@
 """Skew-safe ordered neighbours: lag, lead and position within very large groups.
 
 A plain ``Window.partitionBy(group).orderBy(...)`` puts a whole group in one
-task.  Here each group is cut into ordered buckets (a value that never
+task.  That is right for groups of ordinary size, which one shuffle brings
+together.  Here each larger group is cut into ordered buckets (a value that never
 decreases along the order, such as the day of a timestamp); the window runs
 per (group, bucket).  Rows near a bucket edge need neighbours from adjacent
 buckets, so every bucket receives "halo" copies of the last rows of the
@@ -13,11 +14,15 @@ rows before the bucket for 1-based positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cargoflow.session import ensure_checkpoint_dir
+from cargoflow.session import ensure_checkpoint_dir, written
+
+
+# Groups of more rows are cut into buckets.
+LARGE_GROUP_ROWS = 1_000_000
 
 
 def _edge_rows(d: DataFrame, gb: list[str], order: list[str], fields: Column, k: int, descending: bool, name: str) -> DataFrame:
@@ -35,13 +40,40 @@ def with_neighbors(
     lags: dict[str, int] | None = None,
     leads: dict[str, int] | None = None,
     position: str | None = None,
+    large_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``<col>_lag<i>`` / ``<col>_lead<i>`` columns and an optional 1-based ``position`` per group.
 
     ``bucket`` must not decrease along ``order`` within a group; rows are
-    assumed unique in ``order`` within a group.
+    assumed unique in ``order`` within a group.  Groups are counted first, and
+    only those of more than ``large_rows`` rows are cut into buckets.
     """
     lags, leads = lags or {}, leads or {}
+    # A null never equals a name, so groups with one in their key stay whole.
+    counts = df.groupBy(*group).agg(F.count("*").alias("_n")).where(F.col("_n") > large_rows).dropna(subset=group)
+    large = written(counts.select(*group), "large_groups")
+    if large.isEmpty():
+        return _in_whole_groups(df, group, order, lags, leads, position)
+    # One name for over ``large_rows`` rows each.
+    large = F.broadcast(large)
+    rest = _in_whole_groups(df.join(large, group, "left_anti").select(*df.columns), group, order, lags, leads, position)
+    return rest.unionByName(_in_buckets(df.join(large, group, "left_semi").select(*df.columns), group, bucket, order, lags, leads, position))
+
+
+def _neighbor_columns(w: WindowSpec, lags: dict[str, int], leads: dict[str, int]) -> list[Column]:
+    before = [F.lag(c, i).over(w).alias(f"{c}_lag{i}") for c, k in lags.items() for i in range(1, k + 1)]
+    return before + [F.lead(c, i).over(w).alias(f"{c}_lead{i}") for c, k in leads.items() for i in range(1, k + 1)]
+
+
+def _in_whole_groups(df: DataFrame, group: list[str], order: list[str], lags: dict[str, int], leads: dict[str, int], position: str | None) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(*order)
+    place = [F.row_number().over(w).cast("long").alias(position)] if position else []
+    return df.select("*", *_neighbor_columns(w, lags, leads), *place)
+
+
+def _in_buckets(
+    df: DataFrame, group: list[str], bucket: Column, order: list[str], lags: dict[str, int], leads: dict[str, int], position: str | None
+) -> DataFrame:
     # Positions need the offset that halo rows carry into every later bucket.
     n_lag = max(max(lags.values(), default=0), 1 if position else 0)
     n_lead = max(leads.values(), default=0)
@@ -73,11 +105,7 @@ def with_neighbors(
     for h in halos:
         u = u.unionByName(h.select(*gb, "_offset", "_h", *[F.col("_e")[c].alias(c) for c in carried]), allowMissingColumns=True)
     w = Window.partitionBy(*gb).orderBy(*order)
-    extra = []
-    for c, k in lags.items():
-        extra += [F.lag(c, i).over(w).alias(f"{c}_lag{i}") for i in range(1, k + 1)]
-    for c, k in leads.items():
-        extra += [F.lead(c, i).over(w).alias(f"{c}_lead{i}") for i in range(1, k + 1)]
+    extra = _neighbor_columns(w, lags, leads)
     if position:
         local = F.sum(F.when(F.col("_h") == 0, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         offset = F.coalesce(F.max("_offset").over(Window.partitionBy(*gb)), F.lit(0))

@@ -1,7 +1,7 @@
 """Case timelines: ordered location history per case, movements, routes, anomalies, integrity.
 
 Per-entry neighbours (previous places, next entry) come from one skew-safe
-pass (``with_neighbors``): each case is cut into day buckets, so a case
+pass (``with_neighbors``): very large cases are cut into day buckets, so a case
 holding a large share of all events is spread over many tasks.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cargoflow.operators.quantiles import exact_quantiles
 from cargoflow.operators.sequences import day_bucket, with_neighbors
-from cargoflow.session import ensure_checkpoint_dir
+from cargoflow.session import written
 
 ORDER = ["ts", "source_file", "row_no", "seq"]
 FILE_ORDER = ["source_file", "row_no", "seq"]
@@ -159,12 +159,11 @@ def stay_durations(tl: DataFrame, bucket_days: int = 1) -> DataFrame:
     is left out.
     """
     starts = tl.where(F.col("prev_location").isNull() | F.col("movement_from").isNotNull()).select("case", "entry", "location", "ts")
-    nb = with_neighbors(starts, ["case"], day_bucket("ts", bucket_days), ["entry"], leads={"ts": 1})
+    # Written once: the starts are counted and then ordered, and the stays feed three aggregations.
+    nb = with_neighbors(written(starts, "stay_starts"), ["case"], day_bucket("ts", bucket_days), ["entry"], leads={"ts": 1})
     ended = nb.where(F.col("ts_lead1").isNotNull())
     days = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ts_lead1")) / DAY_US
-    # The stays feed three aggregations; one checkpoint keeps the timeline from being rebuilt for each.
-    ensure_checkpoint_dir(tl.sparkSession)
-    s = ended.select("location", days.cast("double").alias("days")).checkpoint()
+    s = written(ended.select("location", days.cast("double").alias("days")), "stays")
     g = s.groupBy("location").agg(F.count("*").alias("stays"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days"))
     med = exact_quantiles(s, "days", [0.5], ["location"], method="lower").select(F.col("location").alias("_loc"), F.col("q0").alias("median_days"))
     j = g.join(med, g["location"].eqNullSafe(med["_loc"]), "left")

@@ -37,3 +37,16 @@ def test_positions_without_lags(spark):
     df = spark.createDataFrame([("g", base + dt.timedelta(days=i // 3), i) for i in range(20)], "g string, ts timestamp_ntz, seq long")
     got = sorted((r.seq, r.pos) for r in with_neighbors(df, ["g"], day_bucket("ts"), ["ts", "seq"], position="pos").collect())
     assert got == [(i, i + 1) for i in range(20)]
+
+
+@pytest.mark.parametrize("large_rows", [0, 60])
+def test_only_large_groups_are_cut(spark, large_rows):
+    base = dt.datetime(2024, 1, 1)
+    rows = [("HOT" if i % 4 else f"g{i % 12}", base + dt.timedelta(hours=i * 7 % 200), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, ts timestamp_ntz, seq long")
+    found = lambda large: with_neighbors(
+        df, ["g"], day_bucket("ts"), ["ts", "seq"], lags={"seq": 2}, leads={"ts": 1}, position="pos", large_rows=large
+    )
+    assert sorted(map(str, found(large_rows).collect())) == sorted(map(str, found(300).collect()))
+    # Groups of ordinary size are brought together by a single shuffle.
+    assert found(300)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
