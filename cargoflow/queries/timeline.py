@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cargoflow.operators import timeline as T
 from cargoflow.operators.ledger import case_events
 from cargoflow.queries.common import table
+from cargoflow.session import written
 
 
 def _events(spark, data_dir):
@@ -38,7 +39,8 @@ def movement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    tl = _tl(spark, data_dir)
+    # Five parts of the report read the timeline.
+    tl = written(_tl(spark, data_dir).drop("action", "qty", "source_file", "row_no", "seq"), "timeline")
     return T.movement_report(tl, T.movement_anomalies(tl))
 
 
