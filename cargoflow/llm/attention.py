@@ -130,7 +130,12 @@ def run_windows(p: Parameters, prior: tuple[np.ndarray, np.ndarray], number: np.
     to_x = _times(to_k, p["key"].T) + _times(to_v, p["value"].T)
     to_x[:, STRIDE:] += _times(into, p["own"].T) + _times(to_q, p["query"].T)
     g["place"], g["token"] = to_x.sum(axis=0), np.zeros_like(p["token"])
-    np.add.at(g["token"], inputs.ravel(), flat(to_x))
+    # Rows in order of their id, so that each id's rows are one sum.
+    tokens = inputs.ravel().astype(np.uint16)
+    order = np.argsort(tokens, kind="stable")
+    tokens = tokens[order]
+    firsts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
+    g["token"][tokens[firsts]] = np.add.reduceat(flat(to_x)[order], firsts, axis=0)
     return logs.reshape(targets.shape), g
 
 

@@ -23,7 +23,7 @@ FREQUENT_SHARE = 1e-5
 WORDS_AT_ONCE = 300_000
 KNOWN_WORDS = 500_000
 WINDOWS_AT_ONCE = 1024
-# Windows of one gradient, and gradients that a task takes before parameters are averaged.
+# Windows of one gradient in small tables, and gradients that a task takes before parameters are averaged.
 BATCH = 64
 STEPS = 200
 
@@ -151,21 +151,38 @@ def _windows(batch: pa.RecordBatch):
     return attention.windows_of(np.concatenate(ids).astype(np.int64), np.array([len(x) for x in ids]))
 
 
-def train(texts: DataFrame, prior: tuple, least_windows: int, every: int, rounds: int, rate: float = 0.01) -> attention.Parameters:
-    """Parameters learned from one of ``every`` windows of all training texts.
+def _mixed_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+    """All windows of the texts, ``size`` at a time and fewer at the end, those of neighbouring texts mixed."""
+    rest, rng = None, np.random.default_rng(1)
+    for batch in _few_texts(batches):
+        _, *windows = _windows(batch)
+        order = rng.permutation(len(windows[0]))
+        new = [x[order] for x in windows]
+        rest = new if rest is None else [np.concatenate(x) for x in zip(rest, new)]
+        whole = len(rest[0]) // size * size
+        yield from ([x[at:at + size] for x in rest] for at in range(0, whole, size))
+        rest = [x[whole:] for x in rest]
+    if rest and len(rest[0]):
+        yield rest
 
-    Where that gives under ``least_windows``, more of them are used, in small
-    tables all of them in every round.
+
+def train(texts: DataFrame, prior: tuple, least_windows: int, rounds: int, rate: float = 0.01) -> attention.Parameters:
+    """Parameters learned from every window of all training texts.
+
+    The texts are dealt over the rounds, so each is learned from once.  Where
+    there are under ``least_windows`` windows, texts take part in more rounds,
+    in small tables in all of them.
 
     In each round every task starts from the common parameters, learns from
-    its own windows, each once, and the results are averaged with the
+    its own texts, and the results are averaged with the
     steps as weights.  Averages are formed in a tree of tasks, so one set of
     parameters reaches the driver, whatever the number of texts.
     """
     texts = texts.where("training").select("row", "ids")
     windows = (texts.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // (2 * attention.STRIDE)
-    apart = max(1, min(every * rounds, windows * rounds // least_windows))
-    texts = texts.coalesce(max(1, windows // (apart * BATCH * STEPS)))
+    apart = max(1, min(rounds, windows * rounds // least_windows))
+    size = apart * BATCH
+    texts = texts.coalesce(max(1, windows // (apart * size * STEPS)))
     spark = texts.sparkSession
     shared_prior = spark.sparkContext.broadcast(prior)
     p = attention.new_parameters()
@@ -173,23 +190,17 @@ def train(texts: DataFrame, prior: tuple, least_windows: int, every: int, rounds
         shared = spark.sparkContext.broadcast(p)
 
         def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, moments, steps, rest = {k: v.copy() for k, v in shared.value.items()}, {}, 0, None
-            for batch in _few_texts(batches):
-                text, number, inputs, targets = _windows(batch)
-                turns = batch.column("row").to_numpy()[text] + number
-                chosen = np.flatnonzero(turns % apart == turn * apart // rounds)
-                new = [number[chosen], inputs[chosen], targets[chosen]]
-                rest = new if rest is None else [np.concatenate(x) for x in zip(rest, new)]
-                while len(rest[0]) >= BATCH:
-                    steps += 1
-                    _, gradient = attention.run_windows(own, shared_prior.value, *(x[:BATCH] for x in rest), learn=True)
-                    attention.descend(own, moments, gradient, steps, rate * (1 - turn / rounds))
-                    rest = [x[BATCH:] for x in rest]
+            own, moments, steps = {k: v.copy() for k, v in shared.value.items()}, {}, 0
+            for windows in _mixed_windows(batches, size):
+                steps += 1
+                _, gradient = attention.run_windows(own, shared_prior.value, *windows, learn=True)
+                attention.descend(own, moments, gradient, steps, rate * (1 - turn / rounds))
             if steps:
                 flat = np.concatenate([v.ravel() for v in own.values()]).astype(np.float64) * steps
                 yield pa.RecordBatch.from_arrays([pa.array([np.append(flat, steps).tobytes()])], ["sums"])
 
-        results = texts.mapInArrow(learned, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums))
+        dealt = texts.where(F.col("row") % apart == turn * apart // rounds)
+        results = dealt.mapInArrow(learned, "sums binary").rdd.map(lambda r: np.frombuffer(r.sums))
         total = results.union(spark.sparkContext.parallelize([np.zeros(sum(v.size for v in p.values()) + 1)], 1)).treeReduce(np.add)
         if total[-1]:
             mean = np.split(total[:-1] / total[-1], np.cumsum([v.size for v in p.values()])[:-1])
@@ -215,14 +226,14 @@ def scored_texts(texts: DataFrame, p: attention.Parameters, prior: tuple) -> Dat
 
 
 def language_model_scores(
-    docs: DataFrame, training: Column, vocabulary: list[bytes], id_col: str = "doc_id", text_col: str = "text", least_windows: int = 200_000, every: int = 16, rounds: int = 4
+    docs: DataFrame, training: Column, vocabulary: list[bytes], id_col: str = "doc_id", text_col: str = "text", least_windows: int = 200_000, rounds: int = 4
 ) -> DataFrame:
     """Score of every text by a model that learns from the rows where ``training`` holds.
 
     The model's prior, which subword follows which, comes from the counts of
     all words of all training texts.  On top of it, a causal self-attention
-    layer learns from one of ``every`` windows of all of these texts, so both
-    grow with the table; small tables give it up to ``least_windows``.  ``vocabulary`` lists the tokens of a byte-level BPE by
+    layer learns from every window of all of these texts, from those of small
+    tables up to ``rounds`` times.  ``vocabulary`` lists the tokens of a byte-level BPE by
     rank; the first 1,023 are used.
 
     Returns, per row of ``docs``: the id column, ``held_out`` (not training),
@@ -247,7 +258,7 @@ def language_model_scores(
     texts = stored(encoded_texts(rows, vocabulary, logs), "model_texts")
 
     prior = attention.pair_prior(pair_counts(words, vocabulary, ends))
-    scores = stored(scored_texts(texts, train(texts, prior, least_windows, every, rounds), prior), "model_scores")
+    scores = stored(scored_texts(texts, train(texts, prior, least_windows, rounds), prior), "model_scores")
 
     rare = texts.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
     rest = rare.groupBy("row").agg(F.sum(chance(F.coalesce("n", F.lit(0)))).alias("rest"), F.count_if(F.col("n").isNull()).alias("unknown"))

@@ -94,3 +94,11 @@ def test_learns_what_follows(spark, vocabulary):
 def test_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id string, text string")
     assert language_model.language_model_scores(docs, F.lit(True), vocabulary).count() == 0
+
+
+def test_every_training_text_is_learned_from(spark):
+    # All ids of a text lie in an output group of its own, so only that text can teach the group's members.
+    rows = [(k, True, np.full(40, 32 * k, np.uint16).tobytes()) for k in range(31)]
+    texts = spark.createDataFrame(rows, "row long, training boolean, ids binary")
+    p = language_model.train(texts, attention.pair_prior(np.zeros((IDS, IDS))), least_windows=1, rounds=4)
+    assert all(p["member"][k].any() for k in range(31))
