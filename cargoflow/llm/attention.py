@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # Outputs are chosen in two steps, first one of SIDE groups and then one of its SIDE members.
@@ -71,12 +73,26 @@ def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return x, _times(x, np.ones((x.shape[-1], 1), np.float32)) + np.float32(1e-30)
 
 
+def _sums_by_id(ids: np.ndarray, parts: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Sum of the rows of each id, for every array in ``parts``; numbers are added in twos, as complex ones."""
+    ids = ids.ravel().astype(np.uint16)
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    firsts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    sums = []
+    for part in parts:
+        sums.append(np.zeros((IDS, WIDTH), np.float32))
+        rows = part.reshape(-1, WIDTH).take(order, axis=0).view(np.complex64)
+        sums[-1][ids[firsts]] = np.add.reduceat(rows, firsts, axis=0).view(np.float32)
+    return sums
+
+
 def run_windows(p: Parameters, prior: tuple[np.ndarray, np.ndarray], number: np.ndarray, inputs: np.ndarray, targets: np.ndarray, learn: bool = False):
     """Log probability of every target (0 beyond the end); with ``learn``, also the gradient of their mean, negated."""
-    x = p["token"].take(inputs, axis=0)
-    x += p["place"]
-    own = x[:, STRIDE:]
-    q, k, v = _times(own, p["query"]), _times(x, p["key"]), _times(x, p["value"])
+    # A product with a token's and its place's vector is worked out once for each id and place, not at every token.
+    late, all_places = (inputs[:, STRIDE:], slice(STRIDE, None)), (inputs, slice(None))
+    part = lambda name, ids, at: (p["token"] @ p[name]).take(ids, axis=0) + p["place"][at] @ p[name]
+    q, own, k, v = part("query", *late), part("own", *late), part("key", *all_places), part("value", *all_places)
     q *= np.float32(WIDTH**-0.5)
     scores = q @ k.transpose(0, 2, 1)
     scores += _FUTURE
@@ -84,7 +100,7 @@ def run_windows(p: Parameters, prior: tuple[np.ndarray, np.ndarray], number: np.
     seen, total = _exp(scores)
     seen /= total
     context = seen @ v
-    hidden = np.tanh(_times(own, p["own"]) + _times(context, p["seen"]))
+    hidden = np.tanh(own + _times(context, p["seen"]))
 
     real = np.flatnonzero(targets.ravel() >= 0)
     # Targets in order of their group, so that each group's members take one product.
@@ -120,22 +136,20 @@ def run_windows(p: Parameters, prior: tuple[np.ndarray, np.ndarray], number: np.
     into = np.zeros((targets.size, WIDTH), np.float32)
     into[real] = back * (1 - h * h)
     into = into.reshape(hidden.shape)
-    flat = lambda a: a.reshape(-1, WIDTH)
-    g["own"], g["seen"] = flat(own).T @ flat(into), flat(context).T @ flat(into)
+    g["seen"] = context.reshape(-1, WIDTH).T @ into.reshape(-1, WIDTH)
     to_context = _times(into, p["seen"].T)
     to_seen = to_context @ v.transpose(0, 2, 1)
     to_scores = seen * (to_seen - _times(to_seen * seen, np.ones((2 * STRIDE, 1), np.float32)))
-    to_q, to_k, to_v = to_scores @ k * np.float32(WIDTH**-0.5), to_scores.transpose(0, 2, 1) @ q, seen.transpose(0, 2, 1) @ to_context
-    g["query"], g["key"], g["value"] = flat(own).T @ flat(to_q), flat(x).T @ flat(to_k), flat(x).T @ flat(to_v)
-    to_x = _times(to_k, p["key"].T) + _times(to_v, p["value"].T)
-    to_x[:, STRIDE:] += _times(into, p["own"].T) + _times(to_q, p["query"].T)
-    g["place"], g["token"] = to_x.sum(axis=0), np.zeros_like(p["token"])
-    # Rows in order of their id, so that each id's rows are one sum.
-    tokens = inputs.ravel().astype(np.uint16)
-    order = np.argsort(tokens, kind="stable")
-    tokens = tokens[order]
-    firsts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-    g["token"][tokens[firsts]] = np.add.reduceat(flat(to_x)[order], firsts, axis=0)
+    to_q = to_scores @ k * np.float32(WIDTH**-0.5)
+    to_late = {"query": to_q, "own": into}
+    to_all = {"key": to_scores.transpose(0, 2, 1) @ q, "value": seen.transpose(0, 2, 1) @ to_context}
+    g["token"], g["place"] = np.zeros_like(p["token"]), np.zeros_like(p["place"])
+    for (ids, at), parts in ((late, to_late), (all_places, to_all)):
+        for (name, rows), sums in zip(parts.items(), _sums_by_id(ids, parts.values())):
+            places = rows.sum(axis=0)
+            g[name] = p["token"].T @ sums + p["place"][at].T @ places
+            g["token"] += sums @ p[name].T
+            g["place"][at] += places @ p[name].T
     return logs.reshape(targets.shape), g
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,13 @@ from cargoflow.llm.attention import END, IDS
 from cargoflow.llm.storage import stored
 from cargoflow.llm.words import count_words
 
-# Words with at least this share of all training words, 100,000 at most, go to every task; counts of others are joined.
-FREQUENT_SHARE = 1e-5
+# Words with at least this share of all training words, and no more than so many, go to every task; counts of others are joined.
+FREQUENT_SHARE = 1e-7
+FREQUENT_WORDS = 300_000
 # Words that are cut into pieces at once, and words that a task remembers the pieces of.
 WORDS_AT_ONCE = 300_000
 KNOWN_WORDS = 500_000
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 256
 # Windows of one gradient in small tables, and gradients that a task takes before parameters are averaged.
 BATCH = 64
 STEPS = 200
@@ -34,31 +35,43 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class Pieces:
-    """Subword ids of words: byte-level BPE by the pieces of the lowest ranks, each word with a space before it."""
+    """Subword ids of words: byte-level BPE by the pieces of the lowest ranks, each word with a space before it.
 
-    def __init__(self, pieces: list[bytes]):
+    The words in ``common`` are never forgotten; their numbers are their places there.
+    """
+
+    def __init__(self, pieces: list[bytes], common: list[bytes] = ()):
         known = {piece: rank for rank, piece in enumerate(pieces)}
         self.encoding = tiktoken.Encoding("pieces", pat_str=" [^ ]{0,31}|[^ ]{1,32}", mergeable_ranks=known, special_tokens={})
         self.starts = np.zeros(IDS, bool)
         self.starts[[rank for piece, rank in known.items() if piece[:1] == b" "]] = True
+        self.common = common
         self.forget()
 
     def forget(self) -> None:
         self.at: dict[bytes, int] = {}
         self.ids, self.ends = np.empty(0, np.uint16), np.zeros(1, np.int64)
+        if self.common:
+            self.add(self.common)
+
+    def add(self, new: list[bytes]) -> None:
+        ids = np.array(self.encoding.encode_ordinary(b" ".join([b"", *new]).decode()), np.uint16)
+        begins = np.flatnonzero(self.starts[ids])
+        self.at.update(zip(new, range(len(self.at), len(self.at) + len(new))))
+        self.ends = np.r_[self.ends, len(self.ids) + np.r_[begins[1:], len(ids)]]
+        self.ids = np.r_[self.ids, ids]
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Number of each word among those remembered; ``of`` has the pieces by number."""
-        if len(self.at) > KNOWN_WORDS:
+        if len(self.at) > max(KNOWN_WORDS, len(self.common)):
             self.forget()
-        new = [w for w in dict.fromkeys(words) if w not in self.at]
-        if new:
-            ids = np.array(self.encoding.encode_ordinary(b" ".join([b"", *new]).decode()), np.uint16)
-            begins = np.flatnonzero(self.starts[ids])
-            self.at.update(zip(new, range(len(self.at), len(self.at) + len(new))))
-            self.ends = np.r_[self.ends, len(self.ids) + np.r_[begins[1:], len(ids)]]
-            self.ids = np.r_[self.ids, ids]
-        return np.fromiter(map(self.at.__getitem__, words), np.int64, len(words))
+        found = np.fromiter(map(self.at.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            new = [words[k] for k in missing.tolist()]
+            self.add(list(dict.fromkeys(new)))
+            found[missing] = np.fromiter(map(self.at.__getitem__, new), np.int64, len(new))
+        return found
 
     def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of words one after another, and how many each word has."""
@@ -98,31 +111,42 @@ def pair_counts(words: DataFrame, vocabulary: list[bytes], texts: int) -> np.nda
     return pairs
 
 
-def encoded_texts(docs: DataFrame, vocabulary: list[bytes], logs: dict[bytes, float]) -> DataFrame:
+def frequent_words(words: DataFrame, found: int) -> DataFrame:
+    """The words of ``words(word, n)``, ``found`` with repeats, that every task knows."""
+    sizes = words.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    few = sizes["n"][sizes["count"].cumsum() <= FREQUENT_WORDS]
+    return words.where(F.col("n") >= max(found * FREQUENT_SHARE, few.min() if len(few) else found + 1))
+
+
+def encoded_texts(docs: DataFrame, vocabulary: list[bytes], frequent: list[bytes], logs: np.ndarray) -> DataFrame:
     """``docs(id, training, text)`` as subword ids with a ``row`` number, and the part of the base score that frequent words give.
 
-    ``rare`` holds the words without an entry in ``logs``, repeats included.
+    ``logs`` has the base score of each of the ``frequent`` words.  ``rare``
+    holds the other words, repeats included.
     """
 
     id_type = to_arrow_type(docs.schema["id"].dataType)
 
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, logs))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(vocabulary)
+        frequent, logs = shared.value
+        pieces = Pieces(vocabulary, frequent)
 
         def rows(keys: list, texts: list[list[bytes]]) -> pa.RecordBatch:
-            flat = list(chain.from_iterable(texts))
-            ids, sizes = pieces.of(pieces.numbers(flat))
-            ends = np.cumsum([len(t) for t in texts])
-            cuts = np.r_[0, np.cumsum(sizes)][np.r_[0, ends]]
-            base = [[logs.get(w) for w in t] for t in texts]
-            out = [
-                *zip(*keys), [len(t) for t in texts],
-                [np.append(ids[a:b], np.uint16(END)).tobytes() for a, b in zip(cuts, cuts[1:])],
-                [sum(x for x in b if x is not None) for b in base], [[w for w, x in zip(t, b) if x is None] for t, b in zip(texts, base)],
-            ]
-            kinds = [pa.int64(), id_type, pa.bool_(), pa.int64(), pa.binary(), pa.float64(), pa.list_(pa.binary())]
+            flat, counts = list(chain.from_iterable(texts)), [len(t) for t in texts]
+            numbers = pieces.numbers(flat)
+            ids, sizes = pieces.of(numbers)
+            ends = np.cumsum([0, *counts])
+            cuts = np.r_[0, np.cumsum(sizes)][ends]
+            known = numbers < len(frequent)
+            base = np.bincount(np.repeat(np.arange(len(texts)), counts)[known], logs[numbers[known]], len(texts))
+            others = np.flatnonzero(~known)
+            rare = pa.array([flat[k] for k in others.tolist()], pa.binary()).cast(pa.string())
+            out = [*zip(*keys), counts, [np.append(ids[a:b], np.uint16(END)).tobytes() for a, b in zip(cuts, cuts[1:])], base]
+            kinds = [pa.int64(), id_type, pa.bool_(), pa.int64(), pa.binary(), pa.float64()]
             arrays = [pa.array(values, kind) for values, kind in zip(out, kinds)]
-            arrays[6] = arrays[6].cast(pa.list_(pa.string()))
+            arrays.append(pa.ListArray.from_arrays(np.searchsorted(others, ends).astype(np.int32), rare))
             return pa.RecordBatch.from_arrays(arrays, ["row", "id", "training", "words", "ids", "base", "rare"])
 
         for batch in batches:
@@ -252,10 +276,9 @@ def language_model_scores(
     tokens, kinds = found + ends, distinct + bool(ends)
     chance = lambda n: F.log10((n + 1) / F.lit(float(tokens + kinds + 1)))
 
-    frequent = words.where(F.col("n") >= max(found * FREQUENT_SHARE, 1)).select("word", chance(F.col("n")).alias("log")).toPandas()
-    logs = dict(zip((w.encode() for w in frequent["word"]), frequent["log"].tolist()))
+    frequent = frequent_words(words, found).select("word", chance(F.col("n")).alias("log")).toPandas()
     vocabulary = vocabulary[:END]
-    texts = stored(encoded_texts(rows, vocabulary, logs), "model_texts")
+    texts = stored(encoded_texts(rows, vocabulary, [w.encode() for w in frequent["word"]], frequent["log"].to_numpy(np.float64)), "model_texts")
 
     prior = attention.pair_prior(pair_counts(words, vocabulary, ends))
     scores = stored(scored_texts(texts, train(texts, prior, least_windows, rounds), prior), "model_scores")

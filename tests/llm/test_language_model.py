@@ -64,6 +64,21 @@ def test_pieces_give_back_the_words(vocabulary):
         assert [b"".join(vocabulary[i] for i in c).decode() for c in cut] == [" " + w for w in part]
 
 
+def test_common_words_keep_their_numbers(vocabulary, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 3)
+    pieces = language_model.Pieces(vocabulary[:END], [b"the", b"of"])
+    for words in ([b"of", b"one", b"two"], [b"three", b"the"], [b"the", b"four", b"of"]):
+        numbers = pieces.numbers(words)
+        assert [n for w, n in zip(words, numbers) if w in (b"the", b"of")] == [(b"the", b"of").index(w) for w in words if w in (b"the", b"of")]
+        assert all(n >= 2 for w, n in zip(words, numbers) if w not in (b"the", b"of"))
+
+
+def test_most_frequent_words_go_to_every_task_up_to_a_limit(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 4)
+    words = spark.createDataFrame([("a", 9), ("b", 7), ("c", 7), ("d", 2), ("e", 2), ("f", 1)], "word string, n long")
+    assert sorted(r.word for r in language_model.frequent_words(words, 28).collect()) == ["a", "b", "c"]
+
+
 def test_scores_against_plain_counts(spark, vocabulary, monkeypatch):
     # Only words that make up a fifth of all go to every task, so both ways of counting are used.
     monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.2)
